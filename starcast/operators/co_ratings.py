@@ -124,7 +124,8 @@ def _joined_around(cells: DataFrame, targets: DataFrame, longest_history: int) -
 
 
 def _by_id(matrix: RatingMatrix) -> DataFrame:
-    return matrix.cells.withColumns({"user": F.col("user_id"), "business": F.col("business_id")})
+    # Naming the businesses before they are paired spares two joins of the much larger result.
+    return matrix.with_business_ids(matrix.cells, "business")
 
 
 def _suffixed(cells: DataFrame, suffix: str) -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import co_ratings
-from starcast.operators.joins import lookup, lookup_each, tiled_join
+from starcast.operators.joins import largest_group, lookup, lookup_each, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
@@ -178,16 +178,16 @@ def _mine(matrix: RatingMatrix, min_support: int) -> DataFrame:
         counts = occurrences.groupBy("prefix", "last").agg(F.count("*").alias("support"))
         frequent = materialize(counts.where(F.col("support") >= min_support))
         levels.append(frequent.select(_members(), "support"))
-        siblings = frequent.groupBy("prefix").count().agg(F.max("count")).first()[0] or 0
+        siblings = largest_group(frequent, "prefix")
         if siblings < 2:
             return reduce(DataFrame.union, levels)
         kept = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
         occurrences = materialize(_extend(kept, ["user", "prefix"], siblings))
 
 
-def _extend(sets: DataFrame, keys: list[str], largest_group: int | None = None) -> DataFrame:
+def _extend(sets: DataFrame, keys: list[str], group_bound: int | None = None) -> DataFrame:
     """Join sets that share their prefix into sets with one member more."""
-    joined = tiled_join(sets, sets.withColumnRenamed("last", "next"), keys, largest_group)
+    joined = tiled_join(sets, sets.withColumnRenamed("last", "next"), keys, group_bound)
     return (
         joined.where("last < next")
         .withColumns({"prefix": _members(), "last": F.col("next")})

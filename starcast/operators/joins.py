@@ -36,6 +36,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= limit
 
 
+def largest_group(rows: DataFrame, keys: Keys) -> int:
+    """The number of rows that the most common key has."""
+    largest = rows.groupBy(*as_list(keys)).count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
+
+
 def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """The keys with too many rows for one task, and the number of ``slices`` each needs."""
     keys = as_list(keys)
@@ -92,17 +98,17 @@ def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "le
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Keys, largest_group: int | None = None
+    left: DataFrame, right: DataFrame, keys: Keys, group_bound: int | None = None
 ) -> DataFrame:
     """Inner join in which no task produces the whole product of a large key.
 
     The rows of such a key are hashed into slices on each side, and every combination of a left
     and a right slice is a join key of its own. Both sides are read twice, unless the caller knows
-    the ``largest_group`` on either side and that fits one tile.
+    a ``group_bound`` on the rows per key of either side, and that fits one tile.
     """
     keys = as_list(keys)
     limit = tile_rows(left.sparkSession)
-    if largest_group is not None and largest_group <= limit:
+    if group_bound is not None and group_bound <= limit:
         return _expanding_join(left, right, keys)
 
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(

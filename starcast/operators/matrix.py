@@ -1,22 +1,23 @@
 """The rating matrix, prepared once for everything that compares businesses."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MEANS
 from starcast.operators.joins import lookup_each
 from starcast.operators.ratings import latest_stars, rating_stats
+from starcast.schemas import PAIR
 from starcast.scratch import materialize, materialize_all
+from starcast.session import concurrently
 
 
 class RatingMatrix:
-    """Three materialized tables made from rating rows.
+    """Four materialized tables made from rating rows.
 
+    * ``by_id``: ``user_id``, ``business_id`` and ``stars`` of each cell.
     * ``users``: ``user_id``, ``user``, ``history`` (the number of cells) and both means.
     * ``businesses``: ``business_id``, ``business``, ``raters`` (likewise) and both means.
-    * ``cells``: ``stars`` with the user's ids and ``history``, and all columns of the business.
+    * ``cells``: ``user``, ``business``, ``stars``, ``history``, ``raters`` and the business's means.
 
     ``user`` and ``business`` are integer codes that keep the shuffles of pairs narrow. Business
     codes sort like the ids, so ties can be broken on them.
@@ -24,22 +25,22 @@ class RatingMatrix:
 
     def __init__(self, ratings: DataFrame):
         self.spark = ratings.sparkSession
-        cells = materialize(latest_stars(ratings))
+        self.by_id = materialize(latest_stars(ratings))
         self.users, self.businesses = materialize_all(
-            rating_stats(ratings, "user_id", cells)
+            rating_stats(ratings, "user_id", self.by_id)
             .selectExpr("user_id", "cells AS history", *MEANS)
             .withColumn("user", F.monotonically_increasing_id()),
-            rating_stats(ratings, "business_id", cells)
+            rating_stats(ratings, "business_id", self.by_id)
             .selectExpr("business_id", "cells AS raters", *MEANS)
             .orderBy("business_id")
             .withColumn("business", F.monotonically_increasing_id()),
         )
         sides = {"business_id": self.businesses, "user_id": self.users.drop(*MEANS)}
-        self.cells = materialize(lookup_each(cells, sides, "inner"))
-
-    @cached_property
-    def longest_history(self) -> int:
-        return self.users.agg(F.max("history")).first()[0] or 0
+        self.cells, self.longest_history = concurrently(
+            self.spark,
+            lambda: materialize(lookup_each(self.by_id, sides, "inner").drop(*PAIR)),
+            lambda: self.users.agg(F.max("history")).first()[0] or 0,
+        )
 
     def with_business_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the business codes in ``columns`` by the ids."""

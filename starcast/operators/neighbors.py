@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import Similarity, mean_ratio
 from starcast.operators import co_ratings
-from starcast.operators.joins import hot_keys, lookup, tiled_join
+from starcast.operators.joins import hot_keys, largest_group, lookup, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
-from starcast.session import tile_rows
+from starcast.session import concurrently, hot_key_rows, tile_rows
 
 
 def nearest_neighbors(
@@ -69,13 +69,16 @@ def needed_weights(matrix: RatingMatrix, requests: DataFrame, similarity: Simila
     )
 
 
-def _candidates(requests: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(
+    requests: DataFrame, cells: DataFrame, similarity: Similarity, group_bound: int | None = None
+) -> DataFrame:
     """Each request beside each of its user's cells."""
     mean = similarity.mean
     return tiled_join(
         requests.selectExpr("user", "request", "business", f"{mean} AS target_mean"),
         cells.selectExpr("user", "business AS neighbor", "stars", f"{mean} AS neighbor_mean"),
         "user",
+        group_bound,
     ).withColumns(
         {
             "business_a": F.least("business", "neighbor"),
@@ -88,19 +91,28 @@ def _candidates(requests: DataFrame, cells: DataFrame, similarity: Similarity) -
 def _best_among(
     matrix: RatingMatrix, requests: DataFrame, cells: DataFrame, similarity: Similarity, k: int
 ) -> DataFrame:
-    def candidates_and_weights(some: DataFrame) -> tuple[DataFrame, DataFrame]:
-        candidates = _candidates(some, cells, similarity)
+    per_user, per_target = concurrently(
+        matrix.spark,
+        lambda: largest_group(requests, "user"),
+        lambda: largest_group(requests, "business"),
+    )
+
+    def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
+        candidates = _candidates(some, cells, similarity, max(per_user, matrix.longest_history))
         sums = co_ratings.sums_covering(matrix, candidates, some)
-        return candidates, sums.select(*BUSINESS_PAIR, similarity.weight().alias("measured"))
+        weights = sums.select(*BUSINESS_PAIR, similarity.weight().alias("measured"))
+        if has_hot_pairs:
+            return lookup(candidates, materialize(weights), BUSINESS_PAIR)
+        return candidates.join(weights, BUSINESS_PAIR, "left")
 
     # A pair of businesses recurs once per request for either, so only crowded targets make hot
     # pairs. The others join the weights where they were summed, which saves shuffling those again.
-    quiet, crowded = _split_by_demand(requests)
-    candidates, weights = candidates_and_weights(quiet)
-    joined = candidates.join(weights, BUSINESS_PAIR, "left")
-    if crowded is not None:
-        candidates, weights = candidates_and_weights(crowded)
-        joined = joined.unionByName(lookup(candidates, materialize(weights), BUSINESS_PAIR))
+    if per_target <= hot_key_rows(matrix.spark):
+        joined = weigh(requests, has_hot_pairs=False)
+    else:
+        hot = F.broadcast(materialize(hot_keys(requests, "business")))
+        quiet, crowded = (requests.join(hot, "business", how) for how in ("anti", "semi"))
+        joined = weigh(quiet, has_hot_pairs=False).unionByName(weigh(crowded, has_hot_pairs=True))
 
     weighted = joined.selectExpr(
         "request",
@@ -109,11 +121,3 @@ def _best_among(
         "stars",
     )
     return top_k(weighted, "request", [F.desc("weight"), "neighbor"], k, "neighbor_rank")
-
-
-def _split_by_demand(requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    hot = hot_keys(requests, "business")
-    if hot.isEmpty():
-        return requests, None
-    hot = F.broadcast(materialize(hot))
-    return requests.join(hot, "business", "left_anti"), requests.join(hot, "business", "left_semi")

@@ -11,6 +11,14 @@ from pyspark.sql import SparkSession
 TILE_ROWS = "spark.starcast.tileRows"
 HOT_KEY_ROWS = "spark.starcast.hotKeyRows"
 
+# These take effect only when the session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A job runs many small plans, and with the default cache it keeps compiling the same code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -24,9 +32,9 @@ SQL_DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and those given to spark-submit win over the defaults."""
-    builder = SparkSession.builder.appName("starcast").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. ``settings`` and those given to spark-submit win over ``SQL_DEFAULTS``."""
+    builder = SparkSession.builder.appName("starcast")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in SQL_DEFAULTS.items():
         if not given.contains(name):

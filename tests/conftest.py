@@ -5,7 +5,7 @@ import pytest
 
 from starcast.scratch import scratch_scope
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS, build_session
-from tests.support import settings
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +37,7 @@ def data_dir() -> Path:
 def as_if_large(spark):
     """Makes tiny inputs take the paths of huge ones: no broadcasts, and hot keys everywhere."""
     limits = {"spark.sql.autoBroadcastJoinThreshold": -1, TILE_ROWS: 6, HOT_KEY_ROWS: 4}
-    with settings(spark, limits):
+    with session_settings(spark, limits):
         yield
 
 

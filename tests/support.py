@@ -16,7 +16,7 @@ TOLERANCE = 1e-7
 
 
 @contextmanager
-def settings(spark, values: dict):
+def session_settings(spark, values: dict):
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
