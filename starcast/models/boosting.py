@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starcast.models.boosted_model import BoostedModel
 from starcast.models.trees import LEAF, NODE, histogram, leaves
 from starcast.schemas import FEATURES
-from starcast.scratch import materialize
+from starcast.scratch import materialize, shared_folder
 
 # The residuals are checkpointed after this many trees, so a lost executor repeats little work.
 CHECKPOINT_INTERVAL = 10
@@ -106,6 +106,7 @@ def train_together(
                 previous.unpersist()
             previous, blocks = blocks, _subtract(blocks, active)
             if number % CHECKPOINT_INTERVAL == 0:
+                shared_folder(rows.sparkSession)
                 blocks.checkpoint()
     finally:
         for cached in filter(None, (previous, blocks)):

@@ -10,7 +10,7 @@ from starcast.functions.weights import CELL_MEAN, WEIGHT_DECIMALS, Similarity
 from starcast.operators.cold_start import BOTH_NEW_SCORE, cold_source, with_route
 from starcast.operators.joins import lookup, lookup_each
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.neighbors import nearest_neighbors, needed_weights
+from starcast.operators.neighbors import NeighborSearch
 from starcast.operators.ratings import distinct_pairs, has_ids
 from starcast.schemas import PAIR
 from starcast.scratch import materialize
@@ -62,9 +62,8 @@ class ItemCF:
         Each row is worked out by itself; use :meth:`predict_rows` if pairs may repeat.
         """
         requests = self.requests(pairs)
-        return self.answer(requests, self.scores(requests)).select(
-            *pairs.columns, "prediction", "source"
-        )
+        answers = self._answer(requests, self._scores(requests))
+        return answers.select(*pairs.columns, "prediction", "source")
 
     def predict_rows(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`predict`, working out each pair once however often it occurs."""
@@ -79,14 +78,16 @@ class ItemCF:
         Most of the work goes into the requests of a few users with long histories, and there the
         average over a full neighbourhood comes close to the user's own mean. At most
         ``shortcut_share`` of the warm requests, those with the longest histories, get that mean.
-        All other predictions are exact.
+        All other predictions are exact, and need so few weights that no long history has to be
+        paired with itself.
         """
         requests = self.requests(pairs)
         usual = requests.where(IS_WARM).agg(F.percentile_approx("history", 1 - shortcut_share))
-        is_long = F.col("history") > max(usual.first()[0] or 0, self.settings.neighbors)
+        longest = max(usual.first()[0] or 0, self.settings.neighbors)
+        is_long = F.col("history") > longest
         shortcuts = requests.where(IS_WARM).where(is_long).select("request", "own_mean")
-        scores = self.scores(requests.where(~is_long)).union(shortcuts)
-        return self.answer(requests, scores).selectExpr(
+        scores = self._scores(requests.where(~is_long), probe_above=longest).union(shortcuts)
+        return self._answer(requests, scores).selectExpr(
             *pairs.columns, f"{IS_WARM} AS is_warm", "prediction"
         )
 
@@ -101,7 +102,8 @@ class ItemCF:
     def weights(self, pairs: DataFrame) -> DataFrame:
         """The weight, and the rule behind it, of every two businesses that ``pairs`` compare."""
         requests = self.requests(distinct_pairs(pairs)).where(IS_WARM)
-        weights = materialize(needed_weights(self.matrix, requests, self.settings.similarity))
+        search = NeighborSearch(self.matrix, self.settings.similarity)
+        weights = materialize(search.needed_weights(requests))
         return self.matrix.with_business_ids(weights, "business", "neighbor").withColumnsRenamed(
             {"business": "business_id", "neighbor": "neighbor_id"}
         )
@@ -117,21 +119,21 @@ class ItemCF:
         routed = with_route(lookup_each(pairs.where(has_ids()), sides), self.settings.both_new)
         return materialize(routed.withColumn("request", F.monotonically_increasing_id()))
 
-    def neighbors(self, requests: DataFrame) -> DataFrame:
-        return nearest_neighbors(
-            self.matrix, requests.where(IS_WARM), self.settings.similarity, self.settings.neighbors
-        )
-
-    def scores(self, requests: DataFrame) -> DataFrame:
-        """The unclamped ``score`` of each warm request, null without a positive weight."""
-        score = neighbor_average(self.settings.neighbors).alias("score")
-        return self.neighbors(requests).groupBy("request").agg(score)
+    def neighbors(self, requests: DataFrame, probe_above: int | None = None) -> DataFrame:
+        """The nearest neighbours of the warm ones among :meth:`requests`."""
+        search = NeighborSearch(self.matrix, self.settings.similarity, probe_above)
+        return search.nearest(requests.where(IS_WARM), self.settings.neighbors)
 
     def prediction(self, score: str) -> Column:
         """The prediction of a request, given the name of its score column."""
         return F.coalesce("fallback", clamp(score), F.lit(self.settings.neutral))
 
-    def answer(self, requests: DataFrame, scores: DataFrame) -> DataFrame:
+    def _scores(self, requests: DataFrame, probe_above: int | None = None) -> DataFrame:
+        """The unclamped ``score`` of each warm request, null without a positive weight."""
+        score = neighbor_average(self.settings.neighbors).alias("score")
+        return self.neighbors(requests, probe_above).groupBy("request").agg(score)
+
+    def _answer(self, requests: DataFrame, scores: DataFrame) -> DataFrame:
         """All requests with their ``prediction`` and ``source``."""
         source = F.coalesce(cold_source(), F.expr("if(score IS NULL, 'neutral', 'cf')"))
         return requests.join(scores, "request", "left").withColumns(

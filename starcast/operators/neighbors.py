@@ -4,6 +4,8 @@
 ``user`` and ``business`` codes, the user's ``history`` and the business's two means.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,107 +19,108 @@ from starcast.scratch import materialize
 from starcast.session import concurrently, hot_key_rows, tile_rows
 
 
-def nearest_neighbors(
-    matrix: RatingMatrix, requests: DataFrame, similarity: Similarity, k: int
-) -> DataFrame:
-    """``(request, neighbor_rank, neighbor, weight, stars)`` for the ``k`` largest weights.
-
-    Ties go to the lower id and no weight exceeds 1. So a very long history is first searched among
-    its lowest ids: if ``k`` of them have weight 1, nothing else can enter the list. The requests
-    that this does not settle are then weighed against the whole history.
-    """
-    limit = tile_rows(matrix.spark)
-    if matrix.longest_history <= limit:
-        return _best_among(matrix, requests, matrix.cells, similarity, k)
-
-    is_busy = F.col("history") > limit
-    lowest_ids = top_k(matrix.cells.where(is_busy), "user", ["business"], limit).drop("rank")
-    searched = matrix.cells.where(~is_busy).unionByName(materialize(lowest_ids))
-    first_try = materialize(_best_among(matrix, requests, searched, similarity, k))
-    settled = first_try.where((F.col("neighbor_rank") == k) & (F.col("weight") == 1))
-    unsettled = materialize(requests.where(is_busy).join(settled, "request", "left_anti"))
-    if unsettled.isEmpty():
-        return first_try
-    return first_try.join(unsettled, "request", "left_anti").unionByName(
-        _best_among(matrix, unsettled, matrix.cells.where(is_busy), similarity, k)
-    )
-
-
-def needed_weights(matrix: RatingMatrix, requests: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``(business, neighbor)`` that a request calls for, with its weight and the rule used."""
-    needed = materialize(
-        _candidates(requests, matrix.cells, similarity)
-        .select("business", "neighbor", *BUSINESS_PAIR, "mean_ratio")
-        .distinct()
-    )
-    sums = co_ratings.sums_covering(matrix, needed, requests).unionByName(
-        co_ratings.own_sums(matrix.cells)
-    )
-    _, xx, yy = similarity.sums()
-    measured = sums.select(
-        *BUSINESS_PAIR,
-        "co_raters",
-        F.when((xx == 0) | (yy == 0), "zero_variance").otherwise("pearson").alias("weight_rule"),
-        similarity.weight().alias("weight"),
-    )
-    return needed.join(measured, BUSINESS_PAIR, "left").selectExpr(
-        "business",
-        "neighbor",
-        "coalesce(co_raters, 0) AS co_raters",
-        "coalesce(weight_rule, 'mean_ratio') AS weight_rule",
-        "coalesce(weight, mean_ratio) AS weight",
-    )
-
-
-def _candidates(
-    requests: DataFrame, cells: DataFrame, similarity: Similarity, group_bound: int | None = None
-) -> DataFrame:
-    """Each request beside each of its user's cells."""
-    mean = similarity.mean
-    return tiled_join(
-        requests.selectExpr("user", "request", "business", f"{mean} AS target_mean"),
-        cells.selectExpr("user", "business AS neighbor", "stars", f"{mean} AS neighbor_mean"),
-        "user",
-        group_bound,
-    ).withColumns(
-        {
-            "business_a": F.least("business", "neighbor"),
-            "business_b": F.greatest("business", "neighbor"),
-            "mean_ratio": mean_ratio(F.col("target_mean"), F.col("neighbor_mean")),
-        }
-    )
-
-
-def _best_among(
-    matrix: RatingMatrix, requests: DataFrame, cells: DataFrame, similarity: Similarity, k: int
-) -> DataFrame:
-    per_user, per_target = concurrently(
-        matrix.spark,
-        lambda: largest_group(requests, "user"),
-        lambda: largest_group(requests, "business"),
-    )
-
-    def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
-        candidates = _candidates(some, cells, similarity, max(per_user, matrix.longest_history))
-        sums = co_ratings.sums_covering(matrix, candidates, some)
-        weights = sums.select(*BUSINESS_PAIR, similarity.weight().alias("measured"))
-        if has_hot_pairs:
-            return lookup(candidates, materialize(weights), BUSINESS_PAIR)
-        return candidates.join(weights, BUSINESS_PAIR, "left")
-
-    # A pair of businesses recurs once per request for either, so only crowded targets make hot
-    # pairs. The others join the weights where they were summed, which saves shuffling those again.
-    if per_target <= hot_key_rows(matrix.spark):
-        joined = weigh(requests, has_hot_pairs=False)
-    else:
-        hot = F.broadcast(materialize(hot_keys(requests, "business")))
-        quiet, crowded = (requests.join(hot, "business", how) for how in ("anti", "semi"))
-        joined = weigh(quiet, has_hot_pairs=False).unionByName(weigh(crowded, has_hot_pairs=True))
-
-    weighted = joined.selectExpr(
-        "request",
-        "neighbor",
-        "if(business_a = business_b, 1D, coalesce(measured, mean_ratio)) AS weight",
-        "stars",
-    )
-    return top_k(weighted, "request", [F.desc("weight"), "neighbor"], k, "neighbor_rank")
+@dataclass(frozen=True)
+class NeighborSearch:
+    """``probe_above`` is passed to :func:`co_ratings.sums_covering` and changes only the cost."""
+
+    matrix: RatingMatrix
+    similarity: Similarity
+    probe_above: int | None = None
+
+    def nearest(self, requests: DataFrame, k: int) -> DataFrame:
+        """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights.
+
+        Ties go to the lower id and no weight exceeds 1. So a very long history is first searched
+        among its lowest ids: if ``k`` of them have weight 1, nothing else can enter the list. The
+        requests that this does not settle are then weighed against the whole history.
+        """
+        cells, limit = self.matrix.cells, tile_rows(self.matrix.spark)
+        is_busy = F.col("history") > limit
+        if self.matrix.longest_history <= limit or requests.where(is_busy).isEmpty():
+            return self._best_among(requests, cells, k)
+
+        lowest_ids = top_k(cells.where(is_busy), "user", ["business"], limit).drop("rank")
+        searched = cells.where(~is_busy).unionByName(materialize(lowest_ids))
+        first_try = materialize(self._best_among(requests, searched, k))
+        settled = first_try.where((F.col("neighbor_rank") == k) & (F.col("weight") == 1))
+        unsettled = materialize(requests.where(is_busy).join(settled, "request", "left_anti"))
+        if unsettled.isEmpty():
+            return first_try
+        return first_try.join(unsettled, "request", "left_anti").unionByName(
+            self._best_among(unsettled, cells.where(is_busy), k)
+        )
+
+    def needed_weights(self, requests: DataFrame) -> DataFrame:
+        """Each ``(business, neighbor)`` that a request calls for, with its weight and its rule."""
+        candidates = self._candidates(requests, self.matrix.cells)
+        needed = candidates.select("business", "neighbor", *BUSINESS_PAIR, "mean_ratio").distinct()
+        sums = self._sums(needed, requests).unionByName(co_ratings.own_sums(self.matrix.cells))
+        _, xx, yy = self.similarity.sums()
+        measured = sums.select(
+            *BUSINESS_PAIR,
+            "co_raters",
+            F.when((xx == 0) | (yy == 0), "zero_variance").otherwise("pearson").alias("rule"),
+            self.similarity.weight().alias("weight"),
+        )
+        return needed.join(measured, BUSINESS_PAIR, "left").selectExpr(
+            "business",
+            "neighbor",
+            "coalesce(co_raters, 0) AS co_raters",
+            "coalesce(rule, 'mean_ratio') AS weight_rule",
+            "coalesce(weight, mean_ratio) AS weight",
+        )
+
+    def _best_among(self, requests: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+        per_user, per_target = concurrently(
+            self.matrix.spark,
+            lambda: largest_group(requests, "user"),
+            lambda: largest_group(requests, "business"),
+        )
+
+        def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
+            candidates = self._candidates(some, cells, max(per_user, self.matrix.longest_history))
+            weights = self._sums(candidates, some).select(
+                *BUSINESS_PAIR, self.similarity.weight().alias("measured")
+            )
+            if has_hot_pairs:
+                return lookup(candidates, materialize(weights), BUSINESS_PAIR)
+            return candidates.join(weights, BUSINESS_PAIR, "left")
+
+        # A pair of businesses recurs once per request for either, so only crowded targets make hot
+        # pairs. The others join the weights where they were summed, which saves a shuffle of those.
+        if per_target <= hot_key_rows(self.matrix.spark):
+            joined = weigh(requests, has_hot_pairs=False)
+        else:
+            hot = F.broadcast(materialize(hot_keys(requests, "business")))
+            quiet = weigh(requests.join(hot, "business", "left_anti"), has_hot_pairs=False)
+            crowded = weigh(requests.join(hot, "business", "left_semi"), has_hot_pairs=True)
+            joined = quiet.unionByName(crowded)
+
+        weighted = joined.selectExpr(
+            "request",
+            "neighbor",
+            "if(business_a = business_b, 1D, coalesce(measured, mean_ratio)) AS weight",
+            "stars",
+        )
+        return top_k(weighted, "request", [F.desc("weight"), "neighbor"], k, "neighbor_rank")
+
+    def _candidates(
+        self, requests: DataFrame, cells: DataFrame, group_bound: int | None = None
+    ) -> DataFrame:
+        """Each request beside each of its user's cells."""
+        mean = self.similarity.mean
+        return tiled_join(
+            requests.selectExpr("user", "request", "business", f"{mean} AS target_mean"),
+            cells.selectExpr("user", "business AS neighbor", "stars", f"{mean} AS neighbor_mean"),
+            "user",
+            group_bound,
+        ).withColumns(
+            {
+                "business_a": F.least("business", "neighbor"),
+                "business_b": F.greatest("business", "neighbor"),
+                "mean_ratio": mean_ratio(F.col("target_mean"), F.col("neighbor_mean")),
+            }
+        )
+
+    def _sums(self, pairs: DataFrame, requests: DataFrame) -> DataFrame:
+        return co_ratings.sums_covering(self.matrix, pairs, requests, self.probe_above)

@@ -24,7 +24,10 @@ _choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach, also set as the context's checkpoint folder.
+
+    Only a local session may go without naming one.
+    """
     context = spark.sparkContext
     with _choosing_folder:
         in_use = context.getCheckpointDir()

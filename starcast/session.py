@@ -14,6 +14,7 @@ HOT_KEY_ROWS = "spark.starcast.hotKeyRows"
 # These take effect only when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job runs many small plans, and with the default cache it keeps compiling the same code.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
