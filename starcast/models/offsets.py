@@ -7,56 +7,61 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
 from starcast.operators.cold_start import BOTH_NEW_SCORE
-from starcast.operators.joins import Lookup, lookup_each
-from starcast.operators.ratings import has_ids, latest_stars
-from starcast.scratch import materialize
+from starcast.operators.joins import lookup_each, repeated_lookup
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.ratings import has_ids
+from starcast.scratch import materialize, materialize_all
 
 # The offsets are written out after this many sweeps, which keeps the plans shallow.
-SWEEPS_PER_PLAN = 3
+SWEEPS_PER_PLAN = 2
 
 
 @dataclass(frozen=True)
 class OffsetModel:
-    """``users`` and ``businesses`` hold an id and its ``offset``."""
+    """``users`` and ``businesses`` hold an id and its ``user_offset`` or ``business_offset``."""
 
     mean: float
     users: DataFrame
     businesses: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, sweeps: int = 10, damping: float = 5.0) -> "OffsetModel":
+    def fit(cls, matrix: RatingMatrix, sweeps: int = 10, damping: float = 5.0) -> "OffsetModel":
         """Fit the businesses' offsets and then the users', ``sweeps`` times over.
 
         ``damping`` imaginary cells without error pull the offsets of the little-rated towards 0.
         """
-        if sweeps < 1:
-            raise ValueError("sweeps must be at least 1")
-        cells = materialize(latest_stars(ratings))
+        cells = matrix.cells.select("user", "business", "stars")
         mean = cells.agg(F.coalesce(F.avg("stars"), F.lit(BOTH_NEW_SCORE))).first()[0]
 
-        def offsets(with_other_side: DataFrame, key: str) -> DataFrame:
-            error = F.sum(F.col("stars") - mean - F.col("offset"))
-            offset = error / (F.count("*") + damping)
-            return with_other_side.groupBy(key).agg(offset.alias("offset"))
-
-        businesses = materialize(offsets(cells.withColumn("offset", F.lit(0.0)), "business_id"))
-        by_business = Lookup(cells, businesses, "business_id")
-        users = materialize(offsets(by_business.join(cells, businesses), "user_id"))
-        by_user = Lookup(cells, users, "user_id")
-        for remaining in reversed(range(sweeps - 1)):
-            businesses = offsets(by_user.join(cells, users), "business_id")
-            if remaining % SWEEPS_PER_PLAN == 0:
-                businesses = materialize(businesses)
-            users = offsets(by_business.join(cells, businesses), "user_id")
-        return cls(mean, materialize(users), businesses)
+        def refit(with_other_side: DataFrame, side: str) -> DataFrame:
+            offset = F.sum(F.col("stars") - mean - F.col("offset")) / (F.count("*") + damping)
+            return with_other_side.groupBy(side).agg(offset.alias("offset"))
+
+        users = matrix.users.selectExpr("user", "0D AS offset")
+        businesses = matrix.businesses.selectExpr("business", "0D AS offset")
+        with (
+            repeated_lookup(cells, "user", users) as with_users,
+            repeated_lookup(cells, "business", businesses) as with_businesses,
+        ):
+            for remaining in reversed(range(sweeps)):
+                businesses = refit(with_users(users), "business")
+                if remaining % SWEEPS_PER_PLAN == 0:
+                    businesses = materialize(businesses)
+                users = refit(with_businesses(businesses), "user")
+            by_id = materialize_all(
+                _by_id(users, matrix.users, "user"),
+                _by_id(businesses, matrix.businesses, "business"),
+            )
+        return cls(mean, *by_id)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the clamped ``prediction`` to each row with both ids. A new id has offset 0."""
-        sides = {
-            "user_id": self.users.toDF("user_id", "user_offset"),
-            "business_id": self.businesses.toDF("business_id", "business_offset"),
-        }
+        sides = {"user_id": self.users, "business_id": self.businesses}
         score = self.mean + F.expr("coalesce(user_offset, 0) + coalesce(business_offset, 0)")
         return lookup_each(pairs.where(has_ids()), sides).select(
             *pairs.columns, clamp(score).alias("prediction")
         )
+
+
+def _by_id(offsets: DataFrame, ids: DataFrame, side: str) -> DataFrame:
+    return offsets.join(ids, side).selectExpr(f"{side}_id", f"offset AS {side}_offset")

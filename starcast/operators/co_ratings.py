@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MEANS, centred_sums
-from starcast.operators.joins import lookup, lookup_each, tiled_join
+from starcast.operators.joins import JoinSize, lookup, lookup_each, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
@@ -22,15 +22,21 @@ from starcast.session import tile_rows
 SIDE_COLUMNS = ("business", "stars", *MEANS)
 
 
+def among(cells: DataFrame, size: JoinSize | None = None) -> DataFrame:
+    """Every co-rating within ``cells``, with ``business_a < business_b``."""
+    both = tiled_join(_side(cells, "a"), _side(cells, "b"), "user", size)
+    return both.where("business_a < business_b")
+
+
 def all_co_ratings(matrix: RatingMatrix) -> DataFrame:
     """Every co-rating, with ids in place of codes and ``business_a < business_b``."""
-    return among(_by_id(matrix), matrix.longest_history)
+    return among(_by_id(matrix), matrix.self_join_size())
 
 
 def co_ratings_of(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
     """The rows of :func:`all_co_ratings` that involve a ``business_id`` of ``businesses``."""
     targets = businesses.selectExpr("business_id AS business")
-    return _joined_around(_by_id(matrix), targets, matrix.longest_history)
+    return _joined_around(_by_id(matrix), targets, matrix.self_join_size())
 
 
 def sum_up(co_ratings: DataFrame) -> DataFrame:
@@ -56,7 +62,7 @@ def sums_covering(
     """
     limit = min(tile_rows(matrix.spark), probe_above or math.inf)
     is_busy = F.col("history") > limit
-    co_ratings = _joined_around(matrix.cells.where(~is_busy), targets, limit)
+    co_ratings = _joined_around(matrix.cells.where(~is_busy), targets, matrix.self_join_size(limit))
     if matrix.longest_history > limit:
         wanted = pairs.select(*BUSINESS_PAIR).where("business_a < business_b").distinct()
         co_ratings = co_ratings.unionByName(probe(matrix.cells.where(is_busy), materialize(wanted)))
@@ -76,7 +82,7 @@ def supported_sums(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
         hopeful = sum_up(others).where(F.col("co_raters") >= min_co_raters - len(busiest))
         co_ratings = probe(cells, materialize(hopeful.select(*BUSINESS_PAIR)))
     else:
-        co_ratings = among(cells, matrix.longest_history)
+        co_ratings = among(cells, matrix.self_join_size())
     return sum_up(co_ratings).where(F.col("co_raters") >= min_co_raters)
 
 
@@ -110,20 +116,11 @@ def _busiest_users(matrix: RatingMatrix, at_most: int) -> list[int]:
     return [row.user for row in busy.take(min(at_most, limit))]
 
 
-def among(cells: DataFrame, longest_history: int | None = None) -> DataFrame:
-    both = tiled_join(_side(cells, "a"), _side(cells, "b"), "user", longest_history)
-    return both.where("business_a < business_b")
-
-
-def _joined_around(cells: DataFrame, targets: DataFrame, longest_history: int) -> DataFrame:
+def _joined_around(cells: DataFrame, targets: DataFrame, size: JoinSize) -> DataFrame:
     flags = targets.select("business").distinct().withColumn("is_target", F.lit(True))
     cells = lookup(cells, flags, "business")
-    both = tiled_join(
-        _side(cells.where("is_target"), "a"),
-        _side(cells, "b", "is_target"),
-        "user",
-        longest_history,
-    )
+    sides = _side(cells.where("is_target"), "a"), _side(cells, "b", "is_target")
+    both = tiled_join(*sides, "user", size)
     # Two targets meet twice, once from each side.
     return _ascending(both.where("is_target IS NULL OR business_a < business_b"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import co_ratings
-from starcast.operators.joins import largest_group, lookup, lookup_each, tiled_join
+from starcast.operators.joins import JoinSize, largest_group, lookup, lookup_each, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
@@ -43,12 +43,12 @@ def candidate_pairs(matrix: RatingMatrix, min_support: int) -> DataFrame:
     The result is quadratic in the number of frequent businesses; :func:`wide_support` bounds it.
     """
     is_frequent = F.col("raters") >= min_support
-    frequent = matrix.businesses.where(is_frequent)
-    grid = tiled_join(
-        frequent.selectExpr("1 AS set_size", "business AS code_a", "business_id AS business_a"),
-        frequent.selectExpr("1 AS set_size", "business AS code_b", "business_id AS business_b"),
-        "set_size",
-    ).where("code_a < code_b")
+    # Single businesses all share the empty prefix, so they are one group, which is tiled.
+    singles = materialize(
+        matrix.businesses.where(is_frequent).selectExpr("'' AS prefix", "business", "business_id")
+    )
+    sides = (singles.toDF("prefix", f"code_{end}", f"business_{end}") for end in "ab")
+    grid = tiled_join(*sides, "prefix").where("code_a < code_b")
     shared = co_ratings.sum_up(co_ratings.among(matrix.cells.where(is_frequent)))
     counts = shared.selectExpr("business_a AS code_a", "business_b AS code_b", "co_raters")
     return (
@@ -182,12 +182,12 @@ def _mine(matrix: RatingMatrix, min_support: int) -> DataFrame:
         if siblings < 2:
             return reduce(DataFrame.union, levels)
         kept = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
-        occurrences = materialize(_extend(kept, ["user", "prefix"], siblings))
+        occurrences = materialize(_extend(kept, ["user", "prefix"], JoinSize(siblings)))
 
 
-def _extend(sets: DataFrame, keys: list[str], group_bound: int | None = None) -> DataFrame:
+def _extend(sets: DataFrame, keys: list[str], size: JoinSize | None = None) -> DataFrame:
     """Join sets that share their prefix into sets with one member more."""
-    joined = tiled_join(sets, sets.withColumnRenamed("last", "next"), keys, group_bound)
+    joined = tiled_join(sets, sets.withColumnRenamed("last", "next"), keys, size)
     return (
         joined.where("last < next")
         .withColumns({"prefix": _members(), "last": F.col("next")})

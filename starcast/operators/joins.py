@@ -7,9 +7,11 @@
 Both give exactly the rows of the plain join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from starcast.session import hot_key_rows, shuffle_partitions, tile_rows
 MAX_HOT_KEYS = 2048
 # Bounds how often a row is copied. Beyond it the slices of a key grow instead of multiplying.
 MAX_SLICES = 2048
+# A many-to-many join gets one task per this many output rows, up to a multiple of the usual number.
+OUTPUT_ROWS_PER_TASK = 500_000
+MAX_TASK_FACTOR = 16
 
 Keys = str | Sequence[str]
 
@@ -56,72 +61,94 @@ def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-class Lookup:
-    """A many-to-one join whose strategy is chosen once, for rows and tables of a given shape.
-
-    Iterative fits use it to join a new table of the same size to the same rows in every step.
-    """
-
-    def __init__(self, rows: DataFrame, table: DataFrame, keys: Keys):
-        self._keys = as_list(keys)
-        self._hot = None if fits_broadcast(table) else materialize(hot_keys(rows, keys))
-
-    def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        keys = self._keys
-        if self._hot is None:
-            return rows.join(F.broadcast(table), keys, how)
-        hot = F.broadcast(self._hot)
-        slices = F.coalesce("slices", F.lit(1))
-        # A null key matches nothing, so its rows may go anywhere.
-        has_null = reduce(or_, (F.isnull(key) for key in keys))
-        salt = _own_slice(rows, F.when(has_null, MAX_SLICES).otherwise(slices))
-        salted = rows.join(hot, keys, "left").withColumn("salt", salt)
-        copies = table.join(hot, keys, "left").withColumn("salt", _every_slice(slices))
-        return salted.drop("slices").join(copies.drop("slices"), [*keys, "salt"], how).drop("salt")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join ``table``, which has one row per key, to ``rows``.
 
     Finding hot keys reads the key columns of ``rows`` once more, so pass rows that are cheap to
     read again.
     """
-    return Lookup(rows, table, keys).join(rows, table, how)
+    return lookup_each(rows, {tuple(as_list(keys)): table}, how)
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "left") -> DataFrame:
-    """Join several tables to ``rows``, each on its own key column."""
+def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "left") -> DataFrame:
+    """Like :func:`lookup` for several tables, each given under its own key columns."""
     joined = rows
-    for key, table in tables.items():
-        joined = Lookup(rows, table, key).join(joined, table, how)
+    for keys, table in tables.items():
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table), as_list(keys), how)
+        else:
+            salting = _Salting(rows, keys)
+            joined = salting.join(salting.salted(joined), table, how)
     return joined
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Keys, sized_like: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that inner-joins one table after another to the same rows, as iterative fits do.
+
+    If the tables are too large to broadcast, the rows are salted, shuffled and sorted only once.
+    """
+    if fits_broadcast(sized_like):
+        yield lambda table: rows.join(F.broadcast(table), as_list(keys))
+        return
+    salting, count = _Salting(rows, keys), shuffle_partitions(rows.sparkSession)
+    laid_out = salting.salted(rows).repartition(count, *salting.join_keys)
+    cached = laid_out.sortWithinPartitions(*salting.join_keys).persist()
+    try:
+        yield lambda table: salting.join(cached, table, "inner")
+    finally:
+        cached.unpersist()
+
+
+class _Salting:
+    """Spreads the rows of each hot key over its slices, and copies the table's row to each."""
+
+    def __init__(self, rows: DataFrame, keys: Keys):
+        self._keys = as_list(keys)
+        self._hot = F.broadcast(materialize(hot_keys(rows, keys)))
+        self._slices = F.coalesce("slices", F.lit(1))
+        self.join_keys = [*self._keys, "salt"]
+
+    def salted(self, rows: DataFrame) -> DataFrame:
+        # A null key matches nothing, so its rows may go anywhere.
+        has_null = reduce(or_, map(F.isnull, self._keys))
+        slices = F.when(has_null, MAX_SLICES).otherwise(self._slices)
+        return self._with_salt(rows, _own_slice(rows, slices))
+
+    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        copies = self._with_salt(table, _every_slice(self._slices))
+        return salted.join(copies, self.join_keys, how).drop("salt")
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(self._hot, self._keys, "left").withColumn("salt", salt).drop("slices")
+
+
+class JoinSize(NamedTuple):
+    """A bound on the rows that one key has on either side, and about how many rows result."""
+
+    largest_group: int
+    output_rows: float = 0
+
+
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Keys, group_bound: int | None = None
+    left: DataFrame, right: DataFrame, keys: Keys, known: JoinSize | None = None
 ) -> DataFrame:
     """Inner join in which no task produces the whole product of a large key.
 
     The rows of such a key are hashed into slices on each side, and every combination of a left
-    and a right slice is a join key of its own. Both sides are read twice, unless the caller knows
-    a ``group_bound`` on the rows per key of either side, and that fits one tile.
+    and a right slice is a join key of its own. Both sides are read once more to count their keys,
+    unless every group is ``known`` to fit one tile.
     """
     keys = as_list(keys)
     limit = tile_rows(left.sparkSession)
-    if group_bound is not None and group_bound <= limit:
-        return _expanding_join(left, right, keys)
+    if known is not None and known.largest_group <= limit:
+        return _expanding_join(left, right, keys, known.output_rows)
 
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
-    )
-    large = materialize(
-        sides.groupBy(*keys)
-        .agg(
-            _slices(F.count_if("is_left"), limit).alias("left_slices"),
-            _slices(F.count_if(~F.col("is_left")), limit).alias("right_slices"),
-        )
-        .where("left_slices * right_slices > 1")
-    )
+    large, size = _measure(left, right, keys, limit)
+    if size.largest_group <= limit:
+        return _expanding_join(left, right, keys, size.output_rows)
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return lookup(rows, large, keys).select(
@@ -131,15 +158,42 @@ def tiled_join(
         )
 
     tile = ["left_slice", "right_slice"]
-    return _expanding_join(
-        tiles(left, "left", "right"), tiles(right, "right", "left"), [*keys, *tile]
-    ).drop(*tile)
+    sides = tiles(left, "left", "right"), tiles(right, "right", "left")
+    return _expanding_join(*sides, [*keys, *tile], size.output_rows).drop(*tile)
 
 
-def _expanding_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _measure(
+    left: DataFrame, right: DataFrame, keys: list[str], limit: int
+) -> tuple[DataFrame, JoinSize]:
+    """The keys that exceed one tile, with their slices on each side, and the size of the join."""
+    sides = left.select(*keys, F.lit(1).alias("in_left")).union(right.select(*keys, F.lit(0)))
+    groups = sides.groupBy(*keys).agg(
+        F.expr("sum(in_left) AS left_rows"), F.expr("sum(1 - in_left) AS right_rows")
+    )
+    # The keys that fit one tile are folded into a single row with null keys.
+    is_large = F.greatest("left_rows", "right_rows") > limit
+    summary = materialize(
+        groups.dropna(subset=keys)
+        .where("left_rows > 0 AND right_rows > 0")
+        .groupBy(*(F.when(is_large, F.col(key)).alias(key) for key in keys))
+        .agg(
+            _slices(F.max("left_rows"), limit).alias("left_slices"),
+            _slices(F.max("right_rows"), limit).alias("right_slices"),
+            F.expr("max(greatest(left_rows, right_rows)) AS largest"),
+            F.expr("sum(1D * left_rows * right_rows) AS output"),
+        )
+    )
+    totals = summary.selectExpr("coalesce(max(largest), 0)", "coalesce(sum(output), 0)").first()
+    return summary.dropna(subset=keys).drop("largest", "output"), JoinSize(*totals)
+
+
+def _expanding_join(
+    left: DataFrame, right: DataFrame, keys: list[str], output_rows: float
+) -> DataFrame:
     # Adaptive execution sizes tasks by their input, and would merge those whose output is large.
-    count = shuffle_partitions(left.sparkSession)
-    return left.repartition(count, *keys).join(right.repartition(count, *keys).hint("merge"), keys)
+    usual = shuffle_partitions(left.sparkSession)
+    tasks = min(max(int(output_rows / OUTPUT_ROWS_PER_TASK), usual), MAX_TASK_FACTOR * usual)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
 def _slices(rows: Column, rows_per_slice: int) -> Column:

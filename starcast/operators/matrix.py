@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MEANS
-from starcast.operators.joins import lookup_each
+from starcast.operators.joins import JoinSize, lookup_each
 from starcast.operators.ratings import latest_stars, rating_stats
 from starcast.schemas import PAIR
 from starcast.scratch import materialize, materialize_all
@@ -17,7 +17,7 @@ class RatingMatrix:
     * ``by_id``: ``user_id``, ``business_id`` and ``stars`` of each cell.
     * ``users``: ``user_id``, ``user``, ``history`` (the number of cells) and both means.
     * ``businesses``: ``business_id``, ``business``, ``raters`` (likewise) and both means.
-    * ``cells``: ``user``, ``business``, ``stars``, ``history``, ``raters`` and the business's means.
+    * ``cells``: ``user``, ``business``, ``stars``, ``history``, ``raters`` and both business means.
 
     ``user`` and ``business`` are integer codes that keep the shuffles of pairs narrow. Business
     codes sort like the ids, so ties can be broken on them.
@@ -36,11 +36,22 @@ class RatingMatrix:
             .withColumn("business", F.monotonically_increasing_id()),
         )
         sides = {"business_id": self.businesses, "user_id": self.users.drop(*MEANS)}
-        self.cells, self.longest_history = concurrently(
+        # One row per power of two.
+        lengths = self.users.groupBy(F.ceil(F.log2("history"))).agg(
+            F.max("history").alias("longest"), F.expr("sum(1D * history * history) AS squares")
+        )
+        self.cells, self._lengths = concurrently(
             self.spark,
             lambda: materialize(lookup_each(self.by_id, sides, "inner").drop(*PAIR)),
-            lambda: self.users.agg(F.max("history")).first()[0] or 0,
+            lengths.collect,
         )
+        self.longest_history = max((row.longest for row in self._lengths), default=0)
+
+    def self_join_size(self, up_to: int | None = None) -> JoinSize:
+        """The size of joining each history, or each of at most ``up_to`` cells, with itself."""
+        longest = up_to or self.longest_history
+        squares = (row.squares for row in self._lengths if row.longest <= longest)
+        return JoinSize(longest, sum(squares))
 
     def with_business_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the business codes in ``columns`` by the ids."""

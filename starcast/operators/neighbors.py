@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.weights import Similarity, mean_ratio
 from starcast.operators import co_ratings
-from starcast.operators.joins import hot_keys, largest_group, lookup, tiled_join
+from starcast.operators.joins import JoinSize, hot_keys, largest_group, lookup, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
 from starcast.schemas import BUSINESS_PAIR
@@ -71,14 +71,16 @@ class NeighborSearch:
         )
 
     def _best_among(self, requests: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-        per_user, per_target = concurrently(
+        per_user, per_target, volume = concurrently(
             self.matrix.spark,
             lambda: largest_group(requests, "user"),
             lambda: largest_group(requests, "business"),
+            lambda: requests.agg(F.sum("history")).first()[0] or 0,
         )
+        size = JoinSize(max(per_user, self.matrix.longest_history), volume)
 
         def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
-            candidates = self._candidates(some, cells, max(per_user, self.matrix.longest_history))
+            candidates = self._candidates(some, cells, size)
             weights = self._sums(candidates, some).select(
                 *BUSINESS_PAIR, self.similarity.weight().alias("measured")
             )
@@ -105,7 +107,7 @@ class NeighborSearch:
         return top_k(weighted, "request", [F.desc("weight"), "neighbor"], k, "neighbor_rank")
 
     def _candidates(
-        self, requests: DataFrame, cells: DataFrame, group_bound: int | None = None
+        self, requests: DataFrame, cells: DataFrame, size: JoinSize | None = None
     ) -> DataFrame:
         """Each request beside each of its user's cells."""
         mean = self.similarity.mean
@@ -113,7 +115,7 @@ class NeighborSearch:
             requests.selectExpr("user", "request", "business", f"{mean} AS target_mean"),
             cells.selectExpr("user", "business AS neighbor", "stars", f"{mean} AS neighbor_mean"),
             "user",
-            group_bound,
+            size,
         ).withColumns(
             {
                 "business_a": F.least("business", "neighbor"),

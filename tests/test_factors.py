@@ -62,6 +62,6 @@ def test_pruned_search_equals_scoring_the_whole_catalogue(any_size, model):
 
 def test_offsets_are_damped_and_fitted_businesses_first(spark, as_if_large):
     ratings = rating_rows(spark, [("u", "good", 1.0), ("u", "good", 5.0), ("v", "bad", 1.0)])
-    model = OffsetModel.fit(ratings, sweeps=2, damping=1.0)
+    model = OffsetModel.fit(RatingMatrix(ratings), sweeps=2, damping=1.0)
     pairs = frame(spark, [("u", "new"), ("new", "good")], "user_id string, business_id string")
     assert_rows(model.predict(pairs), [("u", "new", 3.625), ("new", "good", 3.75)])
