@@ -16,7 +16,7 @@ from starcast.operators.ranking import top_k
 from starcast.operators.ratings import rating_stats, usable
 from starcast.schemas import PAIR
 from starcast.scratch import materialize
-from starcast.session import shuffle_partitions
+from starcast.session import tasks_for
 
 # Errors and scores are compared at this many decimals, so that noise cannot decide a tie.
 COMPARED_DECIMALS = 6
@@ -169,7 +169,7 @@ def rmse_interval(
     poisson_cdf = accumulate(math.exp(-1) / math.factorial(k) for k in range(12))
     copies = sum((F.col("draw") >= bound).cast("int") for bound in poisson_cdf)
     resampled = (
-        errors.repartition(shuffle_partitions(scored.sparkSession), "pair")
+        errors.repartition(tasks_for(scored.sparkSession, errors.count() * resamples), "pair")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", uniform_hash("pair", "resample"))
         # Resample 0 is the data as it is.

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import co_ratings
-from starcast.operators.joins import JoinSize, largest_group, lookup, lookup_each, tiled_join
+from starcast.operators.joins import JoinSize, lookup, lookup_each, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
@@ -27,7 +27,7 @@ WIDELY_RATED = 1000
 
 def wide_support(matrix: RatingMatrix) -> int:
     """A threshold that grows with the data. At most 1,000 times the mean basket size reach it."""
-    return max(MIN_SUPPORT, math.ceil(matrix.users.count() / WIDELY_RATED))
+    return max(MIN_SUPPORT, math.ceil(matrix.user_count / WIDELY_RATED))
 
 
 def frequent_itemsets(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -178,11 +178,18 @@ def _mine(matrix: RatingMatrix, min_support: int) -> DataFrame:
         counts = occurrences.groupBy("prefix", "last").agg(F.count("*").alias("support"))
         frequent = materialize(counts.where(F.col("support") >= min_support))
         levels.append(frequent.select(_members(), "support"))
-        siblings = largest_group(frequent, "prefix")
-        if siblings < 2:
+        size = _next_level(frequent)
+        if size.largest_group < 2:
             return reduce(DataFrame.union, levels)
         kept = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
-        occurrences = materialize(_extend(kept, ["user", "prefix"], JoinSize(siblings)))
+        occurrences = materialize(_extend(kept, ["user", "prefix"], size))
+
+
+def _next_level(frequent: DataFrame) -> JoinSize:
+    """Bounds on extending the occurrences: a user has at most all sets that share a prefix."""
+    families = frequent.groupBy("prefix").agg(F.expr("count(*) AS n"), F.expr("sum(support) AS s"))
+    bounds = families.selectExpr("coalesce(max(n), 0)", "coalesce(sum(1D * n * s), 0)")
+    return JoinSize(*bounds.first())
 
 
 def _extend(sets: DataFrame, keys: list[str], size: JoinSize | None = None) -> DataFrame:

@@ -17,15 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.scratch import materialize
-from starcast.session import hot_key_rows, shuffle_partitions, tile_rows
+from starcast.session import hot_key_rows, shuffle_partitions, tasks_for, tile_rows
 
 # Bounds the broadcast list of hot keys. Any other key holds less than 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 2048
 # Bounds how often a row is copied. Beyond it the slices of a key grow instead of multiplying.
 MAX_SLICES = 2048
-# A many-to-many join gets one task per this many output rows, up to a multiple of the usual number.
-OUTPUT_ROWS_PER_TASK = 500_000
-MAX_TASK_FACTOR = 16
 
 Keys = str | Sequence[str]
 
@@ -41,6 +38,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= limit
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
+    """``table`` without the keys that ``wanted`` lacks, if dropping those takes no shuffle.
+
+    Before an outer or anti join with a few rows, this spares shuffling all of a large table.
+    """
+    few = wanted.select(*as_list(keys))
+    return table.join(F.broadcast(few), as_list(keys), "semi") if fits_broadcast(few) else table
+
+
 def largest_group(rows: DataFrame, keys: Keys) -> int:
     """The number of rows that the most common key has."""
     largest = rows.groupBy(*as_list(keys)).count().orderBy(F.desc("count")).first()
@@ -126,10 +132,10 @@ class _Salting:
 
 
 class JoinSize(NamedTuple):
-    """A bound on the rows that one key has on either side, and about how many rows result."""
+    """A bound on one key's rows on either side, and about how many rows go in and come out."""
 
     largest_group: int
-    output_rows: float = 0
+    rows: float
 
 
 def tiled_join(
@@ -144,11 +150,11 @@ def tiled_join(
     keys = as_list(keys)
     limit = tile_rows(left.sparkSession)
     if known is not None and known.largest_group <= limit:
-        return _expanding_join(left, right, keys, known.output_rows)
+        return _expanding_join(left, right, keys, known.rows)
 
     large, size = _measure(left, right, keys, limit)
     if size.largest_group <= limit:
-        return _expanding_join(left, right, keys, size.output_rows)
+        return _expanding_join(left, right, keys, size.rows)
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         return lookup(rows, large, keys).select(
@@ -159,7 +165,7 @@ def tiled_join(
 
     tile = ["left_slice", "right_slice"]
     sides = tiles(left, "left", "right"), tiles(right, "right", "left")
-    return _expanding_join(*sides, [*keys, *tile], size.output_rows).drop(*tile)
+    return _expanding_join(*sides, [*keys, *tile], size.rows).drop(*tile)
 
 
 def _measure(
@@ -174,30 +180,26 @@ def _measure(
     is_large = F.greatest("left_rows", "right_rows") > limit
     summary = materialize(
         groups.dropna(subset=keys)
-        .where("left_rows > 0 AND right_rows > 0")
         .groupBy(*(F.when(is_large, F.col(key)).alias(key) for key in keys))
         .agg(
             _slices(F.max("left_rows"), limit).alias("left_slices"),
             _slices(F.max("right_rows"), limit).alias("right_slices"),
             F.expr("max(greatest(left_rows, right_rows)) AS largest"),
-            F.expr("sum(1D * left_rows * right_rows) AS output"),
+            F.expr("sum(1D * left_rows * right_rows + left_rows + right_rows) AS volume"),
         )
     )
-    totals = summary.selectExpr("coalesce(max(largest), 0)", "coalesce(sum(output), 0)").first()
-    return summary.dropna(subset=keys).drop("largest", "output"), JoinSize(*totals)
+    totals = summary.selectExpr("coalesce(max(largest), 0)", "coalesce(sum(volume), 0)").first()
+    return summary.dropna(subset=keys).drop("largest", "volume"), JoinSize(*totals)
 
 
-def _expanding_join(
-    left: DataFrame, right: DataFrame, keys: list[str], output_rows: float
-) -> DataFrame:
-    # Adaptive execution sizes tasks by their input, and would merge those whose output is large.
-    usual = shuffle_partitions(left.sparkSession)
-    tasks = min(max(int(output_rows / OUTPUT_ROWS_PER_TASK), usual), MAX_TASK_FACTOR * usual)
+def _expanding_join(left: DataFrame, right: DataFrame, keys: list[str], rows: float) -> DataFrame:
+    tasks = tasks_for(left.sparkSession, rows)
     return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
 def _slices(rows: Column, rows_per_slice: int) -> Column:
-    return F.least(F.ceil(rows / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
+    needed = F.greatest(F.ceil(rows / rows_per_slice), F.lit(1))
+    return F.least(needed, F.lit(MAX_SLICES)).cast("int")
 
 
 def _own_slice(rows: DataFrame, slices: Column) -> Column:

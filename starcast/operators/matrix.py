@@ -38,7 +38,10 @@ class RatingMatrix:
         sides = {"business_id": self.businesses, "user_id": self.users.drop(*MEANS)}
         # One row per power of two.
         lengths = self.users.groupBy(F.ceil(F.log2("history"))).agg(
-            F.max("history").alias("longest"), F.expr("sum(1D * history * history) AS squares")
+            F.max("history").alias("longest"),
+            F.sum("history").alias("cells"),
+            F.expr("sum(1D * history * history) AS squares"),
+            F.count("*").alias("users"),
         )
         self.cells, self._lengths = concurrently(
             self.spark,
@@ -46,6 +49,8 @@ class RatingMatrix:
             lengths.collect,
         )
         self.longest_history = max((row.longest for row in self._lengths), default=0)
+        self.cell_count = sum(row.cells for row in self._lengths)
+        self.user_count = sum(row.users for row in self._lengths)
 
     def self_join_size(self, up_to: int | None = None) -> JoinSize:
         """The size of joining each history, or each of at most ``up_to`` cells, with itself."""

@@ -77,7 +77,7 @@ class NeighborSearch:
             lambda: largest_group(requests, "business"),
             lambda: requests.agg(F.sum("history")).first()[0] or 0,
         )
-        size = JoinSize(max(per_user, self.matrix.longest_history), volume)
+        size = JoinSize(max(per_user, self.matrix.longest_history), volume + self.matrix.cell_count)
 
         def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
             candidates = self._candidates(some, cells, size)

@@ -28,7 +28,7 @@ def association_rules(
         "antecedent": frequent.selectExpr("itemset AS antecedent", "support AS before"),
         "consequent": matrix.businesses.selectExpr("business_id AS consequent", "raters"),
     }
-    lift = F.col("confidence") * matrix.users.count() / F.col("raters")
+    lift = F.col("confidence") * matrix.user_count / F.col("raters")
     return (
         lookup_each(splits, supports, "inner")
         .withColumn("confidence", F.expr("support / before"))

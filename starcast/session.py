@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 TILE_ROWS = "spark.starcast.tileRows"
 HOT_KEY_ROWS = "spark.starcast.hotKeyRows"
 
+# Limits on the tasks of a step that multiplies rows; the factor applies to the shuffle partitions.
+ROWS_PER_TASK = 500_000
+MAX_TASK_FACTOR = 16
+
 # These take effect only when the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -57,6 +61,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks a step should have that multiplies its input to about this many rows.
+
+    Adaptive execution sizes tasks by their input alone, and would leave such a step with too few.
+    """
+    usual = shuffle_partitions(spark)
+    fewest = min(usual, spark.sparkContext.defaultParallelism)
+    return min(max(int(rows / ROWS_PER_TASK), fewest), MAX_TASK_FACTOR * usual)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,10 +1,12 @@
 from dataclasses import replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.models import boosting
 from starcast.models.boosted_model import BoostedModel
 from starcast.models.boosting import BoostingSettings, Trial, train, train_together
 from starcast.models.trees import LEAF
@@ -81,6 +83,21 @@ def test_many_partitions_and_checkpoints_change_nothing(spark, rows):
     np.testing.assert_allclose(raw_scores(model, rows), exhaustive_scores(stumps))
 
 
+def test_losing_all_cached_blocks_changes_nothing(spark, rows, model, monkeypatch):
+    run_pass, passes = boosting._histograms, count(1)
+
+    def after_losing_the_cache(*args):
+        if next(passes) % 16 == 0:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        return run_pass(*args)
+
+    monkeypatch.setattr(boosting, "_histograms", after_losing_the_cache)
+    retrained = train(rows, SETTINGS, FEATURES)
+    assert next(passes) > 16
+    np.testing.assert_allclose(raw_scores(retrained, rows), raw_scores(model, rows))
+
+
 def test_a_held_out_fold_does_not_affect_its_model(spark, rows):
     fold, short = F.col("seq") % 2, replace(SETTINGS, trees=2)
     spoiled = rows.withColumn("stars", F.when(fold == 1, 99.0).otherwise(F.col("stars")))
