@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.joins import lookup_each
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import has_ids, rating_stats
+from starcast.scratch import materialize
 
 # The score of a new user for a new business.
 BOTH_NEW_SCORE = 2.5
@@ -41,6 +43,20 @@ def with_route(pairs: DataFrame, both_new: float = BOTH_NEW_SCORE) -> DataFrame:
     )
 
 
+def prepare_requests(
+    matrix: RatingMatrix, pairs: DataFrame, both_new: float = BOTH_NEW_SCORE
+) -> DataFrame:
+    """Give each row with both ids a ``request`` number, its route and what the matrix knows."""
+    sides = {
+        "user_id": matrix.users.withColumnsRenamed(
+            {"distinct_mean": "user_mean", "cell_mean": "user_cell_mean"}
+        ),
+        "business_id": matrix.businesses.selectExpr("*", "distinct_mean AS business_mean"),
+    }
+    routed = with_route(lookup_each(pairs.where(has_ids()), sides), both_new)
+    return materialize(routed.withColumn("request", F.monotonically_increasing_id()))
+
+
 def route_requests(
     ratings: DataFrame, requests: DataFrame, both_new: float = BOTH_NEW_SCORE
 ) -> DataFrame:

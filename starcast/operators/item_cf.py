@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
 from starcast.functions.weights import CELL_MEAN, WEIGHT_DECIMALS, Similarity
-from starcast.operators.cold_start import BOTH_NEW_SCORE, cold_source, with_route
-from starcast.operators.joins import lookup, lookup_each
+from starcast.operators.cold_start import BOTH_NEW_SCORE, cold_source, prepare_requests
+from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.neighbors import NeighborSearch
 from starcast.operators.ratings import distinct_pairs, has_ids
@@ -61,7 +61,7 @@ class ItemCF:
         The source is 'cf', 'neutral', or for cold starts 'user_mean', 'item_mean' or 'constant'.
         Each row is worked out by itself; use :meth:`predict_rows` if pairs may repeat.
         """
-        requests = self.requests(pairs)
+        requests = prepare_requests(self.matrix, pairs, self.settings.both_new)
         answers = self._answer(requests, self._scores(requests))
         return answers.select(*pairs.columns, "prediction", "source")
 
@@ -81,11 +81,11 @@ class ItemCF:
         All other predictions are exact, and need so few weights that no long history has to be
         paired with itself.
         """
-        requests = self.requests(pairs)
+        requests = prepare_requests(self.matrix, pairs, self.settings.both_new)
         usual = requests.where(IS_WARM).agg(F.percentile_approx("history", 1 - shortcut_share))
         longest = max(usual.first()[0] or 0, self.settings.neighbors)
         is_long = F.col("history") > longest
-        shortcuts = requests.where(IS_WARM).where(is_long).select("request", "own_mean")
+        shortcuts = requests.where(IS_WARM).where(is_long).select("request", "user_cell_mean")
         scores = self._scores(requests.where(~is_long), probe_above=longest).union(shortcuts)
         return self._answer(requests, scores).selectExpr(
             *pairs.columns, f"{IS_WARM} AS is_warm", "prediction"
@@ -93,7 +93,7 @@ class ItemCF:
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """The ranked neighbours of each distinct warm pair, including those that weigh nothing."""
-        requests = self.requests(distinct_pairs(pairs))
+        requests = prepare_requests(self.matrix, distinct_pairs(pairs))
         named = self.matrix.with_business_ids(materialize(self.neighbors(requests)), "neighbor")
         return named.join(requests.select("request", *PAIR), "request").selectExpr(
             *PAIR, "neighbor_rank", "neighbor AS neighbor_id", "weight", "stars"
@@ -101,26 +101,15 @@ class ItemCF:
 
     def weights(self, pairs: DataFrame) -> DataFrame:
         """The weight, and the rule behind it, of every two businesses that ``pairs`` compare."""
-        requests = self.requests(distinct_pairs(pairs)).where(IS_WARM)
+        requests = prepare_requests(self.matrix, distinct_pairs(pairs)).where(IS_WARM)
         search = NeighborSearch(self.matrix, self.settings.similarity)
         weights = materialize(search.needed_weights(requests))
         return self.matrix.with_business_ids(weights, "business", "neighbor").withColumnsRenamed(
             {"business": "business_id", "neighbor": "neighbor_id"}
         )
 
-    def requests(self, pairs: DataFrame) -> DataFrame:
-        """Number the pairs and attach what the matrix knows of them, their route included."""
-        sides = {
-            "user_id": self.matrix.users.selectExpr(
-                "user_id", "user", "history", "distinct_mean AS user_mean", "cell_mean AS own_mean"
-            ),
-            "business_id": self.matrix.businesses.selectExpr("*", "distinct_mean AS business_mean"),
-        }
-        routed = with_route(lookup_each(pairs.where(has_ids()), sides), self.settings.both_new)
-        return materialize(routed.withColumn("request", F.monotonically_increasing_id()))
-
     def neighbors(self, requests: DataFrame, probe_above: int | None = None) -> DataFrame:
-        """The nearest neighbours of the warm ones among :meth:`requests`."""
+        """The nearest neighbours of the warm ones among prepared requests."""
         search = NeighborSearch(self.matrix, self.settings.similarity, probe_above)
         return search.nearest(requests.where(IS_WARM), self.settings.neighbors)
 

@@ -23,6 +23,8 @@ from starcast.session import hot_key_rows, shuffle_partitions, tasks_for, tile_r
 MAX_HOT_KEYS = 2048
 # Bounds how often a row is copied. Beyond it the slices of a key grow instead of multiplying.
 MAX_SLICES = 2048
+# Bounds the narrow rows in one task's hash table, which cannot spill.
+MAX_HASHED_ROWS = 1_000_000
 
 Keys = str | Sequence[str]
 
@@ -38,6 +40,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= limit
 
 
+def hashed_if_small(side: DataFrame, rows: float) -> DataFrame:
+    """Ask for a hash join, which needs no sort, if the side's evenly spread rows fit the tasks."""
+    fits = rows <= MAX_HASHED_ROWS * shuffle_partitions(side.sparkSession)
+    return side.hint("shuffle_hash") if fits else side
+
+
 def narrowed(table: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     """``table`` without the keys that ``wanted`` lacks, if dropping those takes no shuffle.
 

@@ -1,10 +1,12 @@
 """The rating matrix, prepared once for everything that compares businesses."""
 
-from pyspark.sql import DataFrame
+from copy import copy
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MEANS
-from starcast.operators.joins import JoinSize, lookup_each
+from starcast.operators.joins import JoinSize, lookup, lookup_each
 from starcast.operators.ratings import latest_stars, rating_stats
 from starcast.schemas import PAIR
 from starcast.scratch import materialize, materialize_all
@@ -36,21 +38,34 @@ class RatingMatrix:
             .withColumn("business", F.monotonically_increasing_id()),
         )
         sides = {"business_id": self.businesses, "user_id": self.users.drop(*MEANS)}
-        # One row per power of two.
-        lengths = self.users.groupBy(F.ceil(F.log2("history"))).agg(
-            F.max("history").alias("longest"),
-            F.sum("history").alias("cells"),
-            F.expr("sum(1D * history * history) AS squares"),
-            F.count("*").alias("users"),
-        )
         self.cells, self._lengths = concurrently(
             self.spark,
             lambda: materialize(lookup_each(self.by_id, sides, "inner").drop(*PAIR)),
-            lengths.collect,
+            lambda: _history_lengths(self.users.selectExpr("history", "history AS cells")),
         )
-        self.longest_history = max((row.longest for row in self._lengths), default=0)
-        self.cell_count = sum(row.cells for row in self._lengths)
-        self.user_count = sum(row.users for row in self._lengths)
+
+    @property
+    def longest_history(self) -> int:
+        return max((row.longest for row in self._lengths), default=0)
+
+    @property
+    def cell_count(self) -> int:
+        return sum(row.cells for row in self._lengths)
+
+    @property
+    def user_count(self) -> int:
+        return sum(row.users for row in self._lengths)
+
+    def restricted_to(self, businesses: DataFrame) -> "RatingMatrix":
+        """A view whose ``cells`` are only those of the given distinct ``business`` codes.
+
+        All figures about users and businesses stay as they are, and so do the weights among these.
+        """
+        part = copy(self)
+        part.cells = materialize(lookup(self.cells, businesses, "business", "left_semi"))
+        users = part.cells.groupBy("user", "history").agg(F.count("*").alias("cells"))
+        part._lengths = _history_lengths(users)
+        return part
 
     def self_join_size(self, up_to: int | None = None) -> JoinSize:
         """The size of joining each history, or each of at most ``up_to`` cells, with itself."""
@@ -75,3 +90,14 @@ class RatingMatrix:
             "business": self.businesses.select("business", "business_id"),
         }
         return lookup_each(rows, ids)
+
+
+def _history_lengths(users: DataFrame) -> list[Row]:
+    """A histogram of the users by ``history``, with one row per power of two."""
+    lengths = users.groupBy(F.ceil(F.log2("history"))).agg(
+        F.max("history").alias("longest"),
+        F.count("*").alias("users"),
+        F.sum("cells").alias("cells"),
+        F.expr("sum(1D * cells * cells) AS squares"),
+    )
+    return lengths.collect()

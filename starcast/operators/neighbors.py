@@ -4,20 +4,50 @@
 ``user`` and ``business`` codes, the user's ``history`` and the business's two means.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import Similarity, mean_ratio
 from starcast.operators import co_ratings
-from starcast.operators.joins import JoinSize, hot_keys, largest_group, lookup, tiled_join
+from starcast.operators.joins import (
+    JoinSize,
+    hashed_if_small,
+    hot_keys,
+    largest_group,
+    lookup,
+    tiled_join,
+)
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
 from starcast.session import concurrently, hot_key_rows, tile_rows
 
+# Below this many candidates per cell, as in a micro-batch, most of the matrix plays no part.
+SMALL_DEMAND = 0.01
+
+
+class _Demand(NamedTuple):
+    """The most requests for one user and one target, the longest history, and their sum."""
+
+    per_user: int
+    per_target: int
+    longest_history: int
+    candidates: int
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> "_Demand":
+        per_user, per_target, histories = concurrently(
+            requests.sparkSession,
+            lambda: largest_group(requests, "user"),
+            lambda: largest_group(requests, "business"),
+            requests.selectExpr("coalesce(max(history), 0)", "coalesce(sum(history), 0)").first,
+        )
+        return cls(per_user, per_target, *histories)
+
 
 @dataclass(frozen=True)
 class NeighborSearch:
@@ -28,27 +58,13 @@ class NeighborSearch:
     probe_above: int | None = None
 
     def nearest(self, requests: DataFrame, k: int) -> DataFrame:
-        """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights.
-
-        Ties go to the lower id and no weight exceeds 1. So a very long history is first searched
-        among its lowest ids: if ``k`` of them have weight 1, nothing else can enter the list. The
-        requests that this does not settle are then weighed against the whole history.
-        """
-        cells, limit = self.matrix.cells, tile_rows(self.matrix.spark)
-        is_busy = F.col("history") > limit
-        if self.matrix.longest_history <= limit or requests.where(is_busy).isEmpty():
-            return self._best_among(requests, cells, k)
-
-        lowest_ids = top_k(cells.where(is_busy), "user", ["business"], limit).drop("rank")
-        searched = cells.where(~is_busy).unionByName(materialize(lowest_ids))
-        first_try = materialize(self._best_among(requests, searched, k))
-        settled = first_try.where((F.col("neighbor_rank") == k) & (F.col("weight") == 1))
-        unsettled = materialize(requests.where(is_busy).join(settled, "request", "left_anti"))
-        if unsettled.isEmpty():
-            return first_try
-        return first_try.join(unsettled, "request", "left_anti").unionByName(
-            self._best_among(unsettled, cells.where(is_busy), k)
-        )
+        """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights."""
+        demand = _Demand.of(requests)
+        is_small = demand.candidates < SMALL_DEMAND * self.matrix.cell_count
+        search = self._focused_on(requests) if is_small else self
+        if demand.longest_history > tile_rows(self.matrix.spark):
+            return search._lowest_ids_first(requests, demand, k)
+        return search._best_among(requests, demand, search.matrix.cells, k)
 
     def needed_weights(self, requests: DataFrame) -> DataFrame:
         """Each ``(business, neighbor)`` that a request calls for, with its weight and its rule."""
@@ -70,14 +86,40 @@ class NeighborSearch:
             "coalesce(weight, mean_ratio) AS weight",
         )
 
-    def _best_among(self, requests: DataFrame, cells: DataFrame, k: int) -> DataFrame:
-        per_user, per_target, volume = concurrently(
-            self.matrix.spark,
-            lambda: largest_group(requests, "user"),
-            lambda: largest_group(requests, "business"),
-            lambda: requests.agg(F.sum("history")).first()[0] or 0,
+    def _focused_on(self, requests: DataFrame) -> "NeighborSearch":
+        """A search over just the businesses that the requests compare; the rest is only scanned."""
+        rated = lookup(self.matrix.cells, requests.select("user").distinct(), "user", "left_semi")
+        compared = rated.select("business").union(requests.select("business")).distinct()
+        return replace(self, matrix=self.matrix.restricted_to(materialize(compared)))
+
+    def _lowest_ids_first(self, requests: DataFrame, demand: _Demand, k: int) -> DataFrame:
+        """Search very long histories in two steps, of which the first usually suffices.
+
+        Ties go to the lower id and no weight exceeds 1. So if ``k`` of a history's lowest ids have
+        weight 1, nothing else can enter the list. The requests that this does not settle are then
+        weighed against the whole history.
+        """
+        cells, limit = self.matrix.cells, tile_rows(self.matrix.spark)
+        is_busy = F.col("history") > limit
+        lowest_ids = top_k(cells.where(is_busy), "user", ["business"], limit).drop("rank")
+        searched = cells.where(~is_busy).unionByName(materialize(lowest_ids))
+        first_try = materialize(self._best_among(requests, demand, searched, k))
+        settled = first_try.where((F.col("neighbor_rank") == k) & (F.col("weight") == 1))
+        unsettled = materialize(requests.where(is_busy).join(settled, "request", "left_anti"))
+        if unsettled.isEmpty():
+            return first_try
+        return first_try.join(unsettled, "request", "left_anti").unionByName(
+            self._best_among(unsettled, _Demand.of(unsettled), cells.where(is_busy), k)
+        )
+
+    def _best_among(
+        self, requests: DataFrame, demand: _Demand, cells: DataFrame, k: int
+    ) -> DataFrame:
+        size = JoinSize(
+            max(demand.per_user, demand.longest_history), demand.candidates + self.matrix.cell_count
         )
-        size = JoinSize(max(per_user, self.matrix.longest_history), volume + self.matrix.cell_count)
+        # Longer histories than these belong to users who ask for nothing.
+        cells = cells.where(F.col("history") <= demand.longest_history)
 
         def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
             candidates = self._candidates(some, cells, size)
@@ -86,11 +128,11 @@ class NeighborSearch:
             )
             if has_hot_pairs:
                 return lookup(candidates, materialize(weights), BUSINESS_PAIR)
-            return candidates.join(weights, BUSINESS_PAIR, "left")
+            return hashed_if_small(candidates, size.rows).join(weights, BUSINESS_PAIR, "left")
 
         # A pair of businesses recurs once per request for either, so only crowded targets make hot
         # pairs. The others join the weights where they were summed, which saves a shuffle of those.
-        if per_target <= hot_key_rows(self.matrix.spark):
+        if demand.per_target <= hot_key_rows(self.matrix.spark):
             joined = weigh(requests, has_hot_pairs=False)
         else:
             hot = F.broadcast(materialize(hot_keys(requests, "business")))

@@ -83,6 +83,21 @@ def test_predictions_match_brute_force(spark, any_size, seed, settings):
     )
 
 
+def test_a_few_requests_use_only_their_part_of_the_matrix(spark, any_size, monkeypatch):
+    elsewhere = [(f"far{n % 3000}", f"away{n % 77}", 1.0 + n % 5) for n in range(6000)]
+    rows = random_ratings(seed=9) + elsewhere + [("u4", "away0", 2.0)]
+    pairs, parts, restrict = [("u0", "b1"), ("u1", "😀")], [], RatingMatrix.restricted_to
+
+    def keeping_the_part(*args):
+        parts.append(restrict(*args))
+        return parts[-1]
+
+    monkeypatch.setattr(RatingMatrix, "restricted_to", keeping_the_part)
+    predictions = ItemCF(RatingMatrix(rating_rows(spark, rows))).predict(frame(spark, pairs, PAIRS))
+    assert_rows(predictions, [(*pair, *Ratings(rows).predict(*pair, STANDALONE)) for pair in pairs])
+    assert parts[0].cell_count == parts[0].cells.count() < 200
+
+
 def test_repeated_requests_are_all_answered(spark, example):
     requests = rating_rows(spark, [("u6", "A", None)] * 3 + [(None, "A", 1.0)])
     answers = ItemCF(example).predict_rows(requests).select("seq", "prediction")
