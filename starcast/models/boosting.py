@@ -23,9 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.boosted_model import BoostedModel
-from starcast.models.trees import LEAF, NODE, histogram, leaves
+from starcast.models.tree_growth import BoostingSettings, Ensemble
+from starcast.models.trees import histogram, leaves
 from starcast.schemas import FEATURES
-from starcast.scratch import materialize, shared_folder
+from starcast.scratch import enable_checkpoints, materialize
 
 # The residuals are checkpointed after this many trees, so a lost executor repeats little work.
 CHECKPOINT_INTERVAL = 10
@@ -34,28 +35,6 @@ BLOCK_ROWS = 500_000
 # Bin edges are chosen among values cut to this many leading bits.
 EDGE_BITS = 9
 
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """``min_gain`` is the least drop in summed squared error that justifies a split.
-
-    ``max_leaves`` and ``bins`` bound the size of the histograms and of the model.
-    """
-
-    trees: int = 150
-    learning_rate: float = 0.3
-    max_depth: int = 25
-    min_gain: float = 20.0
-    max_leaves: int = 4096
-    bins: int = 64
-
-    def __post_init__(self):
-        if not 2 <= self.bins <= 256:
-            raise ValueError("bins must lie between 2 and 256")
-        if min(self.trees, self.max_depth) < 1:
-            raise ValueError("trees and max_depth must be at least 1")
-
-
 DEFAULT_SETTINGS = BoostingSettings()
 
 
@@ -86,114 +65,38 @@ def train_together(
     """Fit one model per trial in shared passes over materialized ``rows``."""
     if len({trial.settings.bins for trial in trials}) != 1:
         raise ValueError("models that are trained together must use the same number of bins")
-    bin_count = trials[0].settings.bins
-    edges = _bin_edges(rows, features, bin_count)
+    edges = _bin_edges(rows, features, trials[0].settings.bins)
     if not edges:
         return [BoostedModel(tuple(features), None, ()) for _ in trials]
 
-    learners = [_Learner(trial) for trial in trials]
+    ensembles = [Ensemble(trial.settings) for trial in trials]
+    held_out = [trial.held_out for trial in trials]
     blocks = _blocks(rows, features, edges, F.lit(0) if fold is None else fold, len(trials))
-    previous = None
+    enable_checkpoints(rows.sparkSession)
+    _grow(blocks, ensembles, held_out)
+    return [
+        BoostedModel(tuple(features), ensemble.base, ensemble.finished_trees(edges))
+        for ensemble in ensembles
+    ]
+
+
+def _grow(blocks: RDD, ensembles: list[Ensemble], held_out: list[int | None]) -> None:
+    """Add trees to all ensembles in step until each is complete, then release the blocks."""
+    previous, trees = None, 0
     try:
-        for number in range(1, max(trial.settings.trees for trial in trials) + 1):
-            active = {i: learner for i, learner in enumerate(learners) if learner.start_tree()}
-            if not active:
-                break
-            while growing := {i: learner for i, learner in active.items() if learner.is_growing}:
-                for i, sums in _histograms(blocks, growing, bin_count).items():
-                    learners[i].split_open_leaves(sums)
+        while active := {i: each for i, each in enumerate(ensembles) if each.start_tree()}:
+            while growing := {i: each for i, each in active.items() if each.is_growing}:
+                for i, sums in _histograms(blocks, growing, held_out).items():
+                    ensembles[i].split_open_leaves(sums)
+            # The first pass over these blocks cached them, so their predecessors can go.
             if previous is not None:
                 previous.unpersist()
-            previous, blocks = blocks, _subtract(blocks, active)
-            if number % CHECKPOINT_INTERVAL == 0:
-                shared_folder(rows.sparkSession)
+            previous, blocks, trees = blocks, _subtract(blocks, active), trees + 1
+            if trees % CHECKPOINT_INTERVAL == 0:
                 blocks.checkpoint()
     finally:
         for cached in filter(None, (previous, blocks)):
             cached.unpersist()
-    return [learner.model(features, edges) for learner in learners]
-
-
-class _Learner:
-    """Chooses one model's splits from histograms. Thresholds are bin numbers until the end."""
-
-    def __init__(self, trial: Trial):
-        self.trial = trial
-        self.base: float | None = None
-        self.trees: list[np.ndarray] = []
-        self.is_growing = False
-        self.first_open = 0
-        self._depth = 0
-
-    def start_tree(self) -> bool:
-        """Begin another tree, unless there are enough or the last one found nothing to split."""
-        has_converged = bool(self.trees) and len(self.trees[-1]) == 1
-        if has_converged or len(self.trees) == self.trial.settings.trees:
-            return False
-        self.trees.append(_new_leaves(np.zeros(1)))
-        self.is_growing, self.first_open, self._depth = True, 0, 0
-        return True
-
-    @property
-    def pending_base(self) -> float:
-        """The base score while the cached residuals still include it, during the first tree."""
-        return (self.base or 0.0) if len(self.trees) == 1 else 0.0
-
-    def split_open_leaves(self, sums: np.ndarray) -> None:
-        settings, tree = self.trial.settings, self.trees[-1]
-        if self._depth == 0:
-            count, residual = sums[:, 0, 0].sum(axis=-1)
-            if not count:
-                self.is_growing = False
-                return
-            if self.base is None:
-                self.base = float(residual / count)
-            tree["value"][0] = self._value(count, residual)
-
-        below = sums.cumsum(axis=-1)
-        above = below[..., -1:] - below
-        below, above = (side.reshape(2, sums.shape[1], -1) for side in (below, above))
-        gains = _gains(below, above)
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        room = settings.max_leaves - (len(tree) + 1) // 2
-        chosen = np.argsort(-gain, kind="stable")[:room]
-        chosen = chosen[(gain[chosen] >= settings.min_gain) & (gain[chosen] > 0)]
-
-        nodes = self.first_open + chosen
-        feature, last_bin = np.divmod(best[chosen], sums.shape[-1])
-        tree["feature"][nodes], tree["threshold"][nodes] = feature, last_bin + 1
-        tree["gain"][nodes] = gain[chosen]
-        tree["left"][nodes] = len(tree) + 2 * np.arange(len(chosen))
-        values = [self._value(*side[:, chosen, best[chosen]]) for side in (below, above)]
-        self.trees[-1] = np.concatenate([tree, _new_leaves(np.column_stack(values).ravel())])
-        self.first_open, self._depth = len(tree), self._depth + 1
-        self.is_growing = 0 < len(chosen) < room and self._depth < settings.max_depth
-
-    def model(self, features: Sequence[str], edges: list[np.ndarray]) -> BoostedModel:
-        trees = [tree.copy() for tree in self.trees if len(tree) > 1]
-        for tree in trees:
-            for feature, feature_edges in enumerate(edges):
-                splits = tree["feature"] == feature
-                tree["threshold"][splits] = feature_edges[tree["threshold"][splits].astype(int) - 1]
-        return BoostedModel(tuple(features), self.base, tuple(trees))
-
-    def _value(self, count: np.ndarray, residual: np.ndarray) -> np.ndarray:
-        return self.trial.settings.learning_rate * (residual / count - self.pending_base)
-
-
-def _new_leaves(values: np.ndarray) -> np.ndarray:
-    nodes = np.zeros(len(values), NODE)
-    nodes["feature"], nodes["value"] = LEAF, values
-    return nodes
-
-
-def _gains(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """How far the summed squared error falls when each side is given its own mean."""
-    (left_count, left_sum), (right_count, right_sum) = below, above
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gap = left_sum / left_count - right_sum / right_count
-        gains = gap**2 * left_count * right_count / (left_count + right_count)
-    return np.where((left_count > 0) & (right_count > 0), gains, 0.0)
 
 
 def _bin_edges(rows: DataFrame, features: Sequence[str], bin_count: int) -> list[np.ndarray]:
@@ -267,18 +170,17 @@ def _blocks(
     return chunks.mapPartitions(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _histograms(blocks: RDD, learners: dict[int, _Learner], bin_count: int) -> dict:
-    """One pass: the counts and residuals in the open leaves of each learner's newest tree."""
+def _histograms(blocks: RDD, ensembles: dict[int, Ensemble], held_out: list[int | None]) -> dict:
+    """One pass: the counts and residuals in the open leaves of each ensemble's newest tree."""
     wanted = {
-        i: (learner.trees[-1], learner.first_open, learner.trial.held_out)
-        for i, learner in learners.items()
+        i: (each.trees[-1], each.first_open, each.settings.bins) for i, each in ensembles.items()
     }
 
     def count(block: tuple) -> dict:
         bins, folds, counts, residuals = block
         sums = {}
-        for i, (tree, first_open, held_out) in wanted.items():
-            used = slice(None) if held_out is None else folds != held_out
+        for i, (tree, first_open, bin_count) in wanted.items():
+            used = slice(None) if held_out[i] is None else folds != held_out[i]
             totals = [counts[used], residuals[i, used]]
             sums[i] = histogram(tree, first_open, bins[used], totals, bin_count)
         return sums
@@ -290,9 +192,9 @@ def _histograms(blocks: RDD, learners: dict[int, _Learner], bin_count: int) -> d
     return blocks.map(count).treeReduce(add, levels)
 
 
-def _subtract(blocks: RDD, learners: dict[int, _Learner]) -> RDD:
-    """New blocks whose residuals account for each learner's newest tree."""
-    newest = {i: (learner.trees[-1], learner.pending_base) for i, learner in learners.items()}
+def _subtract(blocks: RDD, ensembles: dict[int, Ensemble]) -> RDD:
+    """New blocks whose residuals account for each ensemble's newest tree."""
+    newest = {i: (each.trees[-1], each.pending_base) for i, each in ensembles.items()}
 
     def update(block: tuple) -> tuple:
         bins, folds, counts, residuals = block

@@ -4,7 +4,9 @@ from starcast.plans.site_sql import CELLS
 
 _BASKETS = f"""
 items AS MATERIALIZED (SELECT user_id, business_id FROM ({CELLS})),
-guests AS MATERIALIZED (SELECT business_id, list(user_id) AS users FROM items GROUP BY 1),
+guests AS MATERIALIZED (
+    SELECT business_id, list(user_id) AS users, count(*) AS raters FROM items GROUP BY 1
+),
 pairs AS MATERIALIZED (
     SELECT a.business_id AS business_a, b.business_id AS business_b, count(*) AS together
     FROM items a JOIN items b ON a.user_id = b.user_id AND a.business_id <> b.business_id
@@ -15,14 +17,21 @@ wide AS (SELECT greatest(10, baskets / 1000) AS needed FROM overall)
 """
 
 _FREQUENT = f"""
-RECURSIVE {_BASKETS}, grown(itemset, users) AS (
-    SELECT [business_id], users FROM guests WHERE len(users) >= 10
+RECURSIVE {_BASKETS}, steps AS MATERIALIZED (
+    SELECT business_a, business_b FROM pairs
+    JOIN guests a ON a.business_id = business_a JOIN guests b ON b.business_id = business_b
+    WHERE together >= 10 AND (a.raters, business_a) < (b.raters, business_b)
+), grown(members, users) AS (
+    SELECT [business_id], users FROM guests WHERE raters >= 10
     UNION ALL
-    SELECT list_append(itemset, business_b), list_intersect(grown.users, guests.users) AS common
-    FROM grown JOIN pairs ON business_a = itemset[-1] JOIN guests ON business_id = business_b
-    WHERE business_a < business_b AND together >= 10 AND len(common) >= 10
+    SELECT list_append(members, business_id), list(user_id) FROM (
+        SELECT members, business_b AS business_id, unnest(users) AS user_id
+        FROM grown JOIN steps ON business_a = members[-1]
+    ) JOIN items USING (user_id, business_id)
+    GROUP BY members, business_id HAVING count(*) >= 10
 ), frequent AS MATERIALIZED (
-    SELECT itemset, len(itemset)::int AS set_size, len(users) AS support FROM grown
+    SELECT list_sort(members) AS itemset, len(members)::int AS set_size, len(users) AS support
+    FROM grown
 )
 """
 
@@ -42,9 +51,18 @@ _RULES = f"""
 def _holders(sets: str) -> str:
     """Each distinct ``itemset`` with each user who rated all of its members."""
     return f"""
-    SELECT itemset, user_id
-    FROM (SELECT itemset, unnest(itemset) AS business_id FROM (SELECT DISTINCT * FROM ({sets})))
-    JOIN items USING (business_id) GROUP BY itemset, user_id HAVING count(*) = len(itemset)
+    WITH members AS (
+        SELECT itemset, unnest(itemset) AS business_id FROM (SELECT DISTINCT * FROM ({sets}))
+    ), rarest AS (
+        SELECT itemset, arg_min(business_id, raters) AS business_id
+        FROM members JOIN guests USING (business_id) GROUP BY itemset
+    ), checks AS MATERIALIZED (
+        SELECT itemset, user_id, unnest(itemset) AS member
+        FROM rarest JOIN items USING (business_id)
+    )
+    SELECT itemset, c.user_id
+    FROM checks c JOIN items i ON i.user_id = c.user_id AND i.business_id = member
+    GROUP BY itemset, c.user_id HAVING count(*) = len(itemset)
     """
 
 

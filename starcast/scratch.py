@@ -20,25 +20,24 @@ from starcast.session import concurrently
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
-_choosing_folder = Lock()
+_making_local_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, also set as the context's checkpoint folder.
-
-    Only a local session may go without naming one.
-    """
+    """The folder that all executors can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
-    with _choosing_folder:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-            folder = _local_folder().name
-        if not in_use:
-            context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    with _making_local_folder:
+        return _local_folder().name
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Send ``checkpoint()`` to the shared folder, unless it already has one."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
 @cache

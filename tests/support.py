@@ -66,7 +66,7 @@ def cells_of(ratings) -> dict:
 
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return pa.table(database.sql(sql))

@@ -110,7 +110,6 @@ def test_merge_writes_only_differences(spark, tmp_path):
 
 
 def test_scratch_uses_the_configured_folder_and_removes_only_its_own(spark, tmp_path):
-    shared_folder(spark)
     (tmp_path / "someone-elses").mkdir()
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with session_settings(spark, {CHECKPOINT_DIR: str(tmp_path)}), scratch_scope(spark):
