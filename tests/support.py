@@ -72,9 +72,9 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any order."""
-    result = actual.toArrow()
+    result = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert sorted(result.column_names) == sorted(expected.column_names)
     expected = expected.select(result.column_names)
     assert list(map(_kind, result.schema.types)) == list(map(_kind, expected.schema.types))

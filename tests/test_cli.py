@@ -103,6 +103,12 @@ def test_boosted_names_the_rows_that_lack_features(spark, run, inputs, tmp_path)
     assert_rows(aside.drop("seq"), [("u1", "unlisted", missing)])
 
 
+def test_a_training_folder_needs_exactly_one_ratings_file(run, inputs, tmp_path):
+    write_lines(inputs / "old_train.csv", [HEADER])
+    with pytest.raises(ValueError, match="old_train.csv"):
+        run("train", inputs, tmp_path / "model")
+
+
 def test_hybrid_accepts_pairs_without_labels(run, inputs, tmp_path):
     pairs = [row[:2] for row in PAIRS]
     unlabelled = write_lines(tmp_path / "unlabelled.csv", ["user,business", *csv_lines(pairs)])
