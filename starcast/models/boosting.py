@@ -32,6 +32,8 @@ from starcast.scratch import enable_checkpoints, materialize
 CHECKPOINT_INTERVAL = 10
 # Merged rows are cached in blocks of about this many.
 BLOCK_ROWS = 500_000
+# At most about this many histograms are added up in one place.
+FAN_IN = 16
 # Bin edges are chosen among values cut to this many leading bits.
 EDGE_BITS = 9
 
@@ -188,8 +190,9 @@ def _histograms(blocks: RDD, ensembles: dict[int, Ensemble], held_out: list[int
     def add(first: dict, second: dict) -> dict:
         return {i: first[i] + second[i] for i in first}
 
-    levels = max(1, math.ceil(math.log(blocks.getNumPartitions(), 16)))
-    return blocks.map(count).treeReduce(add, levels)
+    levels = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
+    counted = blocks.map(count)
+    return counted.treeReduce(add, levels) if levels > 1 else counted.reduce(add)
 
 
 def _subtract(blocks: RDD, ensembles: dict[int, Ensemble]) -> RDD:

@@ -72,20 +72,33 @@ def sums_covering(
 def supported_sums(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
     """The sums of all pairs of codes that have at least ``min_co_raters`` common raters.
 
-    Up to ``min_co_raters - 1`` very busy users cannot support a pair by themselves. They are left
-    out of the search, and only the pairs that they could lift over the threshold are probed.
+    Up to ``min_co_raters - 1`` users cannot support a pair by themselves. If that few dominate the
+    work, they are left out of the search and probed only for the pairs that they could lift over
+    the threshold.
     """
     cells = matrix.cells.where(F.col("raters") >= min_co_raters)
-    busiest = _busiest_users(matrix, min_co_raters - 1)
-    if busiest:
-        others = among(cells.where(~F.col("user").isin(busiest)))
-        hopeful = sum_up(others).where(F.col("co_raters") >= min_co_raters - len(busiest))
-        co_ratings = probe(cells, materialize(hopeful.select(*BUSINESS_PAIR)))
+    if dominant := dominant_users(matrix, min_co_raters - 1):
+        is_dominant = F.col("user").isin(dominant)
+        others = among(cells.where(~is_dominant))
+        hopeful = sum_up(others).where(F.col("co_raters") >= min_co_raters - len(dominant))
+        probed = probe(cells.where(is_dominant), materialize(hopeful.select(*BUSINESS_PAIR)))
+        co_ratings = others.unionByName(probed)
     else:
         co_ratings = among(cells, matrix.self_join_size())
     return sum_up(co_ratings).where(F.col("co_raters") >= min_co_raters)
 
 
+def dominant_users(matrix: RatingMatrix, at_most: int) -> list[int]:
+    """Those of the busiest few users who each make more co-ratings than everyone else together."""
+    limit = tile_rows(matrix.spark)
+    if matrix.longest_history <= limit:
+        return []
+    busy = matrix.users.where(F.col("history") > limit).orderBy(F.desc("history"), "user")
+    busiest = busy.take(min(at_most, limit))
+    everyone_else = matrix.self_join_size().rows - sum(row.history**2 for row in busiest)
+    return [row.user for row in busiest if row.history**2 > everyone_else]
+
+
 def probe(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     """The co-ratings within ``cells`` of distinct, materialized ``pairs`` of codes.
 
@@ -108,14 +121,6 @@ def probe(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     return _ascending(raters.join(_side(cells, "b"), ["user", "business_b"]))
 
 
-def _busiest_users(matrix: RatingMatrix, at_most: int) -> list[int]:
-    limit = tile_rows(matrix.spark)
-    if matrix.longest_history <= limit:
-        return []
-    busy = matrix.users.where(F.col("history") > limit).orderBy(F.desc("history"), "user")
-    return [row.user for row in busy.take(min(at_most, limit))]
-
-
 def _joined_around(cells: DataFrame, targets: DataFrame, size: JoinSize) -> DataFrame:
     flags = targets.select("business").distinct().withColumn("is_target", F.lit(True))
     cells = lookup(cells, flags, "business")

@@ -10,6 +10,7 @@ from starcast.plans import similarity as reports
 from starcast.plans.site_sql import CELL_SUMS
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
+from starcast.session import tile_rows
 from tests.brute_force import Ratings
 from tests.support import assert_rows, frame, random_ratings, rating_rows, run_sql
 
@@ -35,11 +36,32 @@ def test_similarity_table_matches_brute_force(any_size, matrix):
     )
 
 
-def test_setting_busy_users_aside_loses_no_supported_pair(as_if_large, matrix):
-    sums = co_ratings.supported_sums(matrix, 3).select(*BUSINESS_PAIR, "co_raters")
+def test_merely_busy_users_are_not_set_aside(as_if_large, matrix):
+    assert matrix.longest_history > tile_rows(matrix.spark)
+    assert co_ratings.dominant_users(matrix, at_most=2) == []
+
+
+@pytest.mark.parametrize("dominant", [1, 2])
+def test_setting_dominant_users_aside_loses_no_supported_pair(spark, as_if_large, dominant):
+    everything = [*EXPECTED.audiences, *(f"extra{n}" for n in range(40))]
+    rows = ROWS + [
+        (f"critic{critic}", business, float((n + critic) % 5))
+        for critic in range(dominant)
+        for n, business in enumerate(everything)
+    ]
+    matrix, expected = RatingMatrix(rating_rows(spark, rows)), Ratings(rows)
+    assert len(co_ratings.dominant_users(matrix, at_most=2)) == dominant
+
+    kind = similarity.CELL_SIMILARITY
+    sums = co_ratings.supported_sums(matrix, 3)
+    weights = materialize(sums.select(*BUSINESS_PAIR, "co_raters", kind.weight().alias("weight")))
     assert_rows(
-        matrix.with_business_ids(materialize(sums), *BUSINESS_PAIR),
-        [(*pair, count) for pair, count in SHARED.items() if count >= 3],
+        matrix.with_business_ids(weights, *BUSINESS_PAIR),
+        [
+            (a, b, len(first & second), expected.weight(a, b, kind))
+            for (a, first), (b, second) in combinations(sorted(expected.audiences.items()), 2)
+            if len(first & second) >= 3
+        ],
     )
 
 
