@@ -3,8 +3,9 @@
 * :func:`lookup` is many-to-one. It broadcasts a table that is known to be small, and otherwise
   salts the keys that are hot among the rows being enriched.
 * :func:`tiled_join` is many-to-many. It cuts the product of each large key into tiles.
+* :func:`annotate` adds notes that few rows have, and spares the other rows the shuffle.
 
-Both give exactly the rows of the plain join.
+All give exactly the rows of the plain join.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -25,6 +26,9 @@ MAX_HOT_KEYS = 2048
 MAX_SLICES = 2048
 # Bounds the narrow rows in one task's hash table, which cannot spill.
 MAX_HASHED_ROWS = 1_000_000
+# Bounds the 64-bit words of a broadcast Bloom filter, and the keys beyond which it is too full.
+FILTER_WORDS = 2**19
+MAX_FILTERED_KEYS = 16 * FILTER_WORDS
 
 Keys = str | Sequence[str]
 
@@ -55,6 +59,36 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     return table.join(F.broadcast(few), as_list(keys), "semi") if fits_broadcast(few) else table
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``, split them into those that may match ``wanted`` and the rest.
+
+    The first part holds every match and some other rows: the more, the larger ``wanted`` is.
+    """
+    if wanted.count() > MAX_FILTERED_KEYS:
+        return rows, rows.limit(0)
+    digest = F.xxhash64(*as_list(keys))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = [F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (40, 46, 52)]
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(bits).alias("bloom_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("bloom_word"), "left")
+    passes = F.col("bloom_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop(*bloom.columns) for side in (passes, ~passes))
+
+
+def annotate(rows: DataFrame, notes: DataFrame, keys: Keys) -> DataFrame:
+    """Left-join ``notes``, a stored table with one row per key, to wide ``rows``.
+
+    The rows are read twice, and only those that may have a note are shuffled.
+    """
+    if fits_broadcast(notes):
+        return rows.join(F.broadcast(notes), as_list(keys), "left")
+    noted, plain = sift(rows, notes, keys)
+    joined = noted.join(hashed_if_small(notes, notes.count()), as_list(keys), "left")
+    return joined.unionByName(plain, allowMissingColumns=True)
+
+
 def largest_group(rows: DataFrame, keys: Keys) -> int:
     """The number of rows that the most common key has."""
     largest = rows.groupBy(*as_list(keys)).count().orderBy(F.desc("count")).first()

@@ -45,7 +45,7 @@ def number_within(rows: DataFrame, group: str, order: Order, rank: str = "rank")
         F.min("position").alias("start"), F.count("*").alias("size")
     )
     before = F.sum("size").over(Window.partitionBy(group).orderBy("run")) - F.col("size")
-    shifts = runs.select(group, "run", (before - F.col("start") + 1).alias("shift"))
+    shifts = materialize(runs.select(group, "run", (before - F.col("start") + 1).alias("shift")))
     return lookup(ordered, shifts, [group, "run"], "inner").select(
         *rows.columns, (F.col("position") + F.col("shift")).alias(rank)
     )
