@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starcast import schemas
-from starcast.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-7
 
@@ -67,8 +66,8 @@ def cells_of(ratings) -> dict:
 
 def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
-        for name in SCHEMAS:
-            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(sql))
 
 
