@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 Batches = Iterable[pa.RecordBatch]
+Kernel = Callable[[pa.Array], pa.Array]
 
 # The arrays that a task derives from text take some twenty times its size.
 CHUNK_BYTES = 2**21
@@ -85,21 +86,23 @@ def flattened(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, each word's index in them, texts' offsets.
+def split_words(
+    texts: pa.Array, split: Kernel = pc.ascii_split_whitespace
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, each word's index among them, and the texts' offsets in the indexes.
 
     White space at either end of a text gives an empty word.
     """
-    words = pc.ascii_split_whitespace(texts)
+    words = split(texts)
     coded = words.flatten().dictionary_encode()
     return coded.dictionary, coded.indices.to_numpy(), offsets_of(words.value_lengths())
 
 
 def word_hashes(
-    texts: pa.Array, normalize: Callable[[pa.Array], pa.Array]
+    texts: pa.Array, normalize: Kernel, split: Kernel = pc.ascii_split_whitespace
 ) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word that is not empty once normalized, and the texts' offsets."""
-    vocabulary, codes, offsets = split_words(texts)
+    vocabulary, codes, offsets = split_words(texts, split)
     normal = normalize(vocabulary).cast(pa.large_binary())
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, normal.to_numpy(False)), np.uint64)
     counts = (pc.binary_length(normal).to_numpy() > 0)[codes]

@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 # With the sample size per language, this bounds the model that is collected and broadcast.
 MAX_LANGUAGES = 256
 
-_GUESS = "lang string, score double, bits_per_byte double"
+_GUESS = "struct<lang: string, score: double, bits_per_byte: double>"
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import language, lines, packing, sharding, tokens
+from starcast.llm import (
+    decontamination,
+    language,
+    lines,
+    near_duplicates,
+    packing,
+    pii,
+    search,
+    sharding,
+    tokens,
+)
 from starcast.llm.rows import doc_text
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 24
+VECTOR_SCALE = 64
+QUERY_STRIDE = 20
+MATCHES = 20
+
+# The session setting with the key for surrogates. The default is public, and only fit for trials.
+PII_KEY_SETTING = "spark.starcast.pii.secret"
+TRIAL_PII_KEY = "starcast"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +76,26 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.apply_bitmaps(counted, lines.keep_bitmaps(docs), count_as="n_dropped").select(
         "doc_id", "n_lines", "n_dropped", F.sha2(doc_text(), 256).alias("kept_sha256")
     )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one of them to keep."""
+    return near_duplicates.duplicate_classes(table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark."""
+    docs, benchmark = (table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with surrogates in place of personal data and secrets."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return pii.replace_pii(docs, spark.conf.get(PII_KEY_SETTING, TRIAL_PII_KEY))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    vectors = search.quantized(table(spark, folder, "embeddings"), VECTOR_SCALE)
+    return search.top_matches(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, MATCHES)
