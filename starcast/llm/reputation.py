@@ -73,7 +73,8 @@ def host_reputation(
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with this confidence, by Paulson's approximation.
 
-    It needs ``beta`` not to be tiny, so a tiny one is raised, which can only lower the bound.
+    Where there is next to no evidence it errs on the low side, by about 0.01 for an ``alpha`` of 1.
+    It also needs ``beta`` not to be tiny, so a tiny one is raised, which can only lower the bound.
     """
     z = NormalDist().inv_cdf(confidence)
     beta = F.greatest(beta, F.lit(max(1.0, z * z / 4)))
