@@ -1,13 +1,18 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+_BYTES_PER_CALL = 2**23
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -25,5 +30,34 @@ class Folder:
         """Create an empty file; it is an error if the name is taken."""
         self._files.create(self._hadoop_path(self._root, name), False).close()
 
+    def write(self, name: str, parts: Iterable[bytes]) -> None:
+        """Give a file this content in one step, so that no reader sees it half written."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        draft, final = (self._hadoop_path(self._root, name + end) for end in (".draft", ""))
+        stream = self._files.create(draft, True)
+        try:
+            for part in parts:
+                for start in range(0, len(part), _BYTES_PER_CALL):
+                    stream.write(part[start : start + _BYTES_PER_CALL])
+        finally:
+            stream.close()
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, final, options)
+
+    def hidden_entries(self) -> list[str]:
+        """The entries at any depth whose names start with ``_`` or ``.``, except empty files."""
+        found, level = [], self.path
+        while self._matches(f"{level}/*"):
+            hidden = self._matches(f"{level}/[_.]*")
+            filled = (entry for entry in hidden if entry.getLen() or entry.isDirectory())
+            found += [entry.getPath().toString() for entry in filled]
+            level += "/*"
+        return found
+
     def remove(self) -> None:
         self._files.delete(self._root, True)
+
+    def _matches(self, pattern: str) -> list:
+        return self._files.globStatus(self._hadoop_path(pattern)) or []

@@ -1,5 +1,6 @@
 """A fitted ensemble of regression trees: scoring, explaining, storing and loading it."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,21 +8,28 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.filesystem import Folder
 from starcast.functions.numeric import clamp
-from starcast.models.trees import LEAF, NODE, contributions, staged_scores
+from starcast.models.trees import LEAF, NODE, contributions, mapped_trees, staged_scores
+from starcast.scratch import shared_folder
 from starcast.sources.outputs import Output
 
+# A larger model is not broadcast. It reaches each machine as a file that tasks map into memory.
+MAX_BROADCAST_BYTES = 2**26
+# A stored tree is cut into rows of this many nodes.
+NODES_PER_ROW = 2**16
+
 STORED_MODEL = pa.schema(
     {
         "features": pa.list_(pa.string()),
         "base": pa.float64(),
-        "trees": pa.list_(
-            pa.struct({name: pa.list_(pa.from_numpy_dtype(NODE[name])) for name in NODE.names})
-        ),
+        "tree": pa.int32(),
+        "first_node": pa.int32(),
+        **{name: pa.list_(pa.from_numpy_dtype(NODE[name])) for name in NODE.names},
     }
 )
 
@@ -76,21 +84,37 @@ class BoostedModel:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Publish the model, with its feature order, as the newest version under ``path``."""
-        trees = [{name: tree[name].tolist() for name in NODE.names} for tree in self.trees]
-        row = {"features": list(self.features), "base": self.base, "trees": trees}
-        table = spark.createDataFrame(pa.Table.from_pylist([row], STORED_MODEL))
+        rows = [{"features": list(self.features), "base": self.base}] + [
+            {"tree": number, "first_node": first}
+            | {name: tree[name][first : first + NODES_PER_ROW] for name in NODE.names}
+            for number, tree in enumerate(self.trees)
+            for first in range(0, len(tree), NODES_PER_ROW)
+        ]
+        table = spark.createDataFrame(pa.Table.from_pylist(rows, STORED_MODEL))
         return Output(spark, path).publish(table.write.parquet)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedModel":
-        stored = spark.read.parquet(Output(spark, path).current()).first()
-        trees = (np.array(list(zip(*columns)), NODE) for columns in stored.trees)
-        return cls(tuple(stored.features), stored.base, tuple(trees))
+        stored = spark.read.parquet(Output(spark, path).current()).toArrow()
+        [about] = stored.filter(stored["tree"].is_null()).to_pylist()
+        trees = (
+            np.rec.fromarrays([np.concatenate(list(rows[name])) for name in NODE.names], NODE)
+            for _, rows in stored.to_pandas().sort_values("first_node").groupby("tree")
+        )
+        return cls(tuple(about["features"]), about["base"], tuple(map(np.asarray, trees)))
 
     @cached_property
-    def _shared_trees(self) -> Broadcast:
-        # The training settings bound the number of trees and of leaves in each.
-        return SparkSession.active().sparkContext.broadcast(list(self.trees))
+    def _shared_trees(self) -> Callable[[], list[np.ndarray]]:
+        """A function that gives tasks the trees."""
+        spark, sizes = SparkSession.active(), list(map(len, self.trees))
+        if sum(sizes) * NODE.itemsize <= MAX_BROADCAST_BYTES:
+            shared = spark.sparkContext.broadcast(list(self.trees))
+            return lambda: shared.value
+        # Executors that start later fetch the file too, so it outlives any scratch scope.
+        folder, name = Folder(spark, shared_folder(spark)), f"starcast-{uuid.uuid4().hex}.trees"
+        folder.write(name, (tree.tobytes() for tree in self.trees))
+        spark.sparkContext.addFile(f"{folder.path}/{name}")
+        return lambda: mapped_trees(SparkFiles.get(name), sizes)
 
     def _per_row(self, compute: Callable, fields: list[str]) -> Column:
         """A struct of doubles from ``compute(trees, rows)``, null where a feature is missing."""
@@ -102,7 +126,7 @@ class BoostedModel:
         @F.pandas_udf(schema)
         def apply_trees(features: pd.DataFrame) -> pd.DataFrame:
             rows = np.ascontiguousarray(features.to_numpy(np.float64))
-            result = compute(trees.value, rows)
+            result = compute(trees(), rows)
             result[~np.isfinite(rows).all(axis=1)] = np.nan
             return pd.DataFrame(result, columns=fields)
 

@@ -5,8 +5,9 @@ that rule deep trees overfit. Training here follows the histogram method (Chen a
 
 1. Features are cut into bins, and rows with equal bins are merged into a count and a sum of
    stars. Squared loss needs nothing more, and copies of a row cost no more than one.
-2. Each level of each tree is one Spark job. Tasks add up counts and residuals by leaf, feature
-   and bin, and only these histograms, whose size is bounded by the settings, are collected.
+2. Each level of each tree is one Spark job over the rows whose leaves may still split. Tasks add
+   up counts and residuals into sparse histograms, which are merged by band of leaves. The best
+   splits are chosen where a band's histograms meet, and one split per leaf is collected.
 
 Several models can be trained in the same passes, as cross-validation needs.
 """
@@ -14,6 +15,7 @@ Several models can be trained in the same passes, as cross-validation needs.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.models import histograms
 from starcast.models.boosted_model import BoostedModel
 from starcast.models.tree_growth import BoostingSettings, Ensemble
-from starcast.models.trees import histogram, leaves
+from starcast.models.trees import leaves
 from starcast.schemas import FEATURES
 from starcast.scratch import enable_checkpoints, materialize
 
@@ -32,13 +35,18 @@ from starcast.scratch import enable_checkpoints, materialize
 CHECKPOINT_INTERVAL = 10
 # Merged rows are cached in blocks of about this many.
 BLOCK_ROWS = 500_000
-# At most about this many histograms are added up in one place.
-FAN_IN = 16
+# The open rows are cached with their leaves after this many levels, so none is routed further.
+ROUTING_INTERVAL = 5
+# Up to this many histograms are added up in one place. More are shuffled, if need be in two steps.
+FAN_IN = 32
 # Bin edges are chosen among values cut to this many leading bits.
 EDGE_BITS = 9
 
 DEFAULT_SETTINGS = BoostingSettings()
 
+# The numbers of features and of bins.
+Shape = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -75,21 +83,19 @@ def train_together(
     held_out = [trial.held_out for trial in trials]
     blocks = _blocks(rows, features, edges, F.lit(0) if fold is None else fold, len(trials))
     enable_checkpoints(rows.sparkSession)
-    _grow(blocks, ensembles, held_out)
+    _grow(blocks, ensembles, held_out, (len(features), trials[0].settings.bins))
     return [
         BoostedModel(tuple(features), ensemble.base, ensemble.finished_trees(edges))
         for ensemble in ensembles
     ]
 
 
-def _grow(blocks: RDD, ensembles: list[Ensemble], held_out: list[int | None]) -> None:
+def _grow(blocks: RDD, ensembles: list[Ensemble], held_out: list[int | None], shape: Shape) -> None:
     """Add trees to all ensembles in step until each is complete, then release the blocks."""
     previous, trees = None, 0
     try:
         while active := {i: each for i, each in enumerate(ensembles) if each.start_tree()}:
-            while growing := {i: each for i, each in active.items() if each.is_growing}:
-                for i, sums in _histograms(blocks, growing, held_out).items():
-                    ensembles[i].split_open_leaves(sums)
+            _grow_newest_trees(_at_roots(blocks, {i: held_out[i] for i in active}), active, shape)
             # The first pass over these blocks cached them, so their predecessors can go.
             if previous is not None:
                 previous.unpersist()
@@ -172,27 +178,81 @@ def _blocks(
     return chunks.mapPartitions(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _histograms(blocks: RDD, ensembles: dict[int, Ensemble], held_out: list[int | None]) -> dict:
-    """One pass: the counts and residuals in the open leaves of each ensemble's newest tree."""
-    wanted = {
-        i: (each.trees[-1], each.first_open, each.settings.bins) for i, each in ensembles.items()
-    }
+def _at_roots(blocks: RDD, held_out: dict[int, int | None]) -> RDD:
+    """``(model, open rows)`` for each block and model, with all rows in the root."""
 
-    def count(block: tuple) -> dict:
+    def start(block: tuple) -> Iterator[tuple]:
         bins, folds, counts, residuals = block
-        sums = {}
-        for i, (tree, first_open, bin_count) in wanted.items():
-            used = slice(None) if held_out[i] is None else folds != held_out[i]
-            totals = [counts[used], residuals[i, used]]
-            sums[i] = histogram(tree, first_open, bins[used], totals, bin_count)
-        return sums
-
-    def add(first: dict, second: dict) -> dict:
-        return {i: first[i] + second[i] for i in first}
-
-    levels = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
-    counted = blocks.map(count)
-    return counted.treeReduce(add, levels) if levels > 1 else counted.reduce(add)
+        for model, fold in held_out.items():
+            used = slice(None) if fold is None else folds != fold
+            roots = np.zeros(len(counts[used]), dtype=np.int64)
+            yield model, (roots, bins[used], counts[used], residuals[model, used])
+
+    return blocks.flatMap(start)
+
+
+def _grow_newest_trees(open_rows: RDD, ensembles: dict[int, Ensemble], shape: Shape) -> None:
+    cached, bands = [], len(ensembles)
+    try:
+        for depth in count(1):
+            best = _best_splits(open_rows, list(ensembles), bands, shape)
+            splits = {i: each.split_open_leaves(best[i]) for i, each in ensembles.items()}
+            if not (ensembles := {i: each for i, each in ensembles.items() if each.is_growing}):
+                return
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+            open_rows = _descend(open_rows, {i: splits[i] for i in ensembles})
+            bands = sum(math.ceil(2 * len(splits[i]) / histograms.BAND_LEAVES) for i in ensembles)
+            if depth % ROUTING_INTERVAL == 0:
+                cached.append(open_rows.persist(StorageLevel.MEMORY_AND_DISK))
+    finally:
+        for rows in cached:
+            rows.unpersist()
+
+
+def _best_splits(open_rows: RDD, models: list[int], bands: int, shape: Shape) -> dict:
+    """One pass: for each model, the best split of every open leaf, in the order of the leaves."""
+
+    def tally(item: tuple) -> Iterator[tuple]:
+        model, rows = item
+        return (((model, band), sums) for band, sums in histograms.by_band(rows, shape[1]))
+
+    def choose(item: tuple) -> tuple:
+        (model, band), sums = item
+        return (model, band), histograms.best_splits(band, sums, *shape)
+
+    tallies = open_rows.flatMap(tally)
+    if bands * tallies.getNumPartitions() <= FAN_IN:
+        chosen = dict(map(choose, tallies.reduceByKeyLocally(histograms.add).items()))
+    else:
+        chosen = _merged_by_band(tallies, bands).map(choose).collectAsMap()
+    parts = {model: [np.empty(0, histograms.SPLIT)] for model in models}
+    for model, band in sorted(chosen):
+        parts[model].append(chosen[model, band])
+    return {model: np.concatenate(splits) for model, splits in parts.items()}
+
+
+def _merged_by_band(tallies: RDD, bands: int) -> RDD:
+    """Near the root every task has the same few bands, so groups of tasks are merged first."""
+    tasks = tallies.getNumPartitions()
+    if tasks > FAN_IN * bands:
+        groups = math.isqrt(tasks)
+        salted = tallies.mapPartitionsWithIndex(
+            lambda task, items: (((*key, task % groups), sums) for key, sums in items)
+        )
+        merged = salted.reduceByKey(histograms.add, min(groups * bands, tasks), hash)
+        tallies = merged.map(lambda item: (item[0][:-1], item[1]))
+    return tallies.reduceByKey(histograms.add, min(bands, tasks), hash)
+
+
+def _descend(open_rows: RDD, splits: dict[int, np.ndarray]) -> RDD:
+    routes = {
+        model: [chosen[field].copy() for field in ("leaf", "feature", "threshold")]
+        for model, chosen in splits.items()
+    }
+    return open_rows.filter(lambda item: item[0] in routes).map(
+        lambda item: (item[0], histograms.descend(item[1], *routes[item[0]]))
+    )
 
 
 def _subtract(blocks: RDD, ensembles: dict[int, Ensemble]) -> RDD:

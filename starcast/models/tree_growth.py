@@ -1,4 +1,4 @@
-"""Choosing the splits of boosted trees from histograms of counts and residuals."""
+"""Assembling boosted trees, level by level, from the best splits of their open leaves."""
 
 from dataclasses import dataclass
 
@@ -11,25 +11,24 @@ from starcast.models.trees import LEAF, NODE
 class BoostingSettings:
     """``min_gain`` is the least drop in summed squared error that justifies a split.
 
-    ``max_leaves`` and ``bins`` bound the size of the histograms and of the model.
+    Only that and ``max_depth`` stop a tree. Each feature is cut into at most ``bins`` ranges.
     """
 
     trees: int = 150
     learning_rate: float = 0.3
     max_depth: int = 25
     min_gain: float = 20.0
-    max_leaves: int = 4096
     bins: int = 64
 
     def __post_init__(self):
         if not 2 <= self.bins <= 256:
             raise ValueError("bins must lie between 2 and 256")
-        if min(self.trees, self.max_depth, self.max_leaves) < 1:
-            raise ValueError("trees, max_depth and max_leaves must be at least 1")
+        if min(self.trees, self.max_depth) < 1:
+            raise ValueError("trees and max_depth must be at least 1")
 
 
 class Ensemble:
-    """One model in the making. Its newest tree's leaves from ``first_open`` on may still split.
+    """One model in the making. The leaves in its newest tree's last level may still split.
 
     Thresholds are bin numbers until :meth:`finished_trees`.
     """
@@ -39,7 +38,7 @@ class Ensemble:
         self.base: float | None = None
         self.trees: list[np.ndarray] = []
         self.is_growing = False
-        self.first_open = 0
+        self._first_open = 0
         self._depth = 0
 
     @property
@@ -53,41 +52,28 @@ class Ensemble:
         if has_converged or len(self.trees) == self.settings.trees:
             return False
         self.trees.append(_new_leaves(np.zeros(1)))
-        self.is_growing, self.first_open, self._depth = True, 0, 0
+        self.is_growing, self._first_open, self._depth = True, 0, 0
         return True
 
-    def split_open_leaves(self, sums: np.ndarray) -> None:
-        """Grow the newest tree by a level, given the result of :func:`trees.histogram`."""
+    def split_open_leaves(self, best: np.ndarray) -> np.ndarray:
+        """Grow the newest tree by those of the open leaves' best splits that pay; returns them."""
         settings, tree = self.settings, self.trees[-1]
-        if self._depth == 0:
-            count, residual = sums[:, 0, 0].sum(axis=-1)
-            if not count:
-                self.is_growing = False
-                return
+        if self._depth == 0 and len(best):
+            count, residual = best["counts"].sum(), best["residuals"].sum()
             if self.base is None:
                 self.base = float(residual / count)
             tree["value"][0] = self._value(count, residual)
 
-        # For every leaf and every feature and bin to cut after: the totals on each side.
-        below = sums.cumsum(axis=-1)
-        above = below[..., -1:] - below
-        below, above = (side.reshape(2, sums.shape[1], -1) for side in (below, above))
-        gains = _gains(below, above)
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-
-        room = settings.max_leaves - (len(tree) + 1) // 2
-        chosen = np.argsort(-gain, kind="stable")[:room]
-        chosen = chosen[(gain[chosen] >= settings.min_gain) & (gain[chosen] > 0)]
-
-        nodes = self.first_open + chosen
-        feature, last_bin = np.divmod(best[chosen], sums.shape[-1])
-        tree["feature"][nodes], tree["threshold"][nodes] = feature, last_bin + 1
-        tree["gain"][nodes] = gain[chosen]
-        tree["left"][nodes] = len(tree) + 2 * np.arange(len(chosen))
-        values = [self._value(*side[:, chosen, best[chosen]]) for side in (below, above)]
-        self.trees[-1] = np.concatenate([tree, _new_leaves(np.column_stack(values).ravel())])
-        self.first_open, self._depth = len(tree), self._depth + 1
-        self.is_growing = 0 < len(chosen) < room and self._depth < settings.max_depth
+        splits = best[(best["gain"] >= settings.min_gain) & (best["gain"] > 0)]
+        nodes = self._first_open + splits["leaf"]
+        for field in ("feature", "threshold", "gain"):
+            tree[field][nodes] = splits[field]
+        tree["left"][nodes] = len(tree) + 2 * np.arange(len(splits))
+        values = self._value(splits["counts"], splits["residuals"]).ravel()
+        self.trees[-1] = np.concatenate([tree, _new_leaves(values)])
+        self._first_open, self._depth = len(tree), self._depth + 1
+        self.is_growing = len(splits) > 0 and self._depth < settings.max_depth
+        return splits
 
     def finished_trees(self, edges: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """The trees that have a split, with each threshold turned into its bin's lower edge."""
@@ -106,12 +92,3 @@ def _new_leaves(values: np.ndarray) -> np.ndarray:
     nodes = np.zeros(len(values), NODE)
     nodes["feature"], nodes["value"] = LEAF, values
     return nodes
-
-
-def _gains(below: np.ndarray, above: np.ndarray) -> np.ndarray:
-    """How far the summed squared error falls when each side is given its own mean."""
-    (left_count, left_sum), (right_count, right_sum) = below, above
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gap = left_sum / left_count - right_sum / right_count
-        gains = gap**2 * left_count * right_count / (left_count + right_count)
-    return np.where((left_count > 0) & (right_count > 0), gains, 0.0)

@@ -1,4 +1,4 @@
-"""What tasks do with regression trees: route rows through them and count what arrives.
+"""What tasks do with regression trees: route rows through them and add up their values.
 
 A tree is an array of ``NODE`` records with the root first. A row goes to node ``left`` if its value
 of ``feature`` is below ``threshold``, and to ``left + 1`` otherwise. Every node has the ``value``
@@ -22,8 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def descend(tree: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
     """Yield, level by level, the rows that move on, the nodes they leave and those they reach."""
-    feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
-    threshold, values, width = tree["threshold"].copy(), rows.ravel(), rows.shape[1]
+    feature, left, threshold = tree["feature"], tree["left"], tree["threshold"]
+    values, width = rows.ravel(), rows.shape[1]
     moving = np.arange(len(rows) if feature[0] != LEAF else 0)
     parent = np.zeros_like(moving)
     while len(moving):
@@ -61,21 +61,6 @@ def contributions(trees: list, rows: np.ndarray) -> np.ndarray:
     return credit
 
 
-def histogram(
-    tree: np.ndarray, first_open: int, bins: np.ndarray, totals: list, bin_count: int
-) -> np.ndarray:
-    """Add up each of ``totals`` by leaf, feature and bin, for the leaves from ``first_open`` on.
-
-    The result's axes are the total, the leaf, the feature and the bin.
-    """
-    slot = leaves(tree, bins) - first_open
-    rows = np.flatnonzero(slot >= 0)
-    start, bins, totals = slot[rows] * bin_count, bins[rows], [total[rows] for total in totals]
-    slots = len(tree) - first_open
-    sums = np.empty((len(totals), slots, bins.shape[1], bin_count))
-    for feature in range(bins.shape[1]):
-        index = start + bins[:, feature]
-        for which, total in enumerate(totals):
-            counted = np.bincount(index, total, slots * bin_count)
-            sums[which, :, feature] = counted.reshape(slots, bin_count)
-    return sums
+def mapped_trees(file: str, sizes: list[int]) -> list[np.ndarray]:
+    """Trees of these sizes from a file of their nodes, of which only what is used gets loaded."""
+    return np.split(np.memmap(file, NODE, "r"), np.cumsum(sizes)[:-1])

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.models import boosting
+from starcast.models import boosted_model, boosting
 from starcast.models.boosted_model import BoostedModel
 from starcast.models.boosting import BoostingSettings, Trial, train, train_together
 from starcast.models.trees import LEAF
@@ -22,26 +22,26 @@ INPUTS = np.column_stack(
 STARS = 0.1 * INPUTS[:, 0] + np.sqrt(INPUTS[:, 1]) * 1.5 + _draw.normal(0, 0.3, 600)
 
 
-def best_split(rows: np.ndarray, residuals: np.ndarray) -> tuple:
+def best_split(inputs: np.ndarray, rows: np.ndarray, residuals: np.ndarray) -> tuple:
     def error(subset):
         return ((residuals[subset] - residuals[subset].mean()) ** 2).sum()
 
     splits = [
         (rows[column < edge], rows[column >= edge])
-        for column in INPUTS[rows].T
+        for column in inputs[rows].T
         for edge in np.unique(column)[1:]
     ]
     gains = [error(rows) - error(left) - error(right) for left, right in splits]
     return (max(gains), splits[np.argmax(gains)]) if splits else (0.0, ())
 
 
-def exhaustive_scores(settings: BoostingSettings) -> np.ndarray:
+def exhaustive_scores(settings: BoostingSettings, inputs=INPUTS, stars=STARS) -> np.ndarray:
     """Boosting that tries every split of the raw rows."""
-    scores = np.full(len(STARS), STARS.mean())
+    scores = np.full(len(stars), stars.mean())
     for _ in range(settings.trees):
-        residuals, nodes = STARS - scores, [(np.arange(len(STARS)), 0)]
+        residuals, nodes = stars - scores, [(np.arange(len(stars)), 0)]
         for rows, depth in nodes:
-            gain, sides = best_split(rows, residuals)
+            gain, sides = best_split(inputs, rows, residuals)
             if gain >= settings.min_gain and depth < settings.max_depth:
                 nodes += [(side, depth + 1) for side in sides]
             else:
@@ -71,7 +71,8 @@ def test_training_matches_an_exhaustive_search(model, rows):
     assert splits["gain"].min() >= SETTINGS.min_gain
 
 
-def test_many_partitions_and_checkpoints_change_nothing(spark, rows):
+def test_many_partitions_and_checkpoints_change_nothing(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "FAN_IN", 16)
     stumps = replace(SETTINGS, max_depth=1, min_gain=0.1)
     many = {
         "spark.sql.shuffle.partitions": 20,
@@ -84,7 +85,7 @@ def test_many_partitions_and_checkpoints_change_nothing(spark, rows):
 
 
 def test_losing_all_cached_blocks_changes_nothing(spark, rows, model, monkeypatch):
-    run_pass, passes = boosting._histograms, count(1)
+    run_pass, passes = boosting._best_splits, count(1)
 
     def after_losing_the_cache(*args):
         if next(passes) % 16 == 0:
@@ -92,7 +93,7 @@ def test_losing_all_cached_blocks_changes_nothing(spark, rows, model, monkeypatc
                 cached.unpersist(True)
         return run_pass(*args)
 
-    monkeypatch.setattr(boosting, "_histograms", after_losing_the_cache)
+    monkeypatch.setattr(boosting, "_best_splits", after_losing_the_cache)
     retrained = train(rows, SETTINGS, FEATURES)
     assert next(passes) > 16
     np.testing.assert_allclose(raw_scores(retrained, rows), raw_scores(model, rows))
@@ -108,9 +109,20 @@ def test_a_held_out_fold_does_not_affect_its_model(spark, rows):
     assert (other.base, other.trees) == (99.0, ())
 
 
-def test_the_number_of_leaves_is_bounded(spark, rows):
-    model = train(rows, BoostingSettings(trees=2, min_gain=0.01, max_leaves=5), FEATURES)
-    assert [(tree["feature"] == LEAF).sum() for tree in model.trees] == [5, 5]
+def test_only_depth_and_gain_stop_a_tree(spark):
+    grid = np.indices((100, 100)).reshape(2, -1).T
+    stars = grid @ [7.0, 5.0] + np.random.default_rng(1).normal(0, 8, len(grid))
+    columns = {"seq": np.arange(len(grid)), "x": grid[:, 0], "y": grid[:, 1], "stars": stars}
+    wide, settings = spark.createDataFrame(pa.table(columns)), BoostingSettings(trees=1, bins=128)
+    model = train(wide, settings, ("x", "y"))
+    assert (model.trees[0]["feature"] == LEAF).sum() > 5000
+    np.testing.assert_allclose(raw_scores(model, wide), exhaustive_scores(settings, grid, stars))
+
+
+def test_a_model_too_large_to_broadcast_scores_the_same(model, rows, monkeypatch):
+    expected = raw_scores(model, rows)
+    monkeypatch.setattr(boosted_model, "MAX_BROADCAST_BYTES", 100)
+    np.testing.assert_array_equal(raw_scores(replace(model), rows), expected)
 
 
 def test_scores_are_clamped_and_need_every_feature(spark, model):
@@ -134,7 +146,8 @@ def test_importances_favour_the_features_that_matter(spark, model):
     assert shares["noise"] < 0.01 < min(shares["x"], shares["y"])
 
 
-def test_a_stored_model_scores_as_before(spark, model, rows, tmp_path):
+def test_a_stored_model_scores_as_before(spark, model, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosted_model, "NODES_PER_ROW", 4)
     model.save(spark, str(tmp_path))
     loaded = BoostedModel.load(spark, str(tmp_path))
     assert loaded.features == FEATURES
