@@ -7,8 +7,6 @@ and its cost does not depend on the length of any history. Wherever only some pa
 ordinary users are joined, very busy ones are probed, and the two parts add up to the exact sums.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,16 +49,13 @@ def own_sums(cells: DataFrame) -> DataFrame:
     return sum_up(cells.selectExpr(*_suffixed(cells, "a"), *_suffixed(cells, "b")))
 
 
-def sums_covering(
-    matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame, probe_above: int | None = None
-) -> DataFrame:
+def sums_covering(matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame) -> DataFrame:
     """Sums that are exact for ``pairs`` of codes; rows for other pairs are to be ignored.
 
     Each pair has ``business_a < business_b``, and at least one of the two among the ``business``
-    codes in ``targets``. Histories are probed if they are longer than one tile or than
-    ``probe_above``; a lower limit pays off when there are few pairs.
+    codes in ``targets``. Histories are probed if they are longer than one tile.
     """
-    limit = min(tile_rows(matrix.spark), probe_above or math.inf)
+    limit = tile_rows(matrix.spark)
     is_busy = F.col("history") > limit
     co_ratings = _joined_around(matrix.cells.where(~is_busy), targets, matrix.self_join_size(limit))
     if matrix.longest_history > limit:

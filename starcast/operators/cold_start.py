@@ -48,9 +48,7 @@ def prepare_requests(
 ) -> DataFrame:
     """Give each row with both ids a ``request`` number, its route and what the matrix knows."""
     sides = {
-        "user_id": matrix.users.withColumnsRenamed(
-            {"distinct_mean": "user_mean", "cell_mean": "user_cell_mean"}
-        ),
+        "user_id": matrix.users.drop("cell_mean").withColumnRenamed("distinct_mean", "user_mean"),
         "business_id": matrix.businesses.selectExpr("*", "distinct_mean AS business_mean"),
     }
     routed = with_route(lookup_each(pairs.where(has_ids()), sides), both_new)

@@ -72,25 +72,6 @@ class ItemCF:
             *rows.columns, "prediction", "source"
         )
 
-    def estimate(self, pairs: DataFrame, shortcut_share: float = 0.2) -> DataFrame:
-        """A cheaper :meth:`predict` that adds ``is_warm`` and ``prediction``.
-
-        Most of the work goes into the requests of a few users with long histories, and there the
-        average over a full neighbourhood comes close to the user's own mean. At most
-        ``shortcut_share`` of the warm requests, those with the longest histories, get that mean.
-        All other predictions are exact, and need so few weights that no long history has to be
-        paired with itself.
-        """
-        requests = prepare_requests(self.matrix, pairs, self.settings.both_new)
-        usual = requests.where(IS_WARM).agg(F.percentile_approx("history", 1 - shortcut_share))
-        longest = max(usual.first()[0] or 0, self.settings.neighbors)
-        is_long = F.col("history") > longest
-        shortcuts = requests.where(IS_WARM).where(is_long).select("request", "user_cell_mean")
-        scores = self._scores(requests.where(~is_long), probe_above=longest).union(shortcuts)
-        return self._answer(requests, scores).selectExpr(
-            *pairs.columns, f"{IS_WARM} AS is_warm", "prediction"
-        )
-
     def explain(self, pairs: DataFrame) -> DataFrame:
         """The ranked neighbours of each distinct warm pair, including those that weigh nothing."""
         requests = prepare_requests(self.matrix, distinct_pairs(pairs))
@@ -108,19 +89,19 @@ class ItemCF:
             {"business": "business_id", "neighbor": "neighbor_id"}
         )
 
-    def neighbors(self, requests: DataFrame, probe_above: int | None = None) -> DataFrame:
+    def neighbors(self, requests: DataFrame) -> DataFrame:
         """The nearest neighbours of the warm ones among prepared requests."""
-        search = NeighborSearch(self.matrix, self.settings.similarity, probe_above)
+        search = NeighborSearch(self.matrix, self.settings.similarity)
         return search.nearest(requests.where(IS_WARM), self.settings.neighbors)
 
     def prediction(self, score: str) -> Column:
         """The prediction of a request, given the name of its score column."""
         return F.coalesce("fallback", clamp(score), F.lit(self.settings.neutral))
 
-    def _scores(self, requests: DataFrame, probe_above: int | None = None) -> DataFrame:
+    def _scores(self, requests: DataFrame) -> DataFrame:
         """The unclamped ``score`` of each warm request, null without a positive weight."""
         score = neighbor_average(self.settings.neighbors).alias("score")
-        return self.neighbors(requests, probe_above).groupBy("request").agg(score)
+        return self.neighbors(requests).groupBy("request").agg(score)
 
     def _answer(self, requests: DataFrame, scores: DataFrame) -> DataFrame:
         """All requests with their ``prediction`` and ``source``."""

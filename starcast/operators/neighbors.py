@@ -51,11 +51,10 @@ class _Demand(NamedTuple):
 
 @dataclass(frozen=True)
 class NeighborSearch:
-    """``probe_above`` is passed to :func:`co_ratings.sums_covering` and changes only the cost."""
+    """Weighs only the pairs of businesses that the requests compare."""
 
     matrix: RatingMatrix
     similarity: Similarity
-    probe_above: int | None = None
 
     def nearest(self, requests: DataFrame, k: int) -> DataFrame:
         """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights."""
@@ -167,4 +166,4 @@ class NeighborSearch:
         )
 
     def _sums(self, pairs: DataFrame, requests: DataFrame) -> DataFrame:
-        return co_ratings.sums_covering(self.matrix, pairs, requests, self.probe_above)
+        return co_ratings.sums_covering(self.matrix, pairs, requests)

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.operators import recommend
+from starcast.operators.cold_start import is_cold
 from starcast.operators.item_cf import FOR_BLENDING, STANDALONE, ItemCF
-from starcast.operators.ratings import nest
+from starcast.operators.ratings import nest, paged
 from starcast.plans.site import Site
 from starcast.schemas import PAIR
+from starcast.scratch import materialize
+
+_USER_LISTS = {"business_ids": "business_id", "predictions": "prediction", "labels": "stars"}
 
 
 def item_cf_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,22 +36,24 @@ def default_voting_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return ItemCF(site.matrix, settings).predict(site.requested_pairs())
 
 
-def estimated_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Cheaper predictions, exact for all but the users with the longest histories."""
-    site = Site(spark, folder)
-    return ItemCF(site.matrix).estimate(site.requested_pairs())
+def warm_and_cold_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted stars of each requested pair, and whether both of its ids have ratings."""
+    predictions = item_cf_predictions(spark, folder)
+    return predictions.select(*PAIR, (~is_cold()).alias("is_warm"), "prediction")
 
 
 def predictions_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's requested businesses with their predictions and labels, as one row."""
-    site = Site(spark, folder)
-    scored = ItemCF(site.matrix).predict(site.requested_pairs().join(site.labels(), PAIR, "left"))
-    lists = {"business_ids": "business_id", "predictions": "prediction", "labels": "stars"}
-    return nest(scored, ["user_id"], **lists).selectExpr(
-        "user_id", "bigint(size(labels)) AS pairs", *lists
+    return nest(_labelled_predictions(spark, folder), ["user_id"], **_USER_LISTS).selectExpr(
+        "user_id", "bigint(size(labels)) AS pairs", *_USER_LISTS
     )
 
 
+def prediction_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The same lists in pages of 1,000, so that no user's requests have to fit in one row."""
+    return paged(materialize(_labelled_predictions(spark, folder)), "user_id", **_USER_LISTS)
+
+
 def requested_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weights that the requests need, and the rule that gave each."""
     site = Site(spark, folder)
@@ -63,3 +69,8 @@ def top_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_businesses(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten unrated businesses for each user, from the lists of similar businesses."""
     return recommend.recommend_businesses(Site(spark, folder).matrix)
+
+
+def _labelled_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    site = Site(spark, folder)
+    return ItemCF(site.matrix).predict(site.requested_pairs().join(site.labels(), PAIR, "left"))

@@ -19,6 +19,19 @@ SELECT user_id, count(*) AS pairs, list(business_id ORDER BY business_id) AS bus
 FROM ({ITEM_CF_PREDICTIONS}) LEFT JOIN ({LABELS}) USING (user_id, business_id) GROUP BY user_id
 """
 
+PREDICTION_PAGES = f"""
+SELECT user_id, page::int AS page, business_ids[page * 1000 - 999:page * 1000] AS business_ids,
+       predictions[page * 1000 - 999:page * 1000] AS predictions,
+       labels[page * 1000 - 999:page * 1000] AS labels
+FROM (SELECT *, unnest(generate_series(1, (pairs + 999) // 1000)) AS page
+      FROM ({PREDICTIONS_BY_USER}))
+"""
+
+WARM_AND_COLD_PREDICTIONS = f"""
+SELECT user_id, business_id, source IN ('cf', 'neutral') AS is_warm, prediction
+FROM ({ITEM_CF_PREDICTIONS})
+"""
+
 REQUESTED_WEIGHTS = f"""
 SELECT DISTINCT business_id, neighbor_id, co_raters, weight_rule, final_weight AS weight
 FROM ({neighbors()})

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from starcast import schemas
+from starcast.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-7
 
@@ -41,6 +43,18 @@ def rating_rows(spark, rows) -> DataFrame:
     return frame(spark, [(seq, *row) for seq, row in enumerate(rows)], schemas.RATINGS)
 
 
+def write_site(folder: Path, **tables: list) -> str:
+    """Write tables of the site from tuples without ``seq``, numbered in the given order."""
+    types = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string()}
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        declared = map(str.split, SCHEMAS[name].split(","))
+        schema = pa.schema({column: types[kind] for column, kind in declared})
+        records = [dict(zip(schema.names, (seq, *row))) for seq, row in enumerate(rows)]
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def random_ratings(seed: int, users: int = 25, businesses: int = 14, rows: int = 110) -> list:
     """Ratings with repeats and unusable rows, where one user and one business are everywhere."""
     draw = random.Random(seed)

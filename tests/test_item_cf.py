@@ -7,9 +7,9 @@ import pytest
 from starcast.functions.weights import CELL_MEAN, DefaultVotes, Similarity
 from starcast.operators.item_cf import FOR_BLENDING, STANDALONE, FilteringSettings, ItemCF
 from starcast.operators.matrix import RatingMatrix
-from starcast.plans import filtering, filtering_sql, site_sql
+from starcast.plans import filtering
 from tests.brute_force import Ratings
-from tests.support import assert_rows, frame, random_ratings, rating_rows, run_sql
+from tests.support import assert_rows, frame, random_ratings, rating_rows, write_site
 
 PAIRS = "user_id string, business_id string"
 
@@ -123,20 +123,15 @@ def test_impossible_settings_are_refused():
         Similarity("median")
 
 
-def test_estimates_stay_close_to_exact_predictions(spark, data_dir):
-    folder, pair = data_dir / "sf0.01", ["user_id", "business_id"]
-    exact = run_sql(folder, filtering_sql.ITEM_CF_PREDICTIONS).to_pandas()
-    estimated = filtering.estimated_predictions(spark, str(folder)).toPandas()
-    both = exact.merge(estimated, on=pair, suffixes=("", "_estimated"), validate="1:1")
-    assert len(both) == len(exact) == len(estimated)
-    assert (both.is_warm == both.source.isin(["cf", "neutral"])).all()
-
-    gap = (both.prediction_estimated - both.prediction).abs()
-    assert gap[~both.is_warm].max() < 1e-12
-    assert (gap[both.is_warm] <= 0.1).mean() >= 0.75
-    assert 0 < math.sqrt((gap[both.is_warm] ** 2).mean()) <= 0.25
-
-    labelled = both.merge(run_sql(folder, site_sql.LABELS).to_pandas(), on=pair)
-    errors = labelled[["prediction", "prediction_estimated"]].sub(labelled.stars, axis=0)
-    exact_rmse, estimated_rmse = (errors**2).mean() ** 0.5
-    assert estimated_rmse <= 1.01 * exact_rmse
+def test_a_busy_users_predictions_do_not_depend_on_who_else_asks(spark, tmp_path):
+    rows = random_ratings(seed=4, businesses=70, rows=300)
+    expected = Ratings(rows)
+    own = [("u0", f"b{n}") for n in range(5)]
+    others = [(user, f"b{n}") for user in expected.baskets for n in range(5, 9)]
+    answers = [(*pair, True, expected.predict(*pair, STANDALONE)[0]) for pair in own]
+    assert len({answer[-1] for answer in answers}) == len(own)
+    for name, pairs in {"alone": own, "among_others": own + others}.items():
+        requests = [(*pair, None) for pair in pairs]
+        folder = write_site(tmp_path / name, ratings=rows, validation_pairs=requests)
+        predictions = filtering.warm_and_cold_predictions(spark, folder).collect()
+        assert_rows([row for row in predictions if row[:2] in own], answers)
