@@ -126,13 +126,13 @@ def format_turns(turns: DataFrame, template: Template = Template()) -> DataFrame
         F.struct("conv_id", "turn").alias("place"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
     )
-    return annotate(rows, materialize(_faults(rows, template)), "place").select(
-        "place.*", "role", template.segments(F.col("role"), F.col("text")).alias("segments"), "fault"
-    )
+    judged = annotate(rows, materialize(_faults(rows, template)), "place")
+    segments = template.segments(F.col("role"), F.col("text"))
+    return judged.select("place.*", "role", segments.alias("segments"), "fault")
 
 
 def assemble(formatted: DataFrame) -> DataFrame:
-    """One training example per conversation: its ``text``, its ``segments``, and if it is ``valid``.
+    """One training example per conversation, with ``text``, ``segments`` and ``valid``.
 
     Turns are ordered by number, null last, and then by role and text. An example is a single row,
     so each conversation must fit in a task's memory; the rows of :func:`format_turns` need not.

@@ -29,7 +29,7 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Bounds:
-    """For each cell that has queries: its ``radius``, and the ``reach`` that holds their answers."""
+    """For each cell with queries: its ``radius``, and the ``reach`` that holds their answers."""
 
     pivots: np.ndarray
     cells: np.ndarray

@@ -6,7 +6,7 @@ from starcast.llm.decontamination import OverlapRule
 from tests.llm.corpus import CLASHING, documents, edited, with_clashing_columns, words
 from tests.support import assert_rows, frame
 
-QUESTION = "Which planet of the solar system has the largest number of known moons, and why is that?"
+QUESTION = "Which planet of the solar system has the largest number of known moons, and why is it?"
 
 
 def benchmark(spark, items):
