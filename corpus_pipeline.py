@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables. All
-but the last return documents again, with the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables.
+All but the last return documents again, with the columns that they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
