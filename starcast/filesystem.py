@@ -30,6 +30,14 @@ class Folder:
         """Create an empty file; it is an error if the name is taken."""
         self._files.create(self._hadoop_path(self._root, name), False).close()
 
+    def read(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._hadoop_path(self._root, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write(self, name: str, parts: Iterable[bytes]) -> None:
         """Give a file this content in one step, so that no reader sees it half written."""
         hadoop = self._spark._jvm.org.apache.hadoop.fs
@@ -48,7 +56,8 @@ class Folder:
 
     def hidden_entries(self) -> list[str]:
         """The entries at any depth whose names start with ``_`` or ``.``, except empty files."""
-        found, level = [], self.path
+        files = (entry.getPath() for entry in self._matches(self.path) if entry.isFile())
+        found, level = [file.toString() for file in files if file.getName()[0] in "_."], self.path
         while self._matches(f"{level}/*"):
             hidden = self._matches(f"{level}/[_.]*")
             filled = (entry for entry in hidden if entry.getLen() or entry.isDirectory())
