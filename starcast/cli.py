@@ -87,9 +87,9 @@ def train(spark: SparkSession, args: Namespace) -> Report:
 
 def score(spark: SparkSession, args: Namespace) -> Report:
     """Score delivered pairs with a stored model."""
-    features = predict.read_features(spark, args.training_folder)
+    features, counts = predict.read_features(spark, args.training_folder)
     lines = read_lines(spark, args.pair_files)
-    return predict.run_saved_model(args.model, features, lines, args.output).report
+    return counts | predict.run_saved_model(args.model, features, lines, args.output).report
 
 
 def evaluate(spark: SparkSession, args: Namespace) -> Report:
@@ -110,7 +110,7 @@ def ingest_delivery(spark: SparkSession, args: Namespace) -> Report:
 
 
 def merge_delivery(spark: SparkSession, args: Namespace) -> Report:
-    """Merge a delivery into a stored table."""
+    """Merge a delivery into a stored table, and publish the rows that it changed."""
     site, lines = Site(spark, args.tables), read_lines(spark, args.delivery)
     if kind := PROFILE_KINDS.get(args.name):
         store, inputs = merge.StoredProfiles(spark, args.store, kind), [f"{kind.entity}_profiles"]
@@ -125,8 +125,14 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> Report:
         delivered = ingest.accept_ratings(lines, args.quarantine)
     if not store.exists():
         store.build(*(site[name] for name in inputs))
-    store.apply(delivered)
-    return {"delivered_rows": delivered.count(), "store": args.store}
+    effects = store.apply(delivered)
+    changed = publish_table(effects.where(store.is_change), f"{args.store}/last_changes")
+    return {
+        "delivered_rows": delivered.count(),
+        "changed_rows": changed.count(),
+        "changes": Output(spark, f"{args.store}/last_changes").current(),
+        "store": args.store,
+    }
 
 
 def stream(spark: SparkSession, args: Namespace) -> Report:
@@ -143,6 +149,11 @@ def report(spark: SparkSession, args: Namespace) -> Report:
     return {"rows": table.count(), "output": Output(spark, args.output).current()}
 
 
+def superseded(spark: SparkSession, args: Namespace) -> Report:
+    """List the folders of an output that later runs have replaced, and that may be removed."""
+    return {"superseded": Output(spark, args.output).superseded()}
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -177,6 +188,7 @@ def build_parser() -> ArgumentParser:
     command("train", train, "training_folder model", trees, csv)
     command("score", score, "model training_folder pair_files output")
     command("evaluate", evaluate, "predictions pairs_file", csv)
+    command("superseded", superseded, "output")
     deliveries = ["ratings", "pairs", *PROFILE_KINDS]
     command("ingest", ingest_delivery, "delivery output quarantine", names=deliveries)
     stores = ["matrix", "similarities", "predictions", *PROFILE_KINDS]

@@ -56,15 +56,21 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
     Before an outer or anti join with a few rows, this spares shuffling all of a large table.
     """
     few = wanted.select(*as_list(keys))
-    return table.join(F.broadcast(few), as_list(keys), "semi") if fits_broadcast(few) else table
+    if not fits_broadcast(few):
+        return table
+    # A much-repeated key compresses to nothing in a file, but would be broadcast row for row.
+    return table.join(F.broadcast(few.distinct()), as_list(keys), "semi")
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Keys) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Keys, wanted_rows: float | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Without shuffling ``rows``, split them into those that may match ``wanted`` and the rest.
 
-    The first part holds every match and some other rows: the more, the larger ``wanted`` is.
+    The first part holds every match and some other rows: the more, the larger ``wanted`` is. Its
+    rows are counted unless ``wanted_rows`` bounds them.
     """
-    if wanted.count() > MAX_FILTERED_KEYS:
+    if (wanted.count() if wanted_rows is None else wanted_rows) > MAX_FILTERED_KEYS:
         return rows, rows.limit(0)
     digest = F.xxhash64(*as_list(keys))
     word = F.pmod(digest, F.lit(FILTER_WORDS))
@@ -84,8 +90,9 @@ def annotate(rows: DataFrame, notes: DataFrame, keys: Keys) -> DataFrame:
     """
     if fits_broadcast(notes):
         return rows.join(F.broadcast(notes), as_list(keys), "left")
-    noted, plain = sift(rows, notes, keys)
-    joined = noted.join(hashed_if_small(notes, notes.count()), as_list(keys), "left")
+    count = notes.count()
+    noted, plain = sift(rows, notes, keys, count)
+    joined = noted.join(hashed_if_small(notes, count), as_list(keys), "left")
     return joined.unionByName(plain, allowMissingColumns=True)
 
 

@@ -3,8 +3,12 @@
 Every write goes to a new numbered subfolder, which counts only once it holds a marker file. A job
 that stops midway therefore leaves the previous content whole, a rerun never mixes with it, and no
 path that a caller names is ever deleted. There must be one writer at a time.
+
+For readers that do not use this library, the text file ``_CURRENT`` names the folder of the newest
+whole result. It changes in one step, after that folder is committed.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.filesystem import Folder
 
 COMMITTED = "_COMMITTED"
+CURRENT = "_CURRENT"
 VERSION_NAME = re.compile(r"v(\d{6,})(?:-(.+))?")
 
 
@@ -31,28 +36,42 @@ class Output:
         self._folder = Folder(spark, path)
 
     def publish(self, write: Callable[[str], None], label: str = "") -> str:
-        """Let ``write`` fill a new version's folder, commit it and return its path."""
+        """Let ``write`` fill a new version's folder, commit it and return its path.
+
+        A version without a label is a whole result, which replaces all earlier ones.
+        """
         number = max((version.number for version in self._started()), default=0) + 1
         name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
         write(f"{self._folder.path}/{name}")
         self._folder.touch(f"{name}/{COMMITTED}")
+        if not label:
+            self._folder.write(CURRENT, [f"{name}\n".encode()])
         return f"{self._folder.path}/{name}"
 
-    def versions(self, label: str | None = None) -> Iterator[Version]:
-        """The committed versions, or those with a given label, newest first."""
+    def versions(self, label: str | None = None, below: float = math.inf) -> Iterator[Version]:
+        """The committed versions, or those with a given label or below a number, newest first."""
         for version in sorted(self._started(), reverse=True):
-            if label in (None, version.label) and self._is_committed(version):
+            is_wanted = label in (None, version.label) and version.number < below
+            if is_wanted and self._is_committed(version):
                 yield version
 
     def exists(self) -> bool:
         return any(self.versions())
 
-    def current(self, label: str | None = None) -> str:
+    def current(self, label: str | None = None, below: float = math.inf) -> str:
         """The folder of the newest committed version."""
-        for version in self.versions(label):
+        for version in self.versions(label, below):
             return version.path
         raise FileNotFoundError(f"Nothing has been published under {self._folder.path}")
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced or stopped whole results, which their owner may remove."""
+        if not self._folder.contains(CURRENT):
+            return []
+        current = int(VERSION_NAME.match(self._folder.read(CURRENT))[1])
+        older = (version for version in sorted(self._started()) if version.number < current)
+        return [version.path for version in older if not version.label]
+
     def _is_committed(self, version: Version) -> bool:
         return Folder(self._spark, version.path).contains(COMMITTED)
 

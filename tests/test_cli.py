@@ -103,6 +103,25 @@ def test_boosted_names_the_rows_that_lack_features(spark, run, inputs, tmp_path)
     assert_rows(aside.drop("seq"), [("u1", "unlisted", missing)])
 
 
+def test_unusable_profile_lines_are_counted(run, inputs, tmp_path):
+    with open(inputs / "user.json", "a") as users:
+        users.write('{"fans": 3}\nnot json\n{"user_id": "u0", "review_cou\n')
+    report = run("train", inputs, tmp_path / "model", *ONE_TREE)
+    assert (report["user_profile_rows"], report["unusable_user_profile_rows"]) == (13, 3)
+    assert (report["business_profile_rows"], report["unusable_business_profile_rows"]) == (4, 0)
+
+
+@pytest.mark.parametrize("name", ["_b.csv", ".b.csv", "late/_b.csv", "_late/b.csv"])
+def test_files_that_spark_would_skip_are_refused(run, tmp_path, name):
+    delivery = tmp_path / "delivery"
+    (delivery / name).parent.mkdir(parents=True)
+    for file in ("a.csv", "_SUCCESS", name):
+        write_lines(delivery / file, [HEADER, "u,b,1"])
+    with pytest.raises(ValueError, match=name.removesuffix("/b.csv")) as refusal:
+        run("ingest", "ratings", delivery, tmp_path / "table", tmp_path / "quarantine")
+    assert "_SUCCESS" not in str(refusal.value)
+
+
 def test_a_training_folder_needs_exactly_one_ratings_file(run, inputs, tmp_path):
     write_lines(inputs / "old_train.csv", [HEADER])
     with pytest.raises(ValueError, match="old_train.csv"):
@@ -150,11 +169,13 @@ def test_merge_builds_its_store_on_the_first_run(spark, run, data_dir, tmp_path)
     tables = data_dir / "sf0.001"
     lines = run_sql(tables, "SELECT line FROM business_lines ORDER BY seq")["line"].to_pylist()
     delivery = write_lines(tmp_path / "businesses.json", lines)
-    run("merge", "businesses", tables, delivery, tmp_path / "store", tmp_path / "quarantine")
+    report = run("merge", "businesses", tables, delivery, tmp_path / "store", tmp_path / "rejected")
     assert_same_table(
         StoredProfiles(spark, str(tmp_path / "store"), BUSINESS).read(),
         run_sql(tables, deliveries_sql.UPSERT_BUSINESS_PROFILES).drop_columns("status"),
     )
+    changed = f"FROM ({deliveries_sql.UPSERT_BUSINESS_PROFILES}) WHERE status != 'unchanged'"
+    assert_same_table(spark.read.parquet(report["changes"]), run_sql(tables, changed))
 
 
 def test_stream_stops_once_caught_up(spark, run, data_dir, tmp_path):
@@ -173,3 +194,6 @@ def test_report_publishes_parquet(spark, run, data_dir, tmp_path):
     assert_same_table(
         spark.read.parquet(report["output"]), run_sql(tables, ratings_sql.RATING_DATA_SUMMARY)
     )
+    assert run("superseded", tmp_path / "summary") == {"superseded": []}
+    run("report", "rating_data_summary", tables, tmp_path / "summary")
+    assert run("superseded", tmp_path / "summary") == {"superseded": [report["output"]]}

@@ -2,6 +2,7 @@ import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from starcast.schemas import USER
@@ -70,6 +71,10 @@ def test_a_stopped_write_is_invisible_and_a_rerun_replaces_everything(spark, tmp
         read_table(spark, path)
     publish_table(spark.range(3), path)
 
+    def read_without_the_library() -> list:
+        folder = tmp_path / (tmp_path / "_CURRENT").read_text().strip()
+        return sorted(pq.read_table(folder)["id"].to_pylist())
+
     def stop_midway(folder: str):
         spark.range(100, 105).write.parquet(folder)
         raise InterruptedError
@@ -77,8 +82,11 @@ def test_a_stopped_write_is_invisible_and_a_rerun_replaces_everything(spark, tmp
     with pytest.raises(InterruptedError):
         Output(spark, path).publish(stop_midway)
     assert_rows(read_table(spark, path), [(0,), (1,), (2,)])
+    assert (read_without_the_library(), Output(spark, path).superseded()) == ([0, 1, 2], [])
     publish_table(spark.range(7, 8), path)
     assert_rows(read_table(spark, path), [(7,)])
+    assert read_without_the_library() == [7]
+    assert Output(spark, path).superseded() == [f"{path}/v000001", f"{path}/v000002"]
     assert bystander.exists()
 
 
