@@ -13,6 +13,7 @@ from starcast.operators.item_cf import FOR_BLENDING, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import has_ids
 from starcast.schemas import PAIR
+from starcast.sources.keyed_table import AppendOnlyTable
 from starcast.sources.outputs import Output
 from starcast.streaming.feed import distinct_events
 from starcast.streaming.job import StreamingJob
@@ -24,6 +25,7 @@ class Answers(StreamingJob):
     """Appends one answer for each request that has both ids."""
 
     keys = ["seq"]
+    table_class = AppendOnlyTable
     predictor: ItemCF | Hybrid
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Each stream gets its input shuffled over several batches and is stopped twice on the way."""
 
 import random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,13 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starcast.models.boosted_model import BoostedModel
+from starcast.operators import co_ratings
 from starcast.operators.item_cf import ItemCF
 from starcast.plans import filtering_sql, replays, replays_sql, site_sql
 from starcast.plans.site import Site
 from starcast.schemas import FEATURES, FEED, RATINGS
 from starcast.sources.tables import stream_parquet
 from starcast.streaming import feed, scoring
-from tests.support import assert_rows, assert_same_table, run_sql, session_settings
+from tests.support import (
+    assert_rows,
+    assert_same_table,
+    frame,
+    rating_rows,
+    run_sql,
+    session_settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +100,36 @@ def test_every_request_is_answered_once(site, predictor, tmp_path, monkeypatch):
     assert sum(pq.read_metadata(file).num_rows for file in written) == len(expected)
 
 
+def test_seventy_batches_write_each_answer_once(spark, tmp_path):
+    constant = SimpleNamespace(
+        predict_rows=lambda rows: rows.selectExpr("*", "3D AS prediction", "'neutral' AS source")
+    )
+    job = scoring.FilteringAnswers(spark, str(tmp_path), constant)
+    job.table.replace(job.initial_rows())
+    for number in range(70):
+        request = spark.sql(f"SELECT {number} AS seq, 'u' AS user_id, 'b' AS business_id")
+        job.apply_batch(request, f"batch-{number}")
+    assert_rows(job.result().select("seq"), [(number,) for number in range(70)])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 70
+
+
+def test_one_event_probes_only_the_cells_of_its_businesses(spark, tmp_path, monkeypatch):
+    rows = [(f"far{n % 300}", f"away{n % 77}", 3.0) for n in range(2000)]
+    rows += [("u1", "a", 1.0), ("u2", "a", 1.0), ("u2", "b", 1.0)]
+    job = feed.CoRaterCounts(spark, str(tmp_path), rating_rows(spark, rows))
+    job.table.replace(job.initial_rows())
+    probed, probe = [], co_ratings.probe
+
+    def counting(cells, pairs):
+        probed.append(cells.count())
+        return probe(cells, pairs)
+
+    monkeypatch.setattr(co_ratings, "probe", counting)
+    job.apply_batch(frame(spark, [("u1", "b")], "user string, business string"), "batch-0")
+    assert_rows(job.result(), [("a", "b", 2, 1)])
+    assert probed == [3]
+
+
 def test_the_hybrid_stream_resumes_with_its_first_model(site, predictor, tmp_path):
     spark, model_path, source = site.spark, str(tmp_path / "model"), tmp_path / "requests"
     requests = pq.read_table(f"{site.folder}/validation_pairs.parquet")
