@@ -4,6 +4,8 @@ The number of steps grows with the logarithm of a component's size, not with its
 step is an aggregation and a lookup, so a hub's edges never meet in one task.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     The root is the component's smallest node.
     """
     edges = _tidy(links)
+    steps = cycle([_large_star, _small_star])
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = next(steps)(edges)
     return edges.toDF("node", "root")
 
 

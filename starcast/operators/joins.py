@@ -8,6 +8,7 @@
 All give exactly the rows of the plain join.
 """
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -162,9 +163,9 @@ class _Salting:
 
     def __init__(self, rows: DataFrame, keys: Keys):
         self._keys = as_list(keys)
-        self._hot = F.broadcast(materialize(hot_keys(rows, keys)))
-        self._slices = F.coalesce("slices", F.lit(1))
-        self.join_keys = [*self._keys, "salt"]
+        self._hot = F.broadcast(materialize(hot_keys(rows, keys)).toDF(*self._keys, "_slices"))
+        self._slices = F.coalesce("_slices", F.lit(1))
+        self.join_keys = [*self._keys, "_salt"]
 
     def salted(self, rows: DataFrame) -> DataFrame:
         # A null key matches nothing, so its rows may go anywhere.
@@ -174,10 +175,10 @@ class _Salting:
 
     def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
         copies = self._with_salt(table, _every_slice(self._slices))
-        return salted.join(copies, self.join_keys, how).drop("salt")
+        return salted.join(copies, self.join_keys, how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.join(self._hot, self._keys, "left").withColumn("salt", salt).drop("slices")
+        return rows.join(self._hot, self._keys, "left").withColumn("_salt", salt).drop("_slices")
 
 
 class JoinSize(NamedTuple):
@@ -253,7 +254,8 @@ def _slices(rows: Column, rows_per_slice: int) -> Column:
 
 def _own_slice(rows: DataFrame, slices: Column) -> Column:
     # A retried task must route rows as before, and recomputed sums can differ in their last bits.
-    exact = [name for name, data_type in rows.dtypes if "double" not in data_type]
+    # Maps cannot be hashed at all.
+    exact = [name for name, data_type in rows.dtypes if not re.search("double|map<", data_type)]
     return F.pmod(F.xxhash64(*exact), slices).cast("int")
 
 
