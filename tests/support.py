@@ -2,6 +2,7 @@
 
 import math
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from starcast import schemas
+from starcast.scratch import scratch_scope
 from starcast.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-7
@@ -78,6 +80,17 @@ def cells_of(ratings) -> dict:
     return {row[:2]: row[2] for row in ratings if is_usable(*row)}
 
 
+def side_by_side(spark, reports: dict) -> dict[object, Future]:
+    """Compute each ``(report, folder)`` as an Arrow table; one alone leaves most cores idle."""
+
+    def run(report, folder) -> pa.Table:
+        with scratch_scope(spark):
+            return report(spark, str(folder)).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {key: pool.submit(run, *arguments) for key, arguments in reports.items()}
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as database:
         for table in Path(folder).glob("*.parquet"):
