@@ -7,11 +7,14 @@ and its cost does not depend on the length of any history. Wherever only some pa
 ordinary users are joined, very busy ones are probed, and the two parts add up to the exact sums.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MEANS, centred_sums
-from starcast.operators.joins import JoinSize, lookup, lookup_each, tiled_join
+from starcast.operators.joins import JoinSize, lookup, lookup_each, sift, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
@@ -49,15 +52,19 @@ def own_sums(cells: DataFrame) -> DataFrame:
     return sum_up(cells.selectExpr(*_suffixed(cells, "a"), *_suffixed(cells, "b")))
 
 
-def sums_covering(matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame) -> DataFrame:
+def sums_covering(
+    matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame, pair_rows: float = math.inf
+) -> DataFrame:
     """Sums that are exact for ``pairs`` of codes; rows for other pairs are to be ignored.
 
     Each pair has ``business_a < business_b``, and at least one of the two among the ``business``
-    codes in ``targets``. Histories are probed if they are longer than one tile.
+    codes in ``targets``. Histories are probed if they are longer than one tile. If ``pair_rows``
+    says that the pairs fit a Bloom filter, other co-ratings are dropped before they are shuffled.
     """
     limit = tile_rows(matrix.spark)
     is_busy = F.col("history") > limit
     co_ratings = _joined_around(matrix.cells.where(~is_busy), targets, matrix.self_join_size(limit))
+    co_ratings, _ = sift(co_ratings, pairs, BUSINESS_PAIR, pair_rows)
     if matrix.longest_history > limit:
         wanted = pairs.select(*BUSINESS_PAIR).where("business_a < business_b").distinct()
         co_ratings = co_ratings.unionByName(probe(matrix.cells.where(is_busy), materialize(wanted)))
@@ -65,33 +72,38 @@ def sums_covering(matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame) ->
 
 
 def supported_sums(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
-    """The sums of all pairs of codes that have at least ``min_co_raters`` common raters.
+    """The sums of all pairs of codes that have at least ``min_co_raters`` common raters."""
+    return sum_up(supporting(matrix, min_co_raters)).where(F.col("co_raters") >= min_co_raters)
+
+
+def supporting(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
+    """All co-ratings of the pairs with at least ``min_co_raters`` common raters, and some others.
 
     Up to ``min_co_raters - 1`` users cannot support a pair by themselves. If that few dominate the
     work, they are left out of the search and probed only for the pairs that they could lift over
     the threshold.
     """
     cells = matrix.cells.where(F.col("raters") >= min_co_raters)
-    if dominant := dominant_users(matrix, min_co_raters - 1):
-        is_dominant = F.col("user").isin(dominant)
-        others = among(cells.where(~is_dominant))
-        hopeful = sum_up(others).where(F.col("co_raters") >= min_co_raters - len(dominant))
-        probed = probe(cells.where(is_dominant), materialize(hopeful.select(*BUSINESS_PAIR)))
-        co_ratings = others.unionByName(probed)
-    else:
-        co_ratings = among(cells, matrix.self_join_size())
-    return sum_up(co_ratings).where(F.col("co_raters") >= min_co_raters)
+    if not (dominant := dominant_users(matrix, min_co_raters - 1)):
+        return among(cells, matrix.self_join_size())
+    is_dominant = F.col("user").isin(dominant)
+    others = among(cells.where(~is_dominant))
+    hopeful = sum_up(others).where(F.col("co_raters") >= min_co_raters - len(dominant))
+    return others.unionByName(
+        probe(cells.where(is_dominant), materialize(hopeful.select(*BUSINESS_PAIR)))
+    )
 
 
 def dominant_users(matrix: RatingMatrix, at_most: int) -> list[int]:
-    """Those of the busiest few users who each make more co-ratings than everyone else together."""
+    """The busiest users, for as long as leaving out the remaining few would halve the work."""
     limit = tile_rows(matrix.spark)
     if matrix.longest_history <= limit:
         return []
     busy = matrix.users.where(F.col("history") > limit).orderBy(F.desc("history"), "user")
     busiest = busy.take(min(at_most, limit))
-    everyone_else = matrix.self_join_size().rows - sum(row.history**2 for row in busiest)
-    return [row.user for row in busiest if row.history**2 > everyone_else]
+    total = matrix.self_join_size().rows
+    left = [total - theirs for theirs in accumulate((row.history**2 for row in busiest), initial=0)]
+    return [row.user for row, work in zip(busiest, left) if work > 2 * left[-1]]
 
 
 def probe(cells: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from starcast.operators.joins import (
 )
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
+from starcast.operators.shortlists import shortlists, with_reach
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
 from starcast.session import concurrently, hot_key_rows, tile_rows
@@ -69,7 +71,8 @@ class NeighborSearch:
         """Each ``(business, neighbor)`` that a request calls for, with its weight and its rule."""
         candidates = self._candidates(requests, self.matrix.cells)
         needed = candidates.select("business", "neighbor", *BUSINESS_PAIR, "mean_ratio").distinct()
-        sums = self._sums(needed, requests).unionByName(co_ratings.own_sums(self.matrix.cells))
+        sums = co_ratings.sums_covering(self.matrix, needed, requests)
+        sums = sums.unionByName(co_ratings.own_sums(self.matrix.cells))
         _, xx, yy = self.similarity.sums()
         measured = sums.select(
             *BUSINESS_PAIR,
@@ -96,23 +99,35 @@ class NeighborSearch:
 
         Ties go to the lower id and no weight exceeds 1. So if ``k`` of a history's lowest ids have
         weight 1, nothing else can enter the list. The requests that this does not settle are then
-        weighed against the whole history.
+        weighed against a shortlist, or against the whole history if that is no longer.
         """
         cells, limit = self.matrix.cells, tile_rows(self.matrix.spark)
         is_busy = F.col("history") > limit
-        lowest_ids = top_k(cells.where(is_busy), "user", ["business"], limit).drop("rank")
+        busy = cells.where(is_busy)
+        lowest_ids = top_k(busy, "user", ["business"], limit).drop("rank")
         searched = cells.where(~is_busy).unionByName(materialize(lowest_ids))
         first_try = materialize(self._best_among(requests, demand, searched, k))
         settled = first_try.where((F.col("neighbor_rank") == k) & (F.col("weight") == 1))
         unsettled = materialize(requests.where(is_busy).join(settled, "request", "left_anti"))
         if unsettled.isEmpty():
             return first_try
-        return first_try.join(unsettled, "request", "left_anti").unionByName(
-            self._best_among(unsettled, _Demand.of(unsettled), cells.where(is_busy), k)
-        )
+
+        found = [first_try.join(unsettled, "request", "left_anti")]
+        unsettled, is_narrow = with_reach(unsettled, cells), F.col("reach") + k < F.col("history")
+        if not (wide := unsettled.where(~is_narrow)).isEmpty():
+            found.append(self._best_among(wide, _Demand.of(wide), busy, k))
+        if not (narrow := unsettled.where(is_narrow)).isEmpty():
+            listed = shortlists(narrow, cells, self.similarity.mean, k)
+            found.append(self._best_among(narrow, _Demand.of(narrow), busy, k, listed))
+        return reduce(DataFrame.unionByName, found)
 
     def _best_among(
-        self, requests: DataFrame, demand: _Demand, cells: DataFrame, k: int
+        self,
+        requests: DataFrame,
+        demand: _Demand,
+        cells: DataFrame,
+        k: int,
+        listed: DataFrame | None = None,
     ) -> DataFrame:
         size = JoinSize(
             max(demand.per_user, demand.longest_history), demand.candidates + self.matrix.cell_count
@@ -121,10 +136,9 @@ class NeighborSearch:
         cells = cells.where(F.col("history") <= demand.longest_history)
 
         def weigh(some: DataFrame, has_hot_pairs: bool) -> DataFrame:
-            candidates = self._candidates(some, cells, size)
-            weights = self._sums(candidates, some).select(
-                *BUSINESS_PAIR, self.similarity.weight().alias("measured")
-            )
+            candidates = self._candidates(some, cells, size, listed)
+            sums = co_ratings.sums_covering(self.matrix, candidates, some, demand.candidates)
+            weights = sums.select(*BUSINESS_PAIR, self.similarity.weight().alias("measured"))
             if has_hot_pairs:
                 return lookup(candidates, materialize(weights), BUSINESS_PAIR)
             return hashed_if_small(candidates, size.rows).join(weights, BUSINESS_PAIR, "left")
@@ -148,22 +162,24 @@ class NeighborSearch:
         return top_k(weighted, "request", [F.desc("weight"), "neighbor"], k, "neighbor_rank")
 
     def _candidates(
-        self, requests: DataFrame, cells: DataFrame, size: JoinSize | None = None
+        self,
+        requests: DataFrame,
+        cells: DataFrame,
+        size: JoinSize | None = None,
+        listed: DataFrame | None = None,
     ) -> DataFrame:
-        """Each request beside each of its user's cells."""
+        """Each request beside each of its user's cells, or just those ``listed`` for it."""
         mean = self.similarity.mean
-        return tiled_join(
-            requests.selectExpr("user", "request", "business", f"{mean} AS target_mean"),
-            cells.selectExpr("user", "business AS neighbor", "stars", f"{mean} AS neighbor_mean"),
-            "user",
-            size,
-        ).withColumns(
+        asked = requests.selectExpr("user", "request", "business", f"{mean} AS target_mean")
+        own = cells.selectExpr("user", "business AS neighbor", "stars", f"{mean} AS neighbor_mean")
+        if listed is None:
+            beside = tiled_join(asked, own, "user", size)
+        else:
+            beside = lookup(asked.join(listed, "request"), own, ["user", "neighbor"], "inner")
+        return beside.withColumns(
             {
                 "business_a": F.least("business", "neighbor"),
                 "business_b": F.greatest("business", "neighbor"),
                 "mean_ratio": mean_ratio(F.col("target_mean"), F.col("neighbor_mean")),
             }
         )
-
-    def _sums(self, pairs: DataFrame, requests: DataFrame) -> DataFrame:
-        return co_ratings.sums_covering(self.matrix, pairs, requests)

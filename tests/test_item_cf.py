@@ -1,15 +1,26 @@
 import math
+import random
 from dataclasses import replace
 from itertools import product
 
 import pytest
 
 from starcast.functions.weights import CELL_MEAN, DefaultVotes, Similarity
+from starcast.operators import neighbors
 from starcast.operators.item_cf import FOR_BLENDING, STANDALONE, FilteringSettings, ItemCF
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.shortlists import shortlists
 from starcast.plans import filtering
+from starcast.session import TILE_ROWS
 from tests.brute_force import Ratings
-from tests.support import assert_rows, frame, random_ratings, rating_rows, write_site
+from tests.support import (
+    assert_rows,
+    frame,
+    random_ratings,
+    rating_rows,
+    session_settings,
+    write_site,
+)
 
 PAIRS = "user_id string, business_id string"
 
@@ -135,3 +146,32 @@ def test_a_busy_users_predictions_do_not_depend_on_who_else_asks(spark, tmp_path
         folder = write_site(tmp_path / name, ratings=rows, validation_pairs=requests)
         predictions = filtering.warm_and_cold_predictions(spark, folder).collect()
         assert_rows([row for row in predictions if row[:2] in own], answers)
+
+
+@pytest.mark.parametrize("mean", ["distinct_mean", "cell_mean"])
+def test_shortlists_of_a_long_history_hold_its_nearest_neighbours(spark, monkeypatch, mean):
+    draw, stars = random.Random(6), [-1.0, 0.0, 1.0, 2.0, 3.0, 4.0, 4.5, 5.0]
+    rows = [("busy", f"b{n}", draw.choice(stars)) for n in range(400)]
+    for n in range(60):
+        rated = [f"target{n % 30}", *(f"b{other}" for other in draw.sample(range(30), 3))]
+        rows += [(f"u{n}", business, draw.choice(stars)) for business in rated]
+    rows += [("u0", "unloved", 0.0), ("u1", "between", 2**0.5)]
+    pairs = [("busy", name) for name in ["b7", "unloved", "between"]]
+    pairs += [("busy", f"target{n}") for n in range(30)]
+    expected, settings, lists = Ratings(rows), FilteringSettings(5, Similarity(mean)), []
+
+    def keeping_the_lists(*args):
+        lists.append(shortlists(*args))
+        return lists[-1]
+
+    def nearest(target):
+        history = expected.baskets["busy"]
+        ranked = sorted((-expected.weight(target, b, settings.similarity), b) for b in history)
+        return [(target, rank, b, -w) for rank, (w, b) in enumerate(ranked[:5], start=1)]
+
+    monkeypatch.setattr(neighbors, "shortlists", keeping_the_lists)
+    with session_settings(spark, {TILE_ROWS: 20}):
+        predictor = ItemCF(RatingMatrix(rating_rows(spark, rows)), settings)
+        found = predictor.explain(frame(spark, pairs, PAIRS)).drop("user_id", "stars")
+        assert_rows(found, [row for _, target in pairs for row in nearest(target)])
+    assert lists[0].count() < 40 * len(pairs)
