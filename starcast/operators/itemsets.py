@@ -4,8 +4,9 @@ A user's *basket* is the set of businesses they rated, and a set's *support* is
 baskets that contain it. Baskets are never assembled: every step is a join or an aggregation over
 single cells, so the longest history needs no more memory than the shortest.
 
-While mining, a set is a ``members`` array that runs from its least to its most rated business. Sets
-grow at that far end, which keeps popular businesses out of the prefixes that sets are joined on.
+While mining, a set is a ``members`` array of integer ranks, from its least to its most rated
+business. Sets grow at that far end, which keeps popular businesses out of the prefixes that sets
+are joined on.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import co_ratings
-from starcast.operators.joins import JoinSize, lookup, lookup_each, tiled_join
+from starcast.operators.joins import JoinSize, lookup, lookup_each, narrowed, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
@@ -32,8 +33,9 @@ def wide_support(matrix: RatingMatrix) -> int:
 
 def frequent_itemsets(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
     """``(itemset, set_size, support)`` for every set, of any size, that reaches the support."""
-    return _mine(matrix, min_support).select(
-        _itemset(), F.size("members").alias("set_size"), "support"
+    singles = _ranked_singles(matrix, min_support)
+    return _named(_mine(matrix, singles, min_support), singles).selectExpr(
+        "itemset", "size(itemset) AS set_size", "support"
     )
 
 
@@ -86,7 +88,8 @@ def grow_candidates(itemsets: DataFrame) -> DataFrame:
 
 def pruned_candidates(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
     """All sets of three or more whose subsets with one member fewer are frequent, with support."""
-    frequent = materialize(_mine(matrix, min_support).where("size(members) >= 2").select("members"))
+    singles = _ranked_singles(matrix, min_support)
+    frequent = _mine(matrix, singles, min_support).where("size(members) >= 2").select("members")
     ends = frequent.selectExpr(
         "slice(members, 1, size(members) - 1) AS prefix", "element_at(members, -1) AS last"
     )
@@ -98,7 +101,7 @@ def pruned_candidates(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> D
         .count()
         .where("count = size(members)")
     )
-    counted = count_support(matrix, survivors.select(_itemset()))
+    counted = count_support(matrix, _named(materialize(survivors.select("members")), singles))
     return counted.withColumn("is_frequent", F.col("support") >= min_support)
 
 
@@ -161,28 +164,49 @@ def _frequent_pairs(matrix: RatingMatrix, min_support: int) -> DataFrame:
     return materialize(co_ratings.supported_sums(matrix, min_support).select(*BUSINESS_PAIR))
 
 
-def _mine(matrix: RatingMatrix, min_support: int) -> DataFrame:
-    """``(members, support)`` of all frequent sets; a member is ``(raters, business_id)``."""
-    singles = matrix.businesses.where(F.col("raters") >= min_support).selectExpr(
-        "business", "struct(raters, business_id) AS member"
-    )
-    levels = [singles.selectExpr("array(member) AS members", "member.raters AS support")]
+def _ranked_singles(matrix: RatingMatrix, min_support: int) -> DataFrame:
+    """The frequent businesses, with a ``member`` number that rises with their raters."""
+    frequent = matrix.businesses.where(F.col("raters") >= min_support).orderBy("raters", "business")
+    return materialize(frequent.withColumn("member", F.monotonically_increasing_id()))
 
-    raters = co_ratings.probe(matrix.cells, _frequent_pairs(matrix, min_support))
-    ends = {f"business_{end}": singles.toDF(f"business_{end}", end) for end in "ab"}
-    # An occurrence is a user who rated all of a prefix and its last member.
-    occurrences = lookup_each(materialize(raters.select("user", *BUSINESS_PAIR)), ends).selectExpr(
-        "user", "array(least(a, b)) AS prefix", "greatest(a, b) AS last"
-    )
+
+def _mine(matrix: RatingMatrix, singles: DataFrame, min_support: int) -> DataFrame:
+    """``(members, support)`` of all frequent sets.
+
+    An *occurrence* is a user who rated all of a ``prefix`` and its ``last`` member.
+    """
+    pairs, occurrences = _pair_occurrences(matrix, singles, min_support)
+    frequent = pairs.selectExpr("array(last) AS prefix", "next AS last", "support")
+    levels = [singles.selectExpr("array(member) AS members", "raters AS support")]
     while True:
-        counts = occurrences.groupBy("prefix", "last").agg(F.count("*").alias("support"))
-        frequent = materialize(counts.where(F.col("support") >= min_support))
         levels.append(frequent.select(_members(), "support"))
         size = _next_level(frequent)
         if size.largest_group < 2:
             return reduce(DataFrame.union, levels)
-        kept = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
-        occurrences = materialize(_extend(kept, ["user", "prefix"], size))
+        occurrences = materialize(_extend(occurrences, ["user", "prefix"], size, pairs))
+        frequent = _frequent(occurrences, ["prefix", "last"], min_support)
+        occurrences = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
+
+
+def _pair_occurrences(
+    matrix: RatingMatrix, singles: DataFrame, min_support: int
+) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs as members ``last < next``, and their occurrences."""
+    raters = materialize(co_ratings.supporting(matrix, min_support).select("user", *BUSINESS_PAIR))
+    members = singles.select("business", "member")
+    ends = {f"business_{end}": members.toDF(f"business_{end}", end) for end in "ab"}
+    pairs = materialize(
+        lookup_each(_frequent(raters, BUSINESS_PAIR, min_support), ends).selectExpr(
+            *BUSINESS_PAIR, "least(a, b) AS last", "greatest(a, b) AS next", "support"
+        )
+    )
+    kept = lookup(raters, pairs, BUSINESS_PAIR, "inner")
+    return pairs, materialize(kept.selectExpr("user", "array(last) AS prefix", "next AS last"))
+
+
+def _frequent(occurrences: DataFrame, keys: list[str], min_support: int) -> DataFrame:
+    counts = occurrences.groupBy(*keys).agg(F.count("*").alias("support"))
+    return materialize(counts.where(F.col("support") >= min_support))
 
 
 def _next_level(frequent: DataFrame) -> JoinSize:
@@ -192,19 +216,30 @@ def _next_level(frequent: DataFrame) -> JoinSize:
     return JoinSize(*bounds.first())
 
 
-def _extend(sets: DataFrame, keys: list[str], size: JoinSize | None = None) -> DataFrame:
-    """Join sets that share their prefix into sets with one member more."""
+def _extend(
+    sets: DataFrame, keys: list[str], size: JoinSize | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Join sets that share their prefix into sets with one member more.
+
+    Those whose last two members are not among the frequent ``pairs`` are dropped on the spot, if
+    that takes no shuffle.
+    """
     joined = tiled_join(sets, sets.withColumnRenamed("last", "next"), keys, size)
-    return (
-        joined.where("last < next")
-        .withColumns({"prefix": _members(), "last": F.col("next")})
-        .drop("next")
-    )
+    joined = joined.where("last < next")
+    if pairs is not None:
+        joined = narrowed(joined, pairs, ["last", "next"])
+    return joined.withColumns({"prefix": _members(), "last": F.col("next")}).drop("next")
 
 
 def _members() -> Column:
     return F.concat("prefix", F.array("last")).alias("members")
 
 
-def _itemset() -> Column:
-    return F.sort_array("members.business_id").alias("itemset")
+def _named(sets: DataFrame, singles: DataFrame) -> DataFrame:
+    """Add the ``itemset``, the sorted ids of a set's ``members``."""
+    members = sets.select("*", F.explode("members").alias("member"))
+    return (
+        lookup(members, singles.select("member", "business_id"), "member")
+        .groupBy(*sets.columns)
+        .agg(F.sort_array(F.collect_list("business_id")).alias("itemset"))
+    )
