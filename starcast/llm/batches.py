@@ -39,11 +39,11 @@ def runs(*columns: np.ndarray) -> Iterator[slice]:
     return (slice(*edge) for edge in pairwise(edges))
 
 
-def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``CHUNK_BYTES`` of ``text`` each. No text is ever cut."""
+def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``size`` bytes of ``text`` each. No text is ever cut."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-        yield from (batch[rows] for rows in runs(ends // CHUNK_BYTES))
+        yield from (batch[rows] for rows in runs(ends // size))
 
 
 def groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:

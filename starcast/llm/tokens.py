@@ -2,19 +2,23 @@
 
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starcast.llm.batches import Batches, offsets_of, ranges, split_words, text_chunks
+from starcast.llm.batches import Batches, flattened, list_array, ranges, split_words, text_chunks
 from starcast.llm.rows import doc_id, doc_text
 
 TOKEN = np.dtype("<u4")
-# Bounds the words whose ids one task remembers.
-MAX_KNOWN_WORDS = 500_000
+# The more text is encoded at once, the more of its words are repeats.
+BYTES_AT_ONCE = 2**23
 
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[!-&(-/:;?]*)$"
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -30,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, BYTES_AT_ONCE):
             encoder = encoder or _Encoder(definition.value)
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)
@@ -40,39 +44,58 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
 
 class _Encoder:
-    """Encodes each distinct word only once if the tokenizer drops the white space between words."""
+    """Gives the tokenizer's own ids, by two shortcuts if a probe shows that they are sound for it.
+
+    Each distinct word of a chunk is encoded only once. And a word of plain Latin letters goes
+    straight to the tokenizer's model, past the normalizer and splitter that take most of the time.
+    """
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        probe = " It 's  one,\ttwo .\r\n\v3 4\f. "
-        self._by_word = self._ids([probe])[0] == b"".join(self._ids(probe.split()))
+        self._is_by_word = False
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None and splitter is not None:
+            self._spelling = {
+                ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0]
+                for letter in _LETTERS
+            }
+            added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+            probe = " ".join([" It's  one,\tTwo...\r\n\v34\f! ", _LETTERS, *_LETTERS, *added])
+            self._is_by_word = self._by_word(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and each text's offset among them."""
-        if self._by_word:
-            vocabulary, codes, offsets = split_words(texts)
-            parts = self._word_ids(vocabulary.to_numpy(False).tolist())
-        else:
-            parts = self._ids(texts.to_pylist())
-            codes, offsets = np.arange(len(texts)), np.arange(len(texts) + 1)
-        sizes = np.fromiter(map(len, parts), np.int64) // TOKEN.itemsize
-        starts, sizes = offsets_of(sizes)[codes], sizes[codes]
-        ids = np.frombuffer(b"".join(parts), TOKEN)[ranges(starts, sizes)]
-        return ids, offsets_of(sizes)[offsets]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._ids(new)))
-        return [self._known[word] for word in words]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
+        return self._by_word(texts) if self._is_by_word else flattened(self._in_full(texts))
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, codes, first_words = split_words(texts)
+        stems, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        spelled = " ".join(stems.fill_null("").to_numpy(False)).translate(self._spelling)
+        stems = pc.split_pattern(spelled, " ").values.dictionary_encode()
+        rests = pc.coalesce(marks, words).dictionary_encode()
+
+        # Every word is a stem and then a rest, of which either may be empty.
+        parts = [self._by_model(stems.dictionary), self._in_full(rests.dictionary)]
+        halves = np.column_stack([stems.indices, len(stems.dictionary) + rests.indices.to_numpy()])
+        ids, offsets = flattened(pa.concat_arrays(parts).take(halves.ravel()))
+        ids, offsets = flattened(list_array(ids, offsets[::2]).take(codes))
+        return ids, offsets[first_words]
+
+    def _by_model(self, stems: pa.Array) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+        ids, offsets = [], [0]
+        for stem in stems.to_numpy(False):
+            ids += [token.id for token in tokenize(stem)]
+            offsets.append(len(ids))
+        return list_array(np.array(ids, TOKEN), np.array(offsets))
+
+    def _in_full(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
