@@ -35,11 +35,15 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """These documents as packed sequences of token ids."""
+    return packing.sequences(packing.pack(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents goes, with a checksum in place of its token ids."""
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokens.token_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    """Where each piece lies in those sequences, with a checksum in place of its token ids."""
+    pieces = _pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +103,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest quantized inner product."""
     vectors = search.quantized(table(spark, folder, "embeddings"), VECTOR_SCALE)
     return search.top_matches(vectors.where(F.col("vec_id") % QUERY_STRIDE == 0), vectors, MATCHES)
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokens.token_pieces(docs, file, SEQUENCE_TOKENS, END_OF_DOCUMENT)

@@ -2,6 +2,7 @@ import random
 
 import corpus_pipeline
 from starcast.scratch import materialize
+from starcast.sources.outputs import read_table
 from tests.llm.corpus import edited, with_clashing_columns, words
 from tests.support import frame
 
@@ -41,3 +42,12 @@ def test_empty_tables_pass_through(spark, tmp_path):
     frame(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_program_publishes_sequences(spark, tmp_path):
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(["a cat", "A CAT", "dog"])]
+    frame(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, [], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    [sequence] = read_table(spark, f"{tmp_path}/out").collect()
+    assert (sequence.doc_ids, sequence.offsets, len(sequence.ids)) == ([0, 2], [0, 3], 4 * 5)
