@@ -2,14 +2,21 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the Parquet tables.
 All but the last return documents again, with the columns that they were given.
+
+Run as a program, it publishes the sequences with their token ids.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import decontamination, language, lines, near_duplicates
-from starcast.llm.queries import packing_manifest, table
-from starcast.scratch import materialize
+from starcast.llm.queries import packing_manifest, table, training_sequences
+from starcast.scratch import materialize, scratch_scope
+from starcast.session import build_session
+from starcast.sources.outputs import Output
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +55,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written and read back."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where the sequences are published")
+    parser.add_argument("--tokenizer-dir", help="default: the variable TOKENIZER_DIR")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    with scratch_scope(spark):
+        sequences = training_sequences(_apply(STAGES[:-1], spark, args.tables), args.tokenizer_dir)
+        print(Output(spark, args.output).publish(sequences.write.parquet))
+
+
+def _apply(stages: Sequence[tuple], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main()
