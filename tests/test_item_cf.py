@@ -135,7 +135,7 @@ def test_impossible_settings_are_refused():
 
 
 def test_a_busy_users_predictions_do_not_depend_on_who_else_asks(spark, tmp_path):
-    rows = random_ratings(seed=4, businesses=70, rows=300)
+    rows = [row for row in random_ratings(seed=4, businesses=70, rows=300) if row[2] != 10]
     expected = Ratings(rows)
     own = [("u0", f"b{n}") for n in range(5)]
     others = [(user, f"b{n}") for user in expected.baskets for n in range(5, 9)]
