@@ -68,20 +68,26 @@ def candidate_clusters(sets: DataFrame, similarity: Similarity) -> DataFrame:
     named by the id of its anchor, a set that is likely to resemble most of it.
     """
     trees = F.explode(F.sequence(F.lit(0), F.lit(trees_needed(similarity) - 1)))
-    roots = sets.withColumns({"weight": weight(F.col("size")), "members": F.expr("bigint(NULL)")})
+    unknown = F.lit(None).cast("long")
+    roots = sets.withColumns({"members": unknown, "reach": unknown}).withColumn("node", trees)
     # Nearly every set shares some single token by chance, so nodes are first counted at depth 2.
-    levels = [_shared_nodes(_branch(_branch(roots.withColumn("node", trees))))]
+    levels = [_shared_nodes(_children(_branch(roots)))]
+    # A set's reach, the summed size of its first nodes, tells how central it is among its like.
     reach = levels[0].groupBy("set_id").agg(F.sum("members").alias("reach"))
-    signed = materialize(sets.select("set_id", "minhashes").join(reach, "set_id"))
+    signed = materialize(sets.select("set_id", "size", "minhashes").join(reach, "set_id"))
 
     is_small = F.col("load") <= similarity.node_size
     is_dense = (F.col("members") >= DENSE_SHARE * F.col("parent_members")).eqNullSafe(True)
     while not (growing := levels[-1].where(~is_small & ~is_dense)).isEmpty():
-        levels.append(_shared_nodes(_branch(growing.join(signed, "set_id"))))
+        children = _children(growing.join(signed, "set_id")).persist()
+        try:
+            levels.append(_shared_nodes(children))
+        finally:
+            children.unpersist()
 
     nodes = reduce(DataFrame.union, levels)
     compared = _compare_leaves(nodes.where(is_small), signed, least_agreement(similarity))
-    dense = _anchor_dense_nodes(nodes.where(~is_small & is_dense), signed)
+    dense = nodes.where(~is_small & is_dense).select(*compared.columns)
     return _merge_groups(materialize(compared.union(dense).distinct()))
 
 
@@ -93,16 +99,32 @@ def _branch(rows: DataFrame) -> DataFrame:
     return chosen.withColumn("node", F.xxhash64("node", "function", token)).drop("function")
 
 
+def _children(rows: DataFrame) -> DataFrame:
+    return _branch(rows).select(
+        "node",
+        "set_id",
+        "reach",
+        weight(F.col("size")).alias("weight"),
+        F.col("members").alias("parent_members"),
+    )
+
+
 def _shared_nodes(children: DataFrame) -> DataFrame:
-    """The rows of the nodes with several ``members``, with their ``load`` and ``content`` hash."""
-    rows = children.select("node", "set_id", "weight", F.col("members").alias("parent_members"))
-    nodes = rows.groupBy("node").agg(
+    """The rows of nodes with several ``members``, and their ``load``, ``content``, ``anchor``."""
+    # Unlike a struct, one number keeps this a hash aggregation.
+    by_reach_then_id = F.expr("CAST(reach AS decimal(16)) * 10000000000000000000BD + set_id")
+    # Joining on an aggregated copy of the key has both sides come straight from a shuffle, which
+    # lets adaptive execution split a huge node.
+    nodes = children.groupBy(F.col("node").alias("key")).agg(
+        F.max("node").alias("node"),
         F.count("*").alias("members"),
         F.sum("weight").alias("load"),
         F.bit_xor(F.xxhash64("set_id")).alias("content"),
+        F.max_by("set_id", by_reach_then_id).alias("anchor"),
+        F.max("reach").alias("anchor_reach"),
     )
-    # Both sides come straight from a shuffle, so adaptive execution can split a huge node.
-    return materialize(rows.join(materialize(nodes.where("members > 1")), "node"))
+    shared = nodes.where("members > 1").drop("key")
+    return materialize(children.select("node", "set_id", "parent_members").join(shared, "node"))
 
 
 def _compare_leaves(leaves: DataFrame, signed: DataFrame, agreement: int) -> DataFrame:
@@ -130,22 +152,9 @@ def _similar_groups(batches: Batches, agreement: int) -> Iterator[pa.RecordBatch
     return gathered(map(split, groups(batches, "content")))
 
 
-def _anchor_dense_nodes(dense: DataFrame, signed: DataFrame) -> DataFrame:
-    """Each dense node as one group, around the member that shares nodes with the most sets."""
-    anchors = (
-        dense.join(signed.select("set_id", "reach"), "set_id")
-        .groupBy("node")
-        .agg(F.max(F.struct("reach", "set_id")).alias("best"))
-    )
-    return lookup(dense, materialize(anchors), "node", "inner").selectExpr(
-        "best.set_id AS anchor", "best.reach AS anchor_reach", "set_id"
-    )
-
-
 def _merge_groups(memberships: DataFrame) -> DataFrame:
     """Join each group to the best group of its anchor, so that a set is in few clusters."""
     best = memberships.groupBy(F.col("set_id").alias("anchor")).agg(
         F.max(F.struct("anchor_reach", "anchor"))["anchor"].alias("cluster")
     )
-    merged = lookup(memberships, materialize(best), "anchor", "inner")
-    return materialize(merged.select("cluster", "set_id").distinct())
+    return lookup(memberships, best, "anchor", "inner").select("cluster", "set_id").distinct()

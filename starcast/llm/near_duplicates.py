@@ -49,8 +49,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = _distinct_sets(signed)
 
     clusters = candidate_clusters(sets, similarity)
-    candidates = _candidate_sets(texts, sets, clusters, similarity.words)
-    roots = connected_components(confirmed_links(clusters, candidates, similarity))
+    members = materialize(clusters.join(sets.select("set_id", "doc_key", "size"), "set_id"))
+    candidates = _candidate_sets(texts, members, similarity.words)
+    roots = connected_components(confirmed_links(members.drop("doc_key"), candidates, similarity))
 
     linked = roots.selectExpr("node.set_id", "root.doc_id AS root")
     components = sets.join(linked, "set_id", "left").selectExpr(
@@ -75,11 +76,8 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
-def _candidate_sets(
-    texts: DataFrame, sets: DataFrame, clusters: DataFrame, words: int
-) -> DataFrame:
-    """The full sets of the candidates, from a second reading of their texts."""
-    wanted = materialize(sets.select("doc_key", "set_id", "size").join(clusters, "set_id", "semi"))
-    likely, _ = sift(texts, wanted, "doc_key")
-    found = likely.dropDuplicates(["doc_key"]).join(wanted, "doc_key")
+def _candidate_sets(texts: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """The full sets of the clusters' members, from a second reading of their texts."""
+    likely, _ = sift(texts, members, "doc_key")
+    found = likely.dropDuplicates(["doc_key"]).join(members.dropDuplicates(["doc_key"]), "doc_key")
     return materialize(full_sets(found.select("set_id", "doc_key.doc_id", "size", "text"), words))

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOC_KEY = "doc_key struct<doc_id: bigint, text_hash: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+DOC_KEY = f"doc_key {_KEY_TYPE}"
 
 
 def doc_id() -> Column:
@@ -19,7 +20,7 @@ def doc_text() -> Column:
 
 def doc_key() -> Column:
     """A join key that tells documents apart even where ids repeat or are null."""
-    return F.struct(doc_id(), F.xxhash64("text").alias("text_hash")).alias("doc_key")
+    return F.struct(doc_id(), F.xxhash64("text")).cast(_KEY_TYPE).alias("doc_key")
 
 
 def wrapped(rows: DataFrame, *working_columns: Column) -> DataFrame:

@@ -16,19 +16,20 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import Batches, gathered, groups, offsets_of
 from starcast.llm.shingles import Similarity, local_roots, weight
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, narrowed
 from starcast.scratch import materialize
+from starcast.session import shuffle_partitions
 
 _SET = "struct<doc_id: bigint, set_id: bigint>"
 _FOREST = "cluster bigint, set_id bigint, doc_id bigint, root_set bigint, root_doc bigint"
 
 
-def confirmed_links(clusters: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def confirmed_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of ``struct<doc_id, set_id>`` that connect exactly what the clusters' links connect.
 
-    Both inputs are stored tables: ``(cluster, set_id)`` and ``(set_id, doc_id, size, shingles)``.
+    Both inputs are stored tables. ``members`` has ``cluster``, ``set_id`` and ``size``, and
+    ``sets`` has ``set_id``, ``doc_id``, ``size`` and ``shingles``.
     """
-    members = materialize(clusters.join(sets.select("set_id", "size"), "set_id"))
     loads = members.groupBy("cluster").agg(
         _slices_needed(similarity).alias("slices"), F.min("size").alias("smallest")
     )
@@ -38,7 +39,8 @@ def confirmed_links(clusters: DataFrame, sets: DataFrame, similarity: Similarity
     forest = _forest(sliced.select(*anchors.columns).union(anchors), sets, similarity)
     if not crowds.isEmpty():
         crowded = materialize(sliced.where("slices > 1"))
-        forest = forest.union(_link_outsiders(crowded, forest, sets, similarity))
+        their_sets = narrowed(sets, crowded, "set_id")
+        forest = forest.union(_link_outsiders(crowded, forest, their_sets, similarity))
     ends = F.struct("doc_id", "set_id"), F.struct("root_doc", "root_set")
     return forest.select(*(end.cast(_SET).alias(name) for end, name in zip(ends, ("one", "other"))))
 
@@ -89,9 +91,12 @@ def _private_shingles(crowded: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _forest(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked set of each tile with its root there, which is the anchor wherever it can be."""
+    # A crowd's tiles are all full, so they are dealt out in turn instead of by chance.
+    tasks = shuffle_partitions(tiles.sparkSession)
+    task = F.pmod(F.hash("cluster") + F.col("tile"), F.lit(tasks)).cast("int")
     return materialize(
         tiles.join(sets.drop("size"), "set_id")
-        .repartition("cluster", "tile")
+        .repartitionById(tasks, task)
         .sortWithinPartitions("cluster", "tile", F.expr("set_id != cluster"), "doc_id", "set_id")
         .mapInArrow(partial(_solve_tiles, percent=similarity.percent), _FOREST)
     )
