@@ -96,11 +96,14 @@ def train(
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), doc_text()
     )
-    chosen = _choose(usable, texts_per_language, bytes_per_language)
-    languages = sorted(row.lang for row in chosen.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
+    sizes = materialize(usable.selectExpr("lang", "draw", "octet_length(text) AS size").distinct())
+    stock = dict(sizes.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
+    if len(stock) > MAX_LANGUAGES:
         raise ValueError(f"The labels name more than {MAX_LANGUAGES} languages")
+    if not (languages := sorted(stock)):
+        return LanguageModel([], [])
 
+    chosen = _choose(sizes, stock, texts_per_language, bytes_per_language)
     sample = usable.join(F.broadcast(chosen), ["lang", "draw"], "semi").distinct()
     counts = (
         sample.select("lang", F.col("text").cast("binary"))
@@ -121,12 +124,16 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
-def _choose(usable: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    """The ``lang`` and ``draw`` of the texts in the sample."""
-    sizes = usable.select("lang", "draw", F.octet_length("text").alias("size")).distinct()
+def _choose(sizes: DataFrame, stock: dict[str, int], max_texts: int, max_bytes: int) -> DataFrame:
+    """The ``lang`` and ``draw`` of the texts in the sample, given how many each language has.
+
+    Draws are uniform, so a threshold leaves only about twice the wanted texts to be ranked.
+    """
+    texts = F.map_from_arrays(F.lit(list(stock)), F.lit(list(stock.values())))[F.col("lang")]
+    lowest = sizes.where((F.col("draw") / 2.0**64 + 0.5) * texts <= 2 * max_texts + 50)
     before = F.sum("size").over(Window.partitionBy("lang").orderBy("rank")) - F.col("size")
-    first = top_k(sizes, "lang", ["draw"], max_texts).withColumn("before", before)
-    return materialize(first.where(F.col("before") < max_bytes).select("lang", "draw"))
+    first = top_k(lowest, "lang", ["draw"], max_texts).withColumn("before", before)
+    return first.where(F.col("before") < max_bytes).select("lang", "draw")
 
 
 def _count_grams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
