@@ -7,12 +7,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 Batches = Iterable[pa.RecordBatch]
 Kernel = Callable[[pa.Array], pa.Array]
 
 # The arrays that a task derives from text take some twenty times its size.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
+# A batch is held in the executor's native memory and in its Python worker at once.
+BATCH_BYTES = 2**22
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, in a session that sends Python ``BATCH_BYTES`` at a time.
+
+    Spark's default suits narrow rows, not documents. A size that the caller has set is left alone.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return texts
 
 
 def offsets_of(sizes) -> np.ndarray:
@@ -44,6 +60,7 @@ def text_chunks(batches: Batches, size: int = CHUNK_BYTES) -> Iterator[pa.Record
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
         yield from (batch[rows] for rows in runs(ends // size))
+        pa.default_memory_pool().release_unused()
 
 
 def groups(batches: Batches, *keys: str) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from starcast.llm import seed_filter
 from starcast.llm.batches import (
     Batches,
     flattened,
+    in_small_batches,
     list_array,
     offsets_of,
     ranges,
@@ -68,8 +69,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapR
     item_seeds = materialize(_seeds(items, rule).toDF("item", "item_position", "seed"))
 
     bloom = docs.sparkSession.sparkContext.broadcast(seed_filter.build(item_seeds))
+    texts = in_small_batches(docs).select(doc_key(), doc_text())
     excerpts = _numbered(
-        docs.select(doc_key(), doc_text()).mapInArrow(
+        texts.mapInArrow(
             lambda batches: _excerpts(batches, bloom.value, rule),
             f"{DOC_KEY}, first_word bigint, words array<bigint>",
         )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm import ppm
-from starcast.llm.batches import Batches
+from starcast.llm.batches import Batches, in_small_batches
 from starcast.llm.rows import doc_text, unwrapped, wrapped
 from starcast.operators.ranking import top_k
 from starcast.scratch import materialize
@@ -41,7 +41,7 @@ class LanguageModel:
         guessed = wrapped(docs, self._guess().alias("guess"), _has_letter().alias("has_letter"))
         guess = F.when(F.col("has_letter"), F.col("guess"))
         return unwrapped(
-            guessed,
+            in_small_batches(guessed),
             lang_pred=F.coalesce(guess["lang"], F.lit(UNDETERMINED)),
             score=F.coalesce(guess["score"], F.lit(0.0)),
             bits_per_byte=guess["bits_per_byte"],
@@ -58,7 +58,7 @@ class LanguageModel:
         """
         guess = self._guess()
         is_clear = (guess["score"] >= min_score) & (guess["bits_per_byte"] <= max_bits_per_byte)
-        return docs.where(_has_letter() & F.coalesce(is_clear, F.lit(True)))
+        return in_small_batches(docs).where(_has_letter() & F.coalesce(is_clear, F.lit(True)))
 
     def _guess(self) -> Column:
         if not self.languages:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.batches import (
     Batches,
+    in_small_batches,
     list_array,
     mixed,
     offsets_of,
@@ -73,7 +74,7 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
             )
 
     schema = f"{DOC_KEY}, size bigint, fingerprint binary, minhashes array<int>"
-    return texts.mapInArrow(sign, schema)
+    return in_small_batches(texts).mapInArrow(sign, schema)
 
 
 def full_sets(texts: DataFrame, words: int) -> DataFrame:
@@ -86,7 +87,8 @@ def full_sets(texts: DataFrame, words: int) -> DataFrame:
             shingles = list_array(np.concatenate(sets).view(np.int64), offsets)
             yield chunk.drop_columns("text").append_column("shingles", shingles)
 
-    return texts.mapInArrow(shingle, f"{texts.drop('text').schema.toDDL()}, shingles array<bigint>")
+    schema = f"{texts.drop('text').schema.toDDL()}, shingles array<bigint>"
+    return in_small_batches(texts).mapInArrow(shingle, schema)
 
 
 def local_roots(count: int, linked_to: Callable[[int], np.ndarray]) -> np.ndarray:

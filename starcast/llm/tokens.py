@@ -10,12 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from starcast.llm.batches import Batches, flattened, list_array, ranges, split_words, text_chunks
+from starcast.llm.batches import (
+    BATCH_BYTES,
+    Batches,
+    flattened,
+    in_small_batches,
+    list_array,
+    ranges,
+    split_words,
+    text_chunks,
+)
 from starcast.llm.rows import doc_id, doc_text
 
 TOKEN = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-BYTES_AT_ONCE = 2**23
 
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = f"^(?P<stem>[{_LETTERS}]+)(?P<marks>[!-&(-/:;?]*)$"
@@ -34,13 +41,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def tokenize(batches: Batches) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in text_chunks(batches, BYTES_AT_ONCE):
+        # The more text is encoded at once, the more of its words are repeats.
+        for chunk in text_chunks(batches, BATCH_BYTES):
             encoder = encoder or _Encoder(definition.value)
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(chunk["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
-    return docs.select(doc_id(), doc_text()).mapInArrow(tokenize, _PIECES)
+    return in_small_batches(docs).select(doc_id(), doc_text()).mapInArrow(tokenize, _PIECES)
 
 
 class _Encoder:
