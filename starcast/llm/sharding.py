@@ -32,7 +32,7 @@ def assign_shards(
         raise ValueError("There must be at least one shard")
     keyed = wrapped(rows, F.struct(F.col(stratum).alias("name")).alias("stratum"))
     keyed = keyed.withColumn("key", _fingerprint(rows.schema, seed))
-    keys = materialize(keyed.select("stratum", "key", F.monotonically_increasing_id().alias("copy")))
+    keys = materialize(keyed.selectExpr("stratum", "key", "monotonically_increasing_id() AS copy"))
     places = _cut(_interleaved(keys), max(keys.count(), 1), shards)
     placed = keyed.select("key", "row").dropDuplicates(["key"]).join(places.hint("merge"), "key")
     return unwrapped(placed, shard=F.col("shard"), slot=F.col("slot"))
@@ -51,7 +51,8 @@ def _fingerprint(schema: StructType, seed: int) -> Column:
         nested = isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType))
         parts += [value.isNull(), F.to_json(value) if nested else value]
     halves = (F.xxhash64(F.lit(seed), F.lit(half), *parts).alias(half) for half in ("high", "low"))
-    return F.struct(*halves)
+    # With the very type that it has when read back, joining on it takes no further shuffle.
+    return F.struct(*halves).cast("struct<high: bigint, low: bigint>")
 
 
 def _interleaved(keys: DataFrame) -> DataFrame:
