@@ -4,6 +4,7 @@
 ``user`` and ``business`` codes, the user's ``history`` and the business's two means.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -30,6 +31,8 @@ from starcast.session import concurrently, hot_key_rows, tile_rows
 
 # Below this many candidates per cell, as in a micro-batch, most of the matrix plays no part.
 SMALL_DEMAND = 0.01
+# Shortlists take some passes over the cells, which pay above this many candidates per cell.
+LARGE_DEMAND = 10
 
 
 class _Demand(NamedTuple):
@@ -99,7 +102,7 @@ class NeighborSearch:
 
         Ties go to the lower id and no weight exceeds 1. So if ``k`` of a history's lowest ids have
         weight 1, nothing else can enter the list. The requests that this does not settle are then
-        weighed against a shortlist, or against the whole history if that is no longer.
+        searched in full.
         """
         cells, limit = self.matrix.cells, tile_rows(self.matrix.spark)
         is_busy = F.col("history") > limit
@@ -111,15 +114,22 @@ class NeighborSearch:
         unsettled = materialize(requests.where(is_busy).join(settled, "request", "left_anti"))
         if unsettled.isEmpty():
             return first_try
-
-        found = [first_try.join(unsettled, "request", "left_anti")]
-        unsettled, is_narrow = with_reach(unsettled, cells), F.col("reach") + k < F.col("history")
-        if not (wide := unsettled.where(~is_narrow)).isEmpty():
-            found.append(self._best_among(wide, _Demand.of(wide), busy, k))
-        if not (narrow := unsettled.where(is_narrow)).isEmpty():
+        others = first_try.join(unsettled, "request", "left_anti")
+        return reduce(DataFrame.unionByName, self._best_of_all(unsettled, busy, k), others)
+
+    def _best_of_all(self, requests: DataFrame, busy: DataFrame, k: int) -> Iterator[DataFrame]:
+        """The parts of the result: from shortlists where they pay, else from whole histories."""
+        cells, demand = self.matrix.cells, _Demand.of(requests)
+        if demand.candidates <= LARGE_DEMAND * self.matrix.cell_count:
+            yield self._best_among(requests, demand, busy, k)
+            return
+        requests, is_narrow = with_reach(requests, cells), F.col("reach") + k < F.col("history")
+        if not (wide := requests.where(~is_narrow)).isEmpty():
+            yield self._best_among(wide, _Demand.of(wide), busy, k)
+        if not (narrow := requests.where(is_narrow)).isEmpty():
             listed = shortlists(narrow, cells, self.similarity.mean, k)
-            found.append(self._best_among(narrow, _Demand.of(narrow), busy, k, listed))
-        return reduce(DataFrame.unionByName, found)
+            demand = _Demand.of(narrow)._replace(candidates=listed.count())
+            yield self._best_among(narrow, demand, busy, k, listed)
 
     def _best_among(
         self,
