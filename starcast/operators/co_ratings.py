@@ -64,7 +64,7 @@ def sums_covering(
     limit = tile_rows(matrix.spark)
     is_busy = F.col("history") > limit
     co_ratings = _joined_around(matrix.cells.where(~is_busy), targets, matrix.self_join_size(limit))
-    co_ratings, _ = sift(co_ratings, pairs, BUSINESS_PAIR, pair_rows)
+    co_ratings, _ = sift(co_ratings, pairs, BUSINESS_PAIR, pair_rows, coarse=True)
     if matrix.longest_history > limit:
         wanted = pairs.select(*BUSINESS_PAIR).where("business_a < business_b").distinct()
         co_ratings = co_ratings.unionByName(probe(matrix.cells.where(is_busy), materialize(wanted)))

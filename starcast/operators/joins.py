@@ -29,7 +29,8 @@ MAX_SLICES = 2048
 MAX_HASHED_ROWS = 1_000_000
 # Bounds the 64-bit words of a broadcast Bloom filter, and the keys beyond which it is too full.
 FILTER_WORDS = 2**19
-MAX_FILTERED_KEYS = 16 * FILTER_WORDS
+KEYS_PER_WORD = 16
+MAX_FILTERED_KEYS = KEYS_PER_WORD * FILTER_WORDS
 
 Keys = str | Sequence[str]
 
@@ -64,17 +65,23 @@ def narrowed(table: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
 
 
 def sift(
-    rows: DataFrame, wanted: DataFrame, keys: Keys, wanted_rows: float | None = None
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Keys,
+    wanted_rows: float | None = None,
+    coarse: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Without shuffling ``rows``, split them into those that may match ``wanted`` and the rest.
 
     The first part holds every match and some other rows: the more, the larger ``wanted`` is. Its
-    rows are counted unless ``wanted_rows`` bounds them.
+    rows are counted unless ``wanted_rows`` bounds them. A ``coarse`` filter is quicker to build but
+    passes up to a sixth of the other rows, which suits narrow ones.
     """
-    if (wanted.count() if wanted_rows is None else wanted_rows) > MAX_FILTERED_KEYS:
+    count = wanted.count() if wanted_rows is None else wanted_rows
+    if count > MAX_FILTERED_KEYS:
         return rows, rows.limit(0)
     digest = F.xxhash64(*as_list(keys))
-    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    word = F.pmod(digest, F.lit(int(count / KEYS_PER_WORD) + 1 if coarse else FILTER_WORDS))
     places = [F.shiftrightunsigned(digest, shift).cast("int") % 64 for shift in (40, 46, 52)]
     first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
