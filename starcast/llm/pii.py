@@ -36,15 +36,17 @@ def replace_pii(
 ) -> DataFrame:
     """Every row with surrogates in ``text``, and the number of mentions in ``n_replaced``.
 
-    Found are e-mail and IPv4 addresses, phone, card and social security numbers, secrets, and names
-    that follow a title or start with one of the ``given_names``. The same key and corpus give the
-    same result. A text that is null, empty or free of these stays as it is. Ids may be null or
-    repeat, and an empty table gives no rows. Other columns stay, except one called ``n_replaced``.
+    Found are e-mail, IP and MAC addresses, IBANs, phone, card and social security numbers, secrets,
+    and names that follow a title or start with one of the ``given_names``. The same key and corpus
+    give the same result.
+
+    A text that is null, empty or free of these stays as it is. Ids may be null or repeat, and an
+    empty table gives no rows. Other columns stay, except one called ``n_replaced``.
     """
     trades = _traded_names(given_names, key)
     kinds = [*pii_kinds.STRUCTURED, pii_kinds.person(list(trades))]
     either = "|".join(f"(?:{kind.lead}){kind.value}" for kind in kinds)
-    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{either})"
+    pattern = f"(?<!{pii_kinds.WORD_CHARACTER})(?:{either})"
 
     found = docs.select(
         doc_key(),
@@ -86,6 +88,8 @@ def _by_kind(kinds: Sequence[Kind], value: Callable[[Kind], Column]) -> Column:
 def _parts(mentions: DataFrame, kinds: Sequence[Kind], trades: Mapping[str, str]) -> DataFrame:
     """Cut mentions into parts. An entity has a ``kind``; any other part's ``text`` is final."""
     mention = F.col("mention")
+    titles = *pii_kinds.TITLES, *pii_kinds.CASELESS_TITLES
+    trades = {**{name.upper(): other.upper() for name, other in trades.items()}, **trades}
 
     def part(kind: Column | str | None, text: Column) -> Column:
         return F.struct(F.lit(kind).cast("string").alias("kind"), text.alias("text"))
@@ -98,7 +102,7 @@ def _parts(mentions: DataFrame, kinds: Sequence[Kind], trades: Mapping[str, str]
     def name_part(word: Column) -> Column:
         others = F.map_from_arrays(F.lit(list(trades)), F.lit(list(trades.values())))
         traded = F.try_element_at(others, word)
-        is_entity = word.rlike(r"\p{L}") & ~word.isin(*pii_kinds.TITLES) & traded.isNull()
+        is_entity = word.rlike(r"\p{L}") & ~word.isin(*titles) & traded.isNull()
         return part(F.when(is_entity, names.name), F.coalesce(traded, word))
 
     *structured, names = kinds

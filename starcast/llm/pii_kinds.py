@@ -27,6 +27,8 @@ GIVEN_NAMES = {
 
 # Forms of address that announce a name. They stay, and with them the gender that they show.
 TITLES = ("Dr", "Frau", "Herr", "Miss", "Mlle", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra")
+# Mr and Mrs in Arabic and Hindi. Without capitals, only the next word is known to be a name.
+CASELESS_TITLES = ("السيد", "السيدة", "श्री", "श्रीमती")
 
 # Endings of Russian, Polish and Greek family names that show the bearer's gender.
 GENDERED_ENDING = "(?:[оеё]ва?|ина?|ский|ская|[oe]va?|sk[ia]|ος|ης|ας|ου)$"
@@ -39,13 +41,28 @@ ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстх"),
     ("[αεηιουωάέήίόύώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    (r"[\p{IsArabic}&&\p{L}]", "بتجحدرزسشصعفقكلمنهوي"),
+    (r"\p{IsArmenian}", "աբգդեզթիլկհմնոպսվտր"),
+    (r"[\p{IsDevanagari}&&\p{L}]", "कगचजतदनपबमयरलवशसह"),
+    (r"\p{IsGeorgian}", "აბგდევზთიკლმნოპრსტუ"),
+    (r"\p{IsHan}", "山川田中本木林森高石井村明文安平"),
+    (r"\p{IsHangul}", "강김민박서수영오윤이임장정조준지최한"),
+    (r"[\p{IsHebrew}&&\p{L}]", "אבגדהוזחטילסעקרשת"),
+    (r"\p{IsHiragana}", "あいかきこさしたとなのはひまみゆり"),
+    (r"\p{IsKatakana}", "アイカキコサシタトナノハヒマミユリ"),
+    (r"[\p{IsThai}&&\p{L}]", "กคงจชดตทนบปพมยรลวส"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
 
+# No mention starts or ends beside one of these. Caseless scripts may not put spaces around numbers.
+WORD_CHARACTER = r"[\p{LC}\p{N}]"
+
 _NAME_WORD = r"\p{Lu}['’]?\p{L}++"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _LABEL = r"[\p{L}\p{N}-]++"
+_HEXTET = r"(?::\p{XDigit}{1,4}+)"
+_NONZERO_HEX = "1-9a-fA-F"
 
 
 @dataclass(frozen=True)
@@ -71,8 +88,10 @@ def person(given_names: list[str]) -> Kind:
     """
     titled = rf"(?:{'|'.join(TITLES)})\.? {_NAME_WORD}"
     known = rf"(?:{'|'.join(given_names)})(?!\p{{L}})"
-    value = rf"(?=\p{{Lu}})(?:{titled}|{known})(?:[ -]{_NAME_WORD}(?!{_MAILBOX}*+@)){{0,2}}"
-    return Kind("name", "", value, F.lower, _invent_surname, _in_case_of)
+    cased = rf"(?=\p{{Lu}})(?:{titled}|{known})(?:[ -]{_NAME_WORD}(?!{_MAILBOX}*+@)){{0,2}}"
+    letter = r"[\p{Lo}\p{M}]"
+    caseless = rf"(?=\p{{Lo}})(?<!{letter})(?:{'|'.join(CASELESS_TITLES)}) \p{{Lo}}{letter}++"
+    return Kind("name", "", f"(?:{cased}|{caseless})", F.lower, _invent_surname, _in_case_of)
 
 
 def _draw(seed: Column, index: Column, choices: Column) -> Column:
@@ -136,19 +155,33 @@ def _invent_card(number: Column, seed: Column) -> Column:
     return let(F.concat(F.substring(number, 1, 1), _invent_digits(middle, seed)), with_check_digit)
 
 
-def _digits_of(mention: Column) -> Column:
-    return F.regexp_replace(mention, r"\D", "")
+def _invent_iban(account: Column, seed: Column) -> Column:
+    """An account of the same country and length, with valid check digits (ISO 7064, mod 97-10)."""
+    country = F.substring(account, 1, 2)
+
+    def fold(rest: Column, character: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    def with_check_digits(body: Column) -> Column:
+        rest = F.aggregate(F.split(F.concat(body, country, F.lit("00")), ""), F.lit(0), fold)
+        return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+    return let(_scrambled(F.substr(account, F.lit(5)), seed, ((r"\d", digits),)), with_check_digits)
 
 
-def _in_layout_of(mention: Column, number: Column) -> Column:
+def _digits_of(mention: Column, kept: str = "0-9") -> Column:
+    return F.regexp_replace(mention, f"[^{kept}]", "")
+
+
+def _in_layout_of(mention: Column, number: Column, filled: str = "0-9") -> Column:
     """Fill the mention's digits from the right. Digits that are left over go in front."""
 
     def fill(character: Column, index: Column) -> Column:
-        from_right = F.length(_digits_of(F.substr(mention, index + 1)))
+        from_right = F.length(_digits_of(F.substr(mention, index + 1), filled))
         digit = F.substring(number, -from_right, 1)
-        return F.when(character.rlike(r"\d"), digit).otherwise(character)
+        return F.when(character.rlike(f"[{filled}]"), digit).otherwise(character)
 
-    spare = F.length(number) - F.length(_digits_of(mention))
+    spare = F.length(number) - F.length(_digits_of(mention, filled))
     return F.concat(F.left(number, spare), _each_character(mention, fill))
 
 
@@ -160,6 +193,23 @@ def _in_case_of(mention: Column, surrogate: Column) -> Column:
     return _each_character(surrogate, cased)
 
 
+def _hexadecimal(name: str, lead: str, value: str) -> Kind:
+    """An address whose zeros stay, so that its short and long spellings remain one address."""
+
+    def render(mention: Column, surrogate: Column) -> Column:
+        cased = F.when(mention == F.lower(mention), surrogate).otherwise(F.upper(surrogate))
+        return _in_layout_of(mention, cased, _NONZERO_HEX)
+
+    return Kind(
+        name,
+        lead,
+        rf"(?=[0:]{{0,34}}+[{_NONZERO_HEX}]){value}(?!:?{WORD_CHARACTER})",
+        lambda address: F.lower(_digits_of(address, _NONZERO_HEX)),
+        lambda address, seed: _scrambled(address, seed, ((".", "123456789abcdef"),)),
+        render,
+    )
+
+
 # Where two kinds match at the same place, the earlier one wins.
 STRUCTURED = (
     Kind(
@@ -186,10 +236,24 @@ STRUCTURED = (
         _invent_address,
         lambda _, surrogate: surrogate,
     ),
+    _hexadecimal(
+        "ipv6_address",
+        r"[23]\p{XDigit}{3}|(?i:fd\p{XDigit}{2}|fe80)",
+        rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,6}}:{_HEXTET}{{1,6}})",
+    ),
+    _hexadecimal("mac_address", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
+    Kind(
+        "iban",
+        "",
+        r"[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d{4}){2,7}(?: ?\d{1,3})?" + f"(?!{WORD_CHARACTER})",
+        lambda account: F.replace(account, F.lit(" ")),
+        _invent_iban,
+        lambda mention, account: _in_layout_of(mention, _digits_of(account)),
+    ),
     Kind(
         "card",
         "",
-        r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?![\p{L}\p{N}])",
+        r"\d{4}(?:\d{11,12}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})" + f"(?!{WORD_CHARACTER})",
         _digits_of,
         _invent_card,
         _in_layout_of,
