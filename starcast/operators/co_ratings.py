@@ -37,7 +37,7 @@ def all_co_ratings(matrix: RatingMatrix) -> DataFrame:
 def co_ratings_of(matrix: RatingMatrix, businesses: DataFrame) -> DataFrame:
     """The rows of :func:`all_co_ratings` that involve a ``business_id`` of ``businesses``."""
     targets = businesses.selectExpr("business_id AS business")
-    return _joined_around(_by_id(matrix), targets, matrix.self_join_size())
+    return around(_by_id(matrix), targets, matrix.self_join_size())
 
 
 def sum_up(co_ratings: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def sums_covering(
     """
     limit = tile_rows(matrix.spark)
     is_busy = F.col("history") > limit
-    co_ratings = _joined_around(matrix.cells.where(~is_busy), targets, matrix.self_join_size(limit))
+    co_ratings = around(matrix.cells.where(~is_busy), targets, matrix.self_join_size(limit))
     co_ratings, _ = sift(co_ratings, pairs, BUSINESS_PAIR, pair_rows, coarse=True)
     if matrix.longest_history > limit:
         wanted = pairs.select(*BUSINESS_PAIR).where("business_a < business_b").distinct()
@@ -128,7 +128,8 @@ def probe(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     return _ascending(raters.join(_side(cells, "b"), ["user", "business_b"]))
 
 
-def _joined_around(cells: DataFrame, targets: DataFrame, size: JoinSize) -> DataFrame:
+def around(cells: DataFrame, targets: DataFrame, size: JoinSize | None = None) -> DataFrame:
+    """The rows of :func:`among` that involve a ``business`` of ``targets``."""
     flags = targets.select("business").distinct().withColumn("is_target", F.lit(True))
     cells = lookup(cells, flags, "business")
     sides = _side(cells.where("is_target"), "a"), _side(cells, "b", "is_target")

@@ -71,24 +71,33 @@ def rating_stats(ratings: DataFrame, key: str, cells: DataFrame | None = None) -
     ``cell_mean`` averages the cells. Pass ``cells`` if they are already computed.
     """
     cells = latest_stars(ratings) if cells is None else cells
-    tallies = (
+    tallies = star_tallies(ratings, key, cells)
+    return tallies.groupBy(key).agg(
+        F.sum("rating_rows").alias("rating_rows"),
+        F.sum("cells").alias("cells"),
+        F.sort_array(F.collect_list("stars")).alias("distinct_stars"),
+        *both_means(),
+    )
+
+
+def star_tallies(ratings: DataFrame, key: str, cells: DataFrame) -> DataFrame:
+    """Per user or business and value of ``stars``, the ``rating_rows`` and ``cells`` with it."""
+    return (
         usable(ratings)
         .selectExpr(key, "stars", "1 AS rating_rows", "0 AS cells")
         .unionByName(cells.selectExpr(key, "stars", "0 AS rating_rows", "1 AS cells"))
         .groupBy(key, "stars")
         .agg(F.sum("rating_rows").alias("rating_rows"), F.sum("cells").alias("cells"))
     )
+
+
+def both_means() -> list[Column]:
+    """``distinct_mean`` and ``cell_mean``, as aggregates over :func:`star_tallies`."""
     # Cells that are all alike must equal their mean to the last bit, or they would seem to vary.
     cell_mean = F.expr(
         "if(count_if(cells > 0) = 1, max_by(stars, cells), sum(stars * cells) / sum(cells))"
     )
-    return tallies.groupBy(key).agg(
-        F.sum("rating_rows").alias("rating_rows"),
-        F.sum("cells").alias("cells"),
-        F.sort_array(F.collect_list("stars")).alias("distinct_stars"),
-        F.avg("stars").alias("distinct_mean"),
-        cell_mean.alias("cell_mean"),
-    )
+    return [F.avg("stars").alias("distinct_mean"), cell_mean.alias("cell_mean")]
 
 
 def nest(rows: DataFrame, keys: list[str], **lists: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """DuckDB SQL for the final results of :mod:`starcast.plans.replays`."""
 
-from starcast.plans.site_sql import CELLS, IS_COLD, IS_USABLE, REQUESTS, RMSE, predictions
+from starcast.plans.site_sql import (
+    CELLS,
+    IS_COLD,
+    IS_USABLE,
+    REQUESTS,
+    RMSE,
+    cell_means,
+    pair_sums,
+    predictions,
+)
 
 _EVENTS = f"""(
     SELECT DISTINCT *, make_timestamp(epoch_us(rated_at))::date AS rated_on
@@ -12,6 +21,14 @@ _ROWS_AND_EVENTS = f"""(
     UNION ALL SELECT user_id, business_id, stars, true FROM {_EVENTS}
 )"""
 
+_RATINGS_THEN_EVENTS = f"""(
+    SELECT *, row_number() OVER (ORDER BY is_event, rated_at NULLS FIRST, number) AS seq FROM (
+        SELECT user_id, business_id, stars, true AS is_event, rated_at, event_id AS number
+        FROM {_EVENTS}
+        UNION ALL SELECT user_id, business_id, stars, false, NULL, seq FROM ratings
+    )
+)"""
+
 STREAM_RATING_UPSERT = f"""
 SELECT * FROM (
     SELECT user_id, business_id, stars, event_id, rated_at FROM {_EVENTS}
@@ -59,6 +76,13 @@ FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.business_id < b.busines
 GROUP BY 1, 2 HAVING gained > 0
 """
 
+STREAM_SIMILARITY_REFRESH = f"""
+SELECT business_a, business_b, c.co_raters, c.weight AS weight_cells, d.weight AS weight_distinct
+FROM ({pair_sums(_RATINGS_THEN_EVENTS, cell_means)}) c
+JOIN ({pair_sums(_RATINGS_THEN_EVENTS)}) d USING (business_a, business_b)
+WHERE business_a < business_b
+"""
+
 STREAM_CF_SCORING = f"""
 SELECT * FROM ({REQUESTS}) JOIN ({predictions()}) USING (user_id, business_id)
 """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.functions.weights import CELL_MEAN, DISTINCT_MEAN, DefaultVotes, Similarity
+from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.operators import estimates, similarity
 from starcast.plans.site import Site
 
@@ -14,11 +14,7 @@ def co_rating_moments(spark: SparkSession, folder: str) -> DataFrame:
 
 def pearson_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """The Pearson weight of every two co-rated businesses, under both kinds of mean."""
-    return similarity.similarity_table(
-        Site(spark, folder).matrix,
-        weight_cells=Similarity(CELL_MEAN),
-        weight_distinct=Similarity(DISTINCT_MEAN),
-    )
+    return similarity.similarity_table(Site(spark, folder).matrix, **similarity.BOTH_SIMILARITIES)
 
 
 def default_voting_similarity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Each stream gets its input shuffled over several batches and is stopped twice on the way."""
 
 import random
+from datetime import datetime
+from itertools import combinations
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,11 +13,14 @@ from pyspark.errors import StreamingQueryException
 from starcast.models.boosted_model import BoostedModel
 from starcast.operators import co_ratings
 from starcast.operators.item_cf import ItemCF
+from starcast.operators.similarity import BOTH_SIMILARITIES
 from starcast.plans import filtering_sql, replays, replays_sql, site_sql
 from starcast.plans.site import Site
 from starcast.schemas import FEATURES, FEED, RATINGS
 from starcast.sources.tables import stream_parquet
 from starcast.streaming import feed, scoring
+from starcast.streaming.similarities import LiveSimilarities
+from tests.brute_force import Ratings
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -75,6 +80,7 @@ def run_with_stops(job, rows: pa.Table, schema: str, folder, monkeypatch):
         (feed.BusinessMeans, "STREAM_BUSINESS_MEANS"),
         (feed.ColdStartExits, "STREAM_COLD_START_EXITS"),
         (feed.CoRaterCounts, "STREAM_CO_RATER_COUNTS"),
+        (LiveSimilarities, "STREAM_SIMILARITY_REFRESH"),
         (feed.TrendingBusinesses, "STREAM_TRENDING_BUSINESSES"),
         (scoring.DailyAccuracy, "STREAM_DAILY_RMSE"),
     ],
@@ -130,6 +136,45 @@ def test_one_event_probes_only_the_cells_of_its_businesses(spark, tmp_path, monk
     assert probed == [3]
 
 
+def rebuilt_similarities(rows) -> list[tuple]:
+    ratings, kinds = Ratings(rows), BOTH_SIMILARITIES.values()
+    return [
+        (a, b, len(first & second), *(ratings.weight(a, b, kind) for kind in kinds))
+        for (a, first), (b, second) in combinations(sorted(ratings.audiences.items()), 2)
+        if first & second
+    ]
+
+
+def test_similarities_equal_a_rebuild_after_every_batch(spark, tmp_path, monkeypatch):
+    rows = [("u1", "a", 1.0), ("u2", "a", 5.0), ("u3", "a", 4.0), ("u1", "b", 2.0)]
+    rows += [("u2", "b", 3.0), ("u3", "b", 5.0), ("far", "x", 1.0), ("far", "y", 2.0)]
+    job = LiveSimilarities(spark, str(tmp_path), rating_rows(spark, rows))
+    job.table.replace(job.initial_rows())
+    # The swap leaves both means as they were. The late event loses, yet moves the distinct mean.
+    swap, late = [("u1", "a", 5.0), ("u2", "a", 1.0)], [("u1", "a", 2.0)]
+    noon = datetime(2025, 3, 1, 12)
+    swapping = [(number, *row, noon, noon) for number, row in enumerate(swap)]
+    steps = [
+        (swapping, job.tallies, rows + swap),
+        ([(9, *late[0], None, noon), *swapping], job.cells, rows + late + swap),
+    ]
+
+    def stop(*_):
+        raise InterruptedError
+
+    for number, (events, stopped_table, in_order) in enumerate(steps):
+        batch = job.transform(frame(spark, events, FEED))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(stopped_table, "upsert", stop)
+            job.apply_batch(batch, f"batch-{number}")
+        job.apply_batch(batch, f"batch-{number}")
+        assert_rows(job.result(), rebuilt_similarities(in_order))
+    tallies = job.tallies.read().where("business_id = 'a'").select("stars", "cells")
+    assert_rows(tallies, [(1.0, 1), (2.0, 0), (4.0, 1), (5.0, 1)])
+    rewritten = (tmp_path / "table").glob("*batch*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in rewritten) == len(steps)
+
+
 def test_the_hybrid_stream_resumes_with_its_first_model(site, predictor, tmp_path):
     spark, model_path, source = site.spark, str(tmp_path / "model"), tmp_path / "requests"
     requests = pq.read_table(f"{site.folder}/validation_pairs.parquet")
