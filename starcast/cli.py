@@ -9,7 +9,7 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from starcast.functions.weights import MEANS, DefaultVotes, Similarity
-from starcast.jobs import ingest, merge, predict
+from starcast.jobs import ingest, merge, predict, retrain
 from starcast.jobs.predict import Report
 from starcast.models.boosting import BoostingSettings
 from starcast.operators.blending import CF_SHARE
@@ -22,7 +22,7 @@ from starcast.session import build_session
 from starcast.sources.files import read_lines
 from starcast.sources.outputs import Output, publish_table
 from starcast.sources.tables import stream_parquet
-from starcast.streaming import feed, scoring
+from starcast.streaming import feed, scoring, similarities
 from starcast.streaming.job import StreamingJob
 
 PROFILE_KINDS = {"users": USER, "businesses": BUSINESS}
@@ -32,6 +32,7 @@ FEED_JOBS = {
     "business-means": feed.BusinessMeans,
     "cold-start-exits": feed.ColdStartExits,
     "co-raters": feed.CoRaterCounts,
+    "similarities": similarities.LiveSimilarities,
 }
 PREDICTING_JOBS = {"daily-rmse": scoring.DailyAccuracy, "item-cf": scoring.FilteringAnswers}
 
@@ -42,6 +43,8 @@ PATH_HELP = {
     "pairs_file": "headed CSV of user, business and, optionally, the true stars",
     "rating_files": "delivered CSV files of ratings",
     "pair_files": "delivered CSV files of pairs to score",
+    "user_files": "delivered JSON Lines files of user profiles",
+    "business_files": "delivered JSON Lines files of business profiles",
     "delivery": "delivered text files; later file names win",
     "tables": "folder of Parquet tables",
     "source": "folder in which Parquet files of events or requests arrive",
@@ -85,6 +88,14 @@ def train(spark: SparkSession, args: Namespace) -> Report:
     return predict.train_model(spark, *paths, _boosting(args), args.multi_line)
 
 
+def retrain_model(spark: SparkSession, args: Namespace) -> Report:
+    """Retrain with a delivery, and replace the stored model if the new one validates better."""
+    files = args.rating_files, args.user_files, args.business_files
+    delivery = retrain.Delivery(*(read_lines(spark, path) for path in files))
+    site, paths = Site(spark, args.tables), (args.model, args.output)
+    return retrain.retrain_and_promote(site, delivery, *paths, _boosting(args)).report
+
+
 def score(spark: SparkSession, args: Namespace) -> Report:
     """Score delivered pairs with a stored model."""
     features, counts = predict.read_features(spark, args.training_folder)
@@ -186,6 +197,8 @@ def build_parser() -> ArgumentParser:
     command("boosted", boosted, "training_folder pairs_file output", trees, csv)
     command("hybrid", hybrid, "training_folder pairs_file output", trees, blended, csv)
     command("train", train, "training_folder model", trees, csv)
+    delivery = "rating_files user_files business_files"
+    command("retrain", retrain_model, f"tables {delivery} model output", trees)
     command("score", score, "model training_folder pair_files output")
     command("evaluate", evaluate, "predictions pairs_file", csv)
     command("superseded", superseded, "output")
