@@ -2,8 +2,9 @@
 
 A seed is the hash of the words under the ones of a mask, so a replaced word under a zero does not
 change it (Ma, Tromp and Li, 2002). The corpus is read once. A Bloom filter of the benchmark's seeds
-leaves only short excerpts of it, whose seeds are then joined to the benchmark's. Each hit aligns an
-excerpt with an item, and the words along that alignment are compared.
+leaves only short excerpts of it. Equal excerpts are folded into one *passage*, so a leak that was
+copied a million times is examined once. The passages' seeds are joined to the benchmark's. Each hit
+aligns a passage with an item, and the words along that alignment are compared.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,7 @@ from starcast.llm.rows import DOC_KEY, doc_key, doc_text, unwrapped, wrapped
 from starcast.operators.joins import annotate, lookup, tiled_join
 from starcast.scratch import materialize
 
+_DIGEST = ["high", "low"]
 _ALIGNMENT = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("matched", pa.int64())])
 
 
@@ -70,21 +72,24 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapR
 
     bloom = docs.sparkSession.sparkContext.broadcast(seed_filter.build(item_seeds))
     texts = in_small_batches(docs).select(doc_key(), doc_text())
-    excerpts = _numbered(
-        texts.mapInArrow(
-            lambda batches: _excerpts(batches, bloom.value, rule),
-            f"{DOC_KEY}, first_word bigint, words array<bigint>",
-        )
+    excerpts = texts.mapInArrow(
+        lambda batches: _excerpts(batches, bloom.value, rule),
+        f"{DOC_KEY}, first_word bigint, words array<bigint>",
     )
+    digest = {half: F.xxhash64(F.lit(half), "words") for half in _DIGEST}
+    excerpts = materialize(excerpts.withColumns(digest))
+    passages = _numbered(excerpts.select(*_DIGEST, "words").distinct())
+
     alignments = materialize(
-        tiled_join(_seeds(excerpts, rule), item_seeds, "seed")
+        tiled_join(_seeds(passages, rule), item_seeds, "seed")
         .groupBy("number", "item")
         .agg(F.collect_set(F.col("position") - F.col("item_position")).alias("shifts"))
     )
     pairs = lookup(alignments, items.toDF("item", "item_id", "item_words"), "item", "inner")
-    found = pairs.join(excerpts, "number").select(
-        "doc_key", "item_id", "first_word", F.inline(_verified(rule))
+    verified = materialize(
+        pairs.join(passages, "number").select(*_DIGEST, "item_id", F.inline(_verified(rule)))
     )
+    found = tiled_join(excerpts.drop("words"), verified, _DIGEST).drop(*_DIGEST)
     in_document = {name: F.col(name) + F.col("first_word") for name in ("start", "stop")}
     return found.withColumns(in_document).drop("first_word").distinct()
 

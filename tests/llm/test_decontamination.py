@@ -61,6 +61,24 @@ def test_an_overlap_tells_where_it_is_despite_case_and_punctuation(spark):
     assert_rows(found.drop("doc_key"), [(9, 400_000, 400_017, 16)])
 
 
+def test_a_much_copied_leak_is_examined_once_and_found_everywhere(spark, as_if_large, monkeypatch):
+    seeded, seeds = [], decontamination._seeds
+
+    def counting(texts, rule):
+        seeded.append(texts.count())
+        return seeds(texts, rule)
+
+    monkeypatch.setattr(decontamination, "_seeds", counting)
+    starts = range(20, 80)
+    docs = documents(spark, [(start, "filler " * start + QUESTION) for start in starts])
+    found = decontamination.overlaps(docs, benchmark(spark, [(8, QUESTION), (9, QUESTION)]))
+    assert_rows(
+        found.select("doc_key.doc_id", "item_id", "start", "stop"),
+        [(start, item, start, start + 17) for start in starts for item in (8, 9)],
+    )
+    assert seeded == [2, 1]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     first, second = QUESTION.split(" number ")
     leaks = [(None, QUESTION), (1, QUESTION), (1, QUESTION)]
