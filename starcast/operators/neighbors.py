@@ -63,12 +63,18 @@ class NeighborSearch:
 
     def nearest(self, requests: DataFrame, k: int) -> DataFrame:
         """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights."""
-        demand = _Demand.of(requests)
-        is_small = demand.candidates < SMALL_DEMAND * self.matrix.cell_count
-        search = self._focused_on(requests) if is_small else self
-        if demand.longest_history > tile_rows(self.matrix.spark):
-            return search._lowest_ids_first(requests, demand, k)
-        return search._best_among(requests, demand, search.matrix.cells, k)
+        is_busy = F.col("history") > tile_rows(self.matrix.spark)
+        candidates = dict(requests.groupBy(is_busy).agg(F.sum("history")).collect())
+        ordinary, count = requests.where(~is_busy), candidates.get(False, 0)
+        parts = []
+        if True in candidates:
+            busy = requests.where(is_busy)
+            search = self._sized_for(busy, candidates[True])
+            parts.append(search._lowest_ids_first(busy, _Demand.of(busy), k))
+        if count or not parts:
+            tiles = self._sized_for(ordinary, count).matrix.tiles(self.similarity.mean)
+            parts.append(tiles.nearest(ordinary, count, self.similarity, k))
+        return reduce(DataFrame.unionByName, parts)
 
     def needed_weights(self, requests: DataFrame) -> DataFrame:
         """Each ``(business, neighbor)`` that a request calls for, with its weight and its rule."""
@@ -91,6 +97,10 @@ class NeighborSearch:
             "coalesce(weight, mean_ratio) AS weight",
         )
 
+    def _sized_for(self, requests: DataFrame, candidates: int) -> "NeighborSearch":
+        is_small = candidates < SMALL_DEMAND * self.matrix.cell_count
+        return self._focused_on(requests) if is_small else self
+
     def _focused_on(self, requests: DataFrame) -> "NeighborSearch":
         """A search over just the businesses that the requests compare; the rest is only scanned."""
         rated = lookup(self.matrix.cells, requests.select("user").distinct(), "user", "left_semi")

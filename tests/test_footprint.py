@@ -2,19 +2,22 @@
 
 import random
 import re
-from itertools import combinations
+from dataclasses import replace
+from itertools import combinations, product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starcast.functions import tiles
+from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.operators import similarity
+from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
 from starcast.session import TILE_ROWS
 from tests.brute_force import Ratings
-from tests.support import assert_rows, rating_rows, session_settings
+from tests.support import assert_rows, frame, rating_rows, session_settings
 
 _draw = random.Random(1)
 ROWS = [
@@ -24,6 +27,8 @@ ROWS = [
 ]
 EXPECTED = Ratings(ROWS)
 KIND = similarity.CELL_SIMILARITY
+PAIRS = "user_id string, business_id string"
+REQUESTS = list(product(EXPECTED.baskets, sorted(EXPECTED.audiences)[:20]))
 
 SHUFFLE = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w+), rowCount=([^,)]+)"
 UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -73,3 +78,10 @@ def test_the_similarity_table_shuffles_no_pairs(matrix, small_tiles, footprint):
     table = materialize(similarity.similarity_table(matrix, weight=KIND))
     assert_rows(table, [(*pair, *rest) for pair, rest in similarities(EXPECTED, KIND).items()])
     assert max(footprint.rows) <= len(ROWS)
+
+
+def test_predictions_shuffle_no_row_per_candidate(spark, matrix, small_tiles, footprint):
+    settings = replace(STANDALONE, neighbors=7, similarity=Similarity(default_votes=DefaultVotes()))
+    scores = materialize(ItemCF(matrix, settings).predict(frame(spark, REQUESTS, PAIRS)))
+    assert_rows(scores, [(*pair, *EXPECTED.predict(*pair, settings)) for pair in REQUESTS])
+    assert max(footprint.rows) <= len(ROWS) + len(REQUESTS)
