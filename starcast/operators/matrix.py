@@ -6,44 +6,39 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import MEANS
+from starcast.operators.coding import code_businesses, code_users
 from starcast.operators.joins import JoinSize, lookup, lookup_each
 from starcast.operators.pair_tiles import PairTiles
-from starcast.operators.ratings import latest_stars, rating_stats
 from starcast.schemas import PAIR
-from starcast.scratch import materialize, materialize_all
+from starcast.scratch import materialize
 from starcast.session import concurrently
 
 
 class RatingMatrix:
-    """Four materialized tables made from rating rows.
+    """Five tables, cheap to read again, made from rating rows.
 
     * ``by_id``: ``user_id``, ``business_id`` and ``stars`` of each cell.
     * ``users``: ``user_id``, ``user``, ``history`` (the number of cells) and both means.
     * ``businesses``: ``business_id``, ``business``, ``raters`` (likewise) and both means.
     * ``cells``: ``user``, ``business``, ``stars``, ``history``, ``raters`` and both business means.
+    * ``ratings``: ``user``, ``business`` and ``stars`` of each value given, perhaps repeatedly, and
+      on request its ``seq``. One row of each pair ``is_cell``.
 
     ``user`` and ``business`` are integer codes that keep the shuffles of pairs narrow. Business
     codes sort like the ids, so ties can be broken on them.
     """
 
-    def __init__(self, ratings: DataFrame):
-        self.spark = ratings.sparkSession
-        self.by_id = materialize(latest_stars(ratings))
-        self.users, self.businesses = materialize_all(
-            rating_stats(ratings, "user_id", self.by_id)
-            .selectExpr("user_id", "cells AS history", *MEANS)
-            .withColumn("user", F.monotonically_increasing_id()),
-            rating_stats(ratings, "business_id", self.by_id)
-            .selectExpr("business_id", "cells AS raters", *MEANS)
-            .orderBy("business_id")
-            .withColumn("business", F.monotonically_increasing_id()),
-        )
-        sides = {"business_id": self.businesses, "user_id": self.users.drop(*MEANS)}
-        self.cells, self._lengths = concurrently(
+    def __init__(self, ratings: DataFrame, keep_seq: bool = False):
+        self.spark, seq = ratings.sparkSession, ["seq"] if keep_seq else []
+        by_user, self.users = code_users(ratings, seq)
+        (rows, self.businesses), self._lengths = concurrently(
             self.spark,
-            lambda: materialize(lookup_each(self.by_id, sides, "inner").drop(*PAIR)),
+            lambda: code_businesses(by_user.drop("user_id")),
             lambda: _history_lengths(self.users.selectExpr("history", "history AS cells")),
         )
+        self.by_id = by_user.where("is_cell").select(*PAIR, "stars")
+        self.ratings = rows.select(*seq, "user", "business", "stars", "is_cell")
+        self.cells = rows.where("is_cell").drop("business_id", "is_cell", *seq)
 
     @property
     def longest_history(self) -> int:

@@ -18,6 +18,8 @@ from starcast.filesystem import Folder
 from starcast.session import concurrently
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# With the usual 1 MiB of dictionary, a column of more than 40,000 ids spells out every repeat.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.dictionary.page.size": str(8 * 2**20)}
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 _making_local_folder = Lock()
@@ -66,11 +68,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Folder(spark, path).remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and continue from the written result, if need be in another session."""
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, compact: bool = False
+) -> DataFrame:
+    """Compute ``rows`` now and continue from the written result, if need be in another session.
+
+    A ``compact`` table takes less disk and a little more time, which suits long tables of ids.
+    """
     spark = spark or rows.sparkSession
     path = scratch_path(spark)
-    rows.write.parquet(path)
+    rows.write.options(**(COMPACT_PARQUET if compact else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

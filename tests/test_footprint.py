@@ -15,9 +15,9 @@ from starcast.operators import similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
-from starcast.session import TILE_ROWS
+from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from tests.brute_force import Ratings
-from tests.support import assert_rows, frame, rating_rows, session_settings
+from tests.support import assert_rows, frame, random_ratings, rating_rows, session_settings
 
 _draw = random.Random(1)
 ROWS = [
@@ -85,3 +85,25 @@ def test_predictions_shuffle_no_row_per_candidate(spark, matrix, small_tiles, fo
     scores = materialize(ItemCF(matrix, settings).predict(frame(spark, REQUESTS, PAIRS)))
     assert_rows(scores, [(*pair, *EXPECTED.predict(*pair, settings)) for pair in REQUESTS])
     assert max(footprint.rows) <= len(ROWS) + len(REQUESTS)
+
+
+def test_the_matrix_shuffles_each_rating_twice(spark, footprint):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert RatingMatrix(rating_rows(spark, ROWS)).cell_count == len(ROWS)
+    assert sum(footprint.rows) == 2 * len(ROWS)
+
+
+def test_hot_ids_get_the_same_figures_and_keep_their_order(spark):
+    ratings = rating_rows(spark, random_ratings(seed=2))
+
+    def tables() -> list:
+        matrix = RatingMatrix(ratings)
+        ids = [row.business_id for row in matrix.businesses.orderBy("business").collect()]
+        assert ids == sorted(set(ids))
+        parts = matrix.by_id, matrix.users, matrix.businesses, matrix.with_pair_ids(matrix.cells)
+        return [part.drop("user", "business").collect() for part in parts]
+
+    plain = tables()
+    with session_settings(spark, {HOT_KEY_ROWS: 9}):
+        for with_hot_ids, expected in zip(tables(), plain):
+            assert_rows(with_hot_ids, expected)
