@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
+from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
@@ -107,3 +108,12 @@ def test_hot_ids_get_the_same_figures_and_keep_their_order(spark):
     with session_settings(spark, {HOT_KEY_ROWS: 9}):
         for with_hot_ids, expected in zip(tables(), plain):
             assert_rows(with_hot_ids, expected)
+
+
+def test_normal_equations_are_shuffled_only_for_hot_ids(spark, matrix, footprint):
+    settings = FactorSettings(rank=4, sweeps=1)
+    model = FactorModel.fit(matrix, settings)
+    widest = max(size / rows for size, rows in zip(footprint.bytes, footprint.rows))
+    assert widest < 8 * (settings.rank + 6)
+    with session_settings(spark, {HOT_KEY_ROWS: 5}):
+        assert_rows(FactorModel.fit(matrix, settings).users, model.users)
