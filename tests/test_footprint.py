@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
+from starcast.models import factor_search
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
@@ -117,3 +118,10 @@ def test_normal_equations_are_shuffled_only_for_hot_ids(spark, matrix, footprint
     assert widest < 8 * (settings.rank + 6)
     with session_settings(spark, {HOT_KEY_ROWS: 5}):
         assert_rows(FactorModel.fit(matrix, settings).users, model.users)
+
+
+def test_bars_of_the_factor_search_shuffle_no_offers(matrix, footprint):
+    model = FactorModel.fit(matrix, FactorSettings(rank=2, sweeps=1))
+    footprint.rows.clear()
+    assert not factor_search._bars(model, size=5).isEmpty()
+    assert max(footprint.rows) <= matrix.user_count
