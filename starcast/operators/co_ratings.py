@@ -55,11 +55,6 @@ def sum_up(co_ratings: DataFrame) -> DataFrame:
     )
 
 
-def own_sums(cells: DataFrame) -> DataFrame:
-    """The sums of each business with itself."""
-    return sum_up(cells.selectExpr(*_suffixed(cells, "a"), *_suffixed(cells, "b")))
-
-
 def sums_covering(
     matrix: RatingMatrix, pairs: DataFrame, targets: DataFrame, pair_rows: float = math.inf
 ) -> DataFrame:

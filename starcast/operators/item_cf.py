@@ -83,11 +83,7 @@ class ItemCF:
     def weights(self, pairs: DataFrame) -> DataFrame:
         """The weight, and the rule behind it, of every two businesses that ``pairs`` compare."""
         requests = prepare_requests(self.matrix, distinct_pairs(pairs)).where(IS_WARM)
-        search = NeighborSearch(self.matrix, self.settings.similarity)
-        weights = materialize(search.needed_weights(requests))
-        return self.matrix.with_business_ids(weights, "business", "neighbor").withColumnsRenamed(
-            {"business": "business_id", "neighbor": "neighbor_id"}
-        )
+        return NeighborSearch(self.matrix, self.settings.similarity).needed_weights(requests)
 
     def neighbors(self, requests: DataFrame) -> DataFrame:
         """The nearest neighbours of the warm ones among prepared requests."""

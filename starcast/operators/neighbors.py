@@ -77,24 +77,19 @@ class NeighborSearch:
         return reduce(DataFrame.unionByName, parts)
 
     def needed_weights(self, requests: DataFrame) -> DataFrame:
-        """Each ``(business, neighbor)`` that a request calls for, with its weight and its rule."""
-        candidates = self._candidates(requests, self.matrix.cells)
-        needed = candidates.select("business", "neighbor", *BUSINESS_PAIR, "mean_ratio").distinct()
-        sums = co_ratings.sums_covering(self.matrix, needed, requests)
-        sums = sums.unionByName(co_ratings.own_sums(self.matrix.cells))
+        """Each ``(business_id, neighbor_id)`` that a request calls for, with weight and rule."""
+        mean, candidates = self.similarity.mean, requests.agg(F.sum("history")).first()[0] or 0
+        tiles = self.matrix.tiles("business_id", mean)
         _, xx, yy = self.similarity.sums()
-        measured = sums.select(
-            *BUSINESS_PAIR,
+        is_measured = F.col("co_raters") > 0
+        rule = F.when(~is_measured, "mean_ratio").when((xx == 0) | (yy == 0), "zero_variance")
+        ratio = mean_ratio(F.col(f"{mean}_a"), F.col(f"{mean}_b"))
+        return tiles.requested_sums(requests, candidates, mean, ["business_id"]).select(
+            F.col("business_id_a").alias("business_id"),
+            F.col("business_id_b").alias("neighbor_id"),
             "co_raters",
-            F.when((xx == 0) | (yy == 0), "zero_variance").otherwise("pearson").alias("rule"),
-            self.similarity.weight().alias("weight"),
-        )
-        return needed.join(measured, BUSINESS_PAIR, "left").selectExpr(
-            "business",
-            "neighbor",
-            "coalesce(co_raters, 0) AS co_raters",
-            "coalesce(rule, 'mean_ratio') AS weight_rule",
-            "coalesce(weight, mean_ratio) AS weight",
+            rule.otherwise("pearson").alias("weight_rule"),
+            F.coalesce(F.when(is_measured, self.similarity.weight()), ratio).alias("weight"),
         )
 
     def _sized_for(self, requests: DataFrame, candidates: int) -> "NeighborSearch":

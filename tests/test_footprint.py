@@ -125,3 +125,14 @@ def test_bars_of_the_factor_search_shuffle_no_offers(matrix, footprint):
     footprint.rows.clear()
     assert not factor_search._bars(model, size=5).isEmpty()
     assert max(footprint.rows) <= matrix.user_count
+
+
+def test_requested_weights_shuffle_no_pairs(spark, matrix, small_tiles, footprint):
+    weights = materialize(ItemCF(matrix).weights(frame(spark, REQUESTS, PAIRS)))
+    needed = {(target, other) for user, target in REQUESTS for other in EXPECTED.baskets[user]}
+    raters, kind = EXPECTED.audiences, STANDALONE.similarity
+    assert_rows(
+        weights.drop("weight_rule"),
+        [(a, b, len(raters[a] & raters[b]), EXPECTED.weight(a, b, kind)) for a, b in needed],
+    )
+    assert max(footprint.rows) <= len(ROWS) + len(REQUESTS)
