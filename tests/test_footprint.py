@@ -2,16 +2,18 @@
 
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import combinations, product
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
-from starcast.models import factor_search
+from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
@@ -136,3 +138,19 @@ def test_requested_weights_shuffle_no_pairs(spark, matrix, small_tiles, footprin
         [(a, b, len(raters[a] & raters[b]), EXPECTED.weight(a, b, kind)) for a, b in needed],
     )
     assert max(footprint.rows) <= len(ROWS) + len(REQUESTS)
+
+
+@pytest.mark.parametrize("leaves", [4, 300])
+def test_histograms_copy_no_row_per_feature(leaves):
+    draw, count, width = np.random.default_rng(0), 100_000, 6
+    leaf = draw.integers(leaves, size=count)
+    bins = draw.integers(8, size=(count, width), dtype="u1")
+    rows = leaf, bins, np.ones(count), draw.normal(size=count)
+    tracemalloc.start()
+    bands = dict(histograms.by_band(rows, 8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    cells = (leaf[:, None] * width + np.arange(width)) * 8 + bins
+    expected = np.bincount(cells.ravel(), np.repeat(rows[3], width))
+    assert np.array_equal(np.concatenate([sums[1] for _, sums in bands.values()]), expected)
+    assert peak < 2 * cells.nbytes
