@@ -161,7 +161,7 @@ def without_each(array: str) -> Column:
 
 
 def _frequent_pairs(matrix: RatingMatrix, min_support: int) -> DataFrame:
-    return materialize(co_ratings.supported_sums(matrix, min_support).select(*BUSINESS_PAIR))
+    return materialize(co_ratings.supported_sums(matrix, min_support, ()).select(*BUSINESS_PAIR))
 
 
 def _ranked_singles(matrix: RatingMatrix, min_support: int) -> DataFrame:

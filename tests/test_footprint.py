@@ -15,7 +15,7 @@ from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
-from starcast.operators import similarity
+from starcast.operators import recommend, similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
@@ -154,3 +154,12 @@ def test_histograms_copy_no_row_per_feature(leaves):
     expected = np.bincount(cells.ravel(), np.repeat(rows[3], width))
     assert np.array_equal(np.concatenate([sums[1] for _, sums in bands.values()]), expected)
     assert peak < 2 * cells.nbytes
+
+
+def test_recommendations_shuffle_neither_pairs_nor_votes(spark, matrix, footprint):
+    lists = recommend.recommend_businesses(matrix).collect()
+    assert len(lists) == 10 * matrix.user_count
+    assert not any((row.user_id, row.business_id) in EXPECTED.cells for row in lists)
+    assert max(footprint.rows) <= 10 * len(EXPECTED.audiences)
+    with session_settings(spark, {HOT_KEY_ROWS: 5}):
+        assert_rows(recommend.recommend_businesses(matrix), lists)
