@@ -15,7 +15,7 @@ from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
-from starcast.operators import recommend, similarity
+from starcast.operators import cf_tuning, recommend, similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
@@ -163,3 +163,10 @@ def test_recommendations_shuffle_neither_pairs_nor_votes(spark, matrix, footprin
     assert max(footprint.rows) <= 10 * len(EXPECTED.audiences)
     with session_settings(spark, {HOT_KEY_ROWS: 5}):
         assert_rows(recommend.recommend_businesses(matrix), lists)
+
+
+def test_cross_validation_copies_no_ids_into_its_folds(spark, footprint):
+    rows = [(user.ljust(1000), business.ljust(1000), stars) for user, business, stars in ROWS]
+    report = cf_tuning.cross_validate(rating_rows(spark, rows)).collect()
+    assert sum(row.pairs for row in report) == len(rows)
+    assert max(footprint.bytes) < 2 * 2000 * len(rows)
