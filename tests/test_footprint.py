@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
+from starcast.jobs.merge import StoredSimilarities
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import cf_tuning, recommend, similarity
@@ -33,6 +34,8 @@ EXPECTED = Ratings(ROWS)
 KIND = similarity.CELL_SIMILARITY
 PAIRS = "user_id string, business_id string"
 REQUESTS = list(product(EXPECTED.baskets, sorted(EXPECTED.audiences)[:20]))
+ARRIVALS = [(f"u{n % 13}", f"b{60 + n % 35}", 0.5 + n % 5) for n in range(100)]
+AFTERWARDS = Ratings(ROWS + ARRIVALS)
 
 SHUFFLE = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w+), rowCount=([^,)]+)"
 UNITS = {"B": 1, "KiB": 2**10, "MiB": 2**20}
@@ -170,3 +173,13 @@ def test_cross_validation_copies_no_ids_into_its_folds(spark, footprint):
     report = cf_tuning.cross_validate(rating_rows(spark, rows)).collect()
     assert sum(row.pairs for row in report) == len(rows)
     assert max(footprint.bytes) < 2 * 2000 * len(rows)
+
+
+def test_refreshing_similarities_shuffles_no_pairs(spark, tmp_path, small_tiles, footprint):
+    store = StoredSimilarities(spark, str(tmp_path))
+    store.build(rating_rows(spark, ROWS))
+    affected = materialize(store.apply(rating_rows(spark, ARRIVALS)))
+    before, after = similarities(EXPECTED, KIND), similarities(AFTERWARDS, KIND)
+    touched = [pair for pair in after if {row[1] for row in ARRIVALS}.intersection(pair)]
+    assert_rows(affected, [(*pair, *before.get(pair, (0, None)), *after[pair]) for pair in touched])
+    assert max(footprint.rows) <= len(ROWS) + len(ARRIVALS)
