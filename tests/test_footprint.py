@@ -21,6 +21,7 @@ from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
+from starcast.streaming.feed import CoRaterCounts
 from tests.brute_force import Ratings
 from tests.support import assert_rows, frame, random_ratings, rating_rows, session_settings
 
@@ -183,3 +184,16 @@ def test_refreshing_similarities_shuffles_no_pairs(spark, tmp_path, small_tiles,
     touched = [pair for pair in after if {row[1] for row in ARRIVALS}.intersection(pair)]
     assert_rows(affected, [(*pair, *before.get(pair, (0, None)), *after[pair]) for pair in touched])
     assert max(footprint.rows) <= len(ROWS) + len(ARRIVALS)
+
+
+def test_backlogs_gain_co_raters_without_shuffling_pairs(spark, tmp_path, small_tiles, footprint):
+    job = CoRaterCounts(spark, str(tmp_path), rating_rows(spark, ROWS))
+    job.table.replace(job.initial_rows())
+    later = [(f"u{n % 2}", f"b{n}", 1.0) for n in range(120)]
+    for number, rows in enumerate([ARRIVALS, later]):
+        batch = frame(spark, [row[:2] for row in rows], "user string, business string")
+        job.apply_batch(batch, f"batch-{number}")
+    before, after = similarities(EXPECTED), similarities(Ratings(ROWS + ARRIVALS + later))
+    gains = [(*pair, count, count - before.get(pair, [0])[0]) for pair, (count,) in after.items()]
+    assert_rows(job.result(), [row for row in gains if row[-1]])
+    assert max(footprint.rows) <= len(ROWS) + len(ARRIVALS) + len(later)
