@@ -6,6 +6,7 @@ import tracemalloc
 from dataclasses import replace
 from itertools import combinations, product
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from starcast.streaming.feed import CoRaterCounts
+from starcast.streaming.similarities import LiveSimilarities
 from tests.brute_force import Ratings
 from tests.support import assert_rows, frame, random_ratings, rating_rows, session_settings
 
@@ -197,3 +199,18 @@ def test_backlogs_gain_co_raters_without_shuffling_pairs(spark, tmp_path, small_
     gains = [(*pair, count, count - before.get(pair, [0])[0]) for pair, (count,) in after.items()]
     assert_rows(job.result(), [row for row in gains if row[-1]])
     assert max(footprint.rows) <= len(ROWS) + len(ARRIVALS) + len(later)
+
+
+def test_a_backlog_is_reweighed_without_shuffling_pairs(spark, tmp_path, small_tiles, footprint):
+    job = LiveSimilarities(spark, str(tmp_path), rating_rows(spark, ROWS))
+    job.table.replace(job.initial_rows())
+    events = rating_rows(spark, ARRIVALS).selectExpr(
+        "seq AS event_id", "user_id", "business_id", "stars", "timestamp_seconds(seq) AS rated_at"
+    )
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(job.tallies, "upsert", Mock(side_effect=InterruptedError))
+        job.apply_batch(events, "batch-0")
+    job.apply_batch(events, "batch-0")
+    rebuilt = similarities(AFTERWARDS, *similarity.BOTH_SIMILARITIES.values())
+    assert_rows(materialize(job.result()), [(*pair, *rest) for pair, rest in rebuilt.items()])
+    assert max(footprint.rows) <= 2 * len(ROWS)
