@@ -91,21 +91,16 @@ def supported_sums(
 
 
 def supporting(matrix: RatingMatrix, min_co_raters: int) -> DataFrame:
-    """All co-ratings of the pairs with at least ``min_co_raters`` common raters, and some others.
+    """``(user, business_a, business_b)`` for all pairs with ``min_co_raters`` common raters.
 
-    Up to ``min_co_raters - 1`` users cannot support a pair by themselves. If that few dominate the
-    work, they are left out of the search and probed only for the pairs that they could lift over
-    the threshold.
+    If some users dominate the work, there are rows for pairs that narrowly miss, too.
     """
-    cells = matrix.cells.where(F.col("raters") >= min_co_raters)
-    if not (dominant := dominant_users(matrix, min_co_raters - 1)):
-        return among(cells, matrix.self_join_size())
-    is_dominant = F.col("user").isin(dominant)
-    others = among(cells.where(~is_dominant))
-    hopeful = sum_up(others).where(F.col("co_raters") >= min_co_raters - len(dominant))
-    return others.unionByName(
-        probe(cells.where(is_dominant), materialize(hopeful.select(*BUSINESS_PAIR)))
-    )
+    tiles, needed, dominant = _without_dominant(matrix, min_co_raters)
+    if dominant is None:
+        return tiles.raters(needed)
+    others = materialize(tiles.raters(needed))
+    hopeful = materialize(others.select(*BUSINESS_PAIR).distinct())
+    return others.union(probe(dominant, hopeful).select(others.columns))
 
 
 def dominant_users(matrix: RatingMatrix, at_most: int) -> list[int]:

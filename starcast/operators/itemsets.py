@@ -1,8 +1,8 @@
 """Sets of businesses that many users rated together, mined level by level.
 
 A user's *basket* is the set of businesses they rated, and a set's *support* is the number of
-baskets that contain it. Baskets are never assembled: every step is a join or an aggregation over
-single cells, so the longest history needs no more memory than the shortest.
+baskets that contain it. Frequent pairs are found in the tiles of the matrix. Every later step is a
+join or an aggregation over single occurrences, so no task holds all subsets of a basket.
 
 While mining, a set is a ``members`` array of integer ranks, from its least to its most rated
 business. Sets grow at that far end, which keeps popular businesses out of the prefixes that sets

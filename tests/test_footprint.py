@@ -17,7 +17,7 @@ from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.jobs.merge import StoredSimilarities
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
-from starcast.operators import cf_tuning, recommend, similarity
+from starcast.operators import cf_tuning, itemsets, recommend, similarity
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
@@ -214,3 +214,10 @@ def test_a_backlog_is_reweighed_without_shuffling_pairs(spark, tmp_path, small_t
     rebuilt = similarities(AFTERWARDS, *similarity.BOTH_SIMILARITIES.values())
     assert_rows(materialize(job.result()), [(*pair, *rest) for pair, rest in rebuilt.items()])
     assert max(footprint.rows) <= 2 * len(ROWS)
+
+
+def test_mining_writes_only_the_co_ratings_of_frequent_pairs(matrix, small_tiles, footprint):
+    pairs = itemsets.frequent_itemsets(matrix, 7).where("set_size = 2").drop("set_size").collect()
+    shared = similarities(EXPECTED).items()
+    assert_rows(pairs, [(list(pair), count) for pair, (count,) in shared if count >= 7])
+    assert pairs and max(footprint.written) <= len(ROWS)
