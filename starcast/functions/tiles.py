@@ -142,6 +142,11 @@ class Tile:
                 parts, waiting = [_added(parts)], 0
         return dict(zip(["key", "co_raters", *names], _added(parts)))
 
+    def supported(self, min_co_raters: int) -> np.ndarray:
+        """The sorted keys of the pairs of different businesses with enough common raters."""
+        keys, co_raters = self.sums({}).values()
+        return keys[np.less(*self.places(keys)) & (co_raters >= min_co_raters)]
+
     def rows(self, a, b, sums: dict, carried: list[str]) -> Iterator[pa.RecordBatch]:
         """The pairs' ``sums``, after each of the ``carried`` columns of both businesses."""
         for start in range(0, len(a), SLICE_ROWS // 8):

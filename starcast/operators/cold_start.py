@@ -52,7 +52,7 @@ def prepare_requests(
         "business_id": matrix.businesses.selectExpr("*", "distinct_mean AS business_mean"),
     }
     routed = with_route(lookup_each(pairs.where(has_ids()), sides), both_new)
-    return materialize(routed.withColumn("request", F.monotonically_increasing_id()))
+    return materialize(routed.withColumn("request", F.monotonically_increasing_id()), compact=True)
 
 
 def route_requests(

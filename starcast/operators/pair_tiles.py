@@ -22,6 +22,8 @@ from starcast.session import tasks_for, tile_rows
 PARCELS = "address int, parcel binary"
 # Bounds how often a cell is copied. Beyond it the tiles grow instead of multiplying.
 MAX_GROUPS = 512
+# Tiles that keep sums for only some of their pairs are this much wider, and copy fewer cells.
+SELECTIVE_WIDTH = 2
 # About this many candidates are ranked in one task.
 RANKED_ROWS = 2_000_000
 
@@ -47,26 +49,25 @@ class PairTiles:
         come with the endings ``_a``, for the lower code, and ``_b``. If the cells of some
         businesses are ``marked``, only the pairs that involve one of those are summed.
         """
-        carried = [*carried, *centres]
+        carried, is_selective = [*carried, *centres], min_co_raters > 1
 
         def add_up(tile: tiles.Tile) -> Iterator[pa.RecordBatch]:
-            sums = tile.sums(centres)
+            sums = tile.sums(centres, tile.supported(min_co_raters) if is_selective else None)
             a, b = tile.places(sums["key"])
-            kept = np.flatnonzero((a < b) & (sums["co_raters"] >= min_co_raters))
+            kept = np.flatnonzero(a < b)
             sums = {name: sums.pop(name)[kept] for name in list(sums)}
             return tile.rows(a[kept], b[kept], sums, carried)
 
         used = (name for name in self.cells.columns if name in (*centres.values(), "marked"))
         entries = self.cells.select("user", "business", *used)
-        return self._each_tile(entries, add_up, self._sums_schema(centres, carried))
+        width = SELECTIVE_WIDTH if is_selective else 1
+        return self._each_tile(entries, add_up, self._sums_schema(centres, carried), width=width)
 
     def raters(self, min_co_raters: int) -> DataFrame:
         """``(user, business_a, business_b)`` for the pairs with enough common raters."""
 
         def name_raters(tile: tiles.Tile) -> Iterator[pa.RecordBatch]:
-            sums = tile.sums({})
-            is_kept = np.less(*tile.places(sums["key"])) & (sums["co_raters"] >= min_co_raters)
-            for entries, a, b, _ in tile.co_ratings(sums["key"][is_kept]):
+            for entries, a, b, _ in tile.co_ratings(tile.supported(min_co_raters)):
                 columns = [entries["rater"][a], entries["business"][a], entries["business"][b]]
                 yield pa.record_batch(columns, ["user", "business_a", "business_b"])
 
@@ -152,12 +153,17 @@ class PairTiles:
         return ", ".join([*sides, "co_raters long", *(f"{m}_{t}" for m in centres for t in terms)])
 
     def _each_tile(
-        self, entries: DataFrame, work: Callable, schema: str, candidates: int = 0
+        self,
+        entries: DataFrame,
+        work: Callable[[tiles.Tile], Iterator[pa.RecordBatch]],
+        schema: str,
+        candidates: int = 0,
+        width: int = SELECTIVE_WIDTH,
     ) -> DataFrame:
-        """The rows that ``work`` makes of each tile, which has about ``tileRows`` squared pairs."""
+        """The rows that ``work`` makes of each tile of about ``(width * tileRows) ** 2`` pairs."""
         spark, keep = entries.sparkSession, entries.columns[1:]
         side = math.sqrt(self.squares + 2 * candidates)
-        groups = min(int(side / tile_rows(spark)) + 1, MAX_GROUPS)
+        groups = min(int(side / width / tile_rows(spark)) + 1, MAX_GROUPS)
         group = F.pmod(F.xxhash64("business"), F.lit(groups)).cast("int")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

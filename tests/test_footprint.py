@@ -221,3 +221,13 @@ def test_mining_writes_only_the_co_ratings_of_frequent_pairs(matrix, small_tiles
     shared = similarities(EXPECTED).items()
     assert_rows(pairs, [(list(pair), count) for pair, (count,) in shared if count >= 7])
     assert pairs and max(footprint.written) <= len(ROWS)
+
+
+def test_tiles_that_keep_few_pairs_copy_fewer_cells(matrix, small_tiles, footprint):
+    tiled, centres = matrix.tiles("cell_mean"), {"cell_mean": "stars"}
+    everything = materialize(tiled.sums(centres))
+    for_everything = sum(footprint.bytes)
+    footprint.bytes.clear()
+    supported = materialize(tiled.sums(centres, min_co_raters=5))
+    assert_rows(supported, everything.where("co_raters >= 5"))
+    assert sum(footprint.bytes) < 0.9 * for_everything
