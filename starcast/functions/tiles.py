@@ -179,7 +179,7 @@ class Tile:
         yield from _product(owner, left, right)
 
     def _entries(self) -> Iterator[dict[str, np.ndarray]]:
-        for table in _gathered(map(_opened, self._parcels)):
+        for table in gathered(map(_opened, self._parcels)):
             entries = {name: table[name].to_numpy() for name in table.column_names}
             entries["owner"] = entries["starts"].cumsum()
             entries["place"] = np.searchsorted(self.codes, entries["business"])
@@ -217,7 +217,7 @@ def by_request(candidates: pa.Table, buckets: int) -> pa.RecordBatch:
 def heaviest(rows: list[dict], k: int) -> pa.Table:
     """From parcels of candidates, the ranked ``k`` of each request with the most ``units``."""
     best = []
-    for more in _gathered((_opened(row["parcel"]) for row in rows), 6):
+    for more in gathered((_opened(row["parcel"]) for row in rows), 6):
         table = pa.concat_tables([*best, more])
         request, units = table["request"].to_numpy(), table["units"].to_numpy()
         order = np.lexsort((table["neighbor"].to_numpy(), -units, request))
@@ -232,6 +232,18 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return keys[_starts(keys)]
 
 
+def gathered(tables: Iterable[pa.Table], slices: int = 1) -> Iterator[pa.Table]:
+    """The rows of ``tables``, in tables of about this many slices."""
+    held, rows = [], 0
+    for table in tables:
+        held.append(table)
+        if (rows := rows + len(table)) >= slices * SLICE_ROWS:
+            yield pa.concat_tables(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_tables(held)
+
+
 def _opened(parcel: bytes) -> pa.Table:
     return pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
 
@@ -246,20 +258,9 @@ def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
 
 
-def _gathered(tables: Iterable[pa.Table], slices: int = 1) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for table in tables:
-        held.append(table)
-        if (rows := rows + len(table)) >= slices * SLICE_ROWS:
-            yield pa.concat_tables(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.concat_tables(held)
-
-
 def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = None
-    for table in _gathered(pa.Table.from_batches([batch]) for batch in batches):
+    for table in gathered(pa.Table.from_batches([batch]) for batch in batches):
         if held is not None:
             rest = np.count_nonzero(table["user"].to_numpy() == held["user"][-1].as_py())
             held, table = pa.concat_tables([held, table.slice(0, rest)]), table.slice(rest)

@@ -85,19 +85,19 @@ class ItemCF:
         requests = prepare_requests(self.matrix, distinct_pairs(pairs)).where(IS_WARM)
         return NeighborSearch(self.matrix, self.settings.similarity).needed_weights(requests)
 
-    def neighbors(self, requests: DataFrame) -> DataFrame:
+    def neighbors(self, requests: DataFrame, only_positive: bool = False) -> DataFrame:
         """The nearest neighbours of the warm ones among prepared requests."""
         search = NeighborSearch(self.matrix, self.settings.similarity)
-        return search.nearest(requests.where(IS_WARM), self.settings.neighbors)
+        return search.nearest(requests.where(IS_WARM), self.settings.neighbors, only_positive)
 
     def prediction(self, score: str) -> Column:
         """The prediction of a request, given the name of its score column."""
         return F.coalesce("fallback", clamp(score), F.lit(self.settings.neutral))
 
     def _scores(self, requests: DataFrame) -> DataFrame:
-        """The unclamped ``score`` of each warm request, null without a positive weight."""
+        """The unclamped ``score`` of each warm request with a neighbour of positive weight."""
         score = neighbor_average(self.settings.neighbors).alias("score")
-        return self.neighbors(requests).groupBy("request").agg(score)
+        return self.neighbors(requests, only_positive=True).groupBy("request").agg(score)
 
     def _answer(self, requests: DataFrame, scores: DataFrame) -> DataFrame:
         """All requests with their ``prediction`` and ``source``."""

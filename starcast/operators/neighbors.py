@@ -61,7 +61,7 @@ class NeighborSearch:
     matrix: RatingMatrix
     similarity: Similarity
 
-    def nearest(self, requests: DataFrame, k: int) -> DataFrame:
+    def nearest(self, requests: DataFrame, k: int, only_positive: bool = False) -> DataFrame:
         """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights."""
         is_busy = F.col("history") > tile_rows(self.matrix.spark)
         candidates = dict(requests.groupBy(is_busy).agg(F.sum("history")).collect())
@@ -73,8 +73,9 @@ class NeighborSearch:
             parts.append(search._lowest_ids_first(busy, _Demand.of(busy), k))
         if count or not parts:
             tiles = self._sized_for(ordinary, count).matrix.tiles(self.similarity.mean)
-            parts.append(tiles.nearest(ordinary, count, self.similarity, k))
-        return reduce(DataFrame.unionByName, parts)
+            parts.append(tiles.nearest(ordinary, count, self.similarity, k, only_positive))
+        found = reduce(DataFrame.unionByName, parts)
+        return found.where("weight > 0") if only_positive else found
 
     def needed_weights(self, requests: DataFrame) -> DataFrame:
         """Each ``(business_id, neighbor_id)`` that a request calls for, with weight and rule."""

@@ -107,15 +107,23 @@ class PairTiles:
         return self._each_tile(self._with_requests(requests), add_up, schema, candidates)
 
     def nearest(
-        self, requests: DataFrame, candidates: int, similarity: Similarity, k: int
+        self,
+        requests: DataFrame,
+        candidates: int,
+        similarity: Similarity,
+        k: int,
+        only_positive: bool = False,
     ) -> DataFrame:
-        """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights."""
+        """``(request, neighbor, weight, stars, neighbor_rank)`` for the ``k`` largest weights.
+
+        With ``only_positive``, the other candidates never leave their tile.
+        """
         mean, scale = similarity.mean, 10.0**WEIGHT_DECIMALS
         votes = similarity.default_votes and astuple(similarity.default_votes)
         few = min(tasks_for(requests.sparkSession, 0), candidates // tiles.SLICE_ROWS + 1)
         buckets = max(candidates // RANKED_ROWS, few)
 
-        def weigh(tile: tiles.Tile) -> Iterator[pa.RecordBatch]:
+        def weigh(tile: tiles.Tile) -> Iterator[pa.Table]:
             wanted = tiles.distinct(tile.key(*tile.compared()))
             (a, b), means = tile.places(wanted), tile.column(mean)
             sums = tile.sums({mean: "stars"}, wanted)
@@ -123,19 +131,24 @@ class PairTiles:
             units[a == b] = scale
             for entries, asked, own in tile.candidates():
                 keys = tile.key(entries["place"][asked], entries["place"][own])
+                found = units[np.searchsorted(wanted, keys)]
+                kept = np.flatnonzero(found > 0) if only_positive else slice(None)
                 weighed = {
-                    "request": entries["request"][asked],
-                    "neighbor": entries["business"][own],
-                    "units": units[np.searchsorted(wanted, keys)],
-                    "stars": entries["stars"][own],
+                    "request": entries["request"][asked[kept]],
+                    "neighbor": entries["business"][own[kept]],
+                    "units": found[kept],
+                    "stars": entries["stars"][own[kept]],
                 }
-                yield tiles.by_request(pa.table(weighed), buckets)
+                yield pa.table(weighed)
+
+        def send(tile: tiles.Tile) -> Iterator[pa.RecordBatch]:
+            return (tiles.by_request(some, buckets) for some in tiles.gathered(weigh(tile), 3))
 
         def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in tiles.by_address(batches):
                 yield from tiles.heaviest(rows, k).to_batches(tiles.SLICE_ROWS // 8)
 
-        weighed = self._each_tile(self._with_requests(requests), weigh, PARCELS, candidates)
+        weighed = self._each_tile(self._with_requests(requests), send, PARCELS, candidates)
         ranked = _delivered(weighed, buckets).mapInArrow(
             rank, "request long, neighbor long, units long, stars double, neighbor_rank int"
         )

@@ -18,6 +18,7 @@ from starcast.jobs.merge import StoredSimilarities
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import cf_tuning, itemsets, recommend, similarity
+from starcast.operators.cold_start import prepare_requests
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
 from starcast.scratch import materialize
@@ -231,3 +232,14 @@ def test_tiles_that_keep_few_pairs_copy_fewer_cells(matrix, small_tiles, footpri
     supported = materialize(tiled.sums(centres, min_co_raters=5))
     assert_rows(supported, everything.where("co_raters >= 5"))
     assert sum(footprint.bytes) < 0.9 * for_everything
+
+
+def test_candidates_that_cannot_count_stay_in_their_tiles(spark, matrix, footprint):
+    requests, predictor = prepare_requests(matrix, frame(spark, REQUESTS, PAIRS)), ItemCF(matrix)
+    footprint.bytes.clear()
+    everything = materialize(predictor.neighbors(requests))
+    for_everything = sum(footprint.bytes)
+    footprint.bytes.clear()
+    positive = materialize(predictor.neighbors(requests, only_positive=True))
+    assert_rows(positive, everything.where("weight > 0"))
+    assert sum(footprint.bytes) < for_everything
