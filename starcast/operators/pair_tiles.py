@@ -24,6 +24,8 @@ PARCELS = "address int, parcel binary"
 MAX_GROUPS = 512
 # Tiles that keep sums for only some of their pairs are this much wider, and copy fewer cells.
 SELECTIVE_WIDTH = 2
+# Once there are tiles enough for all tasks, they widen up to this before they multiply further.
+MAX_SELECTIVE_WIDTH = 4
 # About this many candidates are ranked in one task.
 RANKED_ROWS = 2_000_000
 
@@ -60,8 +62,8 @@ class PairTiles:
 
         used = (name for name in self.cells.columns if name in (*centres.values(), "marked"))
         entries = self.cells.select("user", "business", *used)
-        width = SELECTIVE_WIDTH if is_selective else 1
-        return self._each_tile(entries, add_up, self._sums_schema(centres, carried), width=width)
+        schema = self._sums_schema(centres, carried)
+        return self._each_tile(entries, add_up, schema, is_selective=is_selective)
 
     def raters(self, min_co_raters: int) -> DataFrame:
         """``(user, business_a, business_b)`` for the pairs with enough common raters."""
@@ -171,12 +173,12 @@ class PairTiles:
         work: Callable[[tiles.Tile], Iterator[pa.RecordBatch]],
         schema: str,
         candidates: int = 0,
-        width: int = SELECTIVE_WIDTH,
+        is_selective: bool = True,
     ) -> DataFrame:
-        """The rows that ``work`` makes of each tile of about ``(width * tileRows) ** 2`` pairs."""
+        """The rows that ``work`` makes of each tile."""
         spark, keep = entries.sparkSession, entries.columns[1:]
         side = math.sqrt(self.squares + 2 * candidates)
-        groups = min(int(side / width / tile_rows(spark)) + 1, MAX_GROUPS)
+        groups = group_count(side / tile_rows(spark), tasks_for(spark, 0), is_selective)
         group = F.pmod(F.xxhash64("business"), F.lit(groups)).cast("int")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +207,14 @@ class PairTiles:
         return _delivered(both, tasks).mapInArrow(run, schema)
 
 
+def group_count(side: float, cores: int, is_selective: bool) -> int:
+    """The groups for a square of pairs whose ``side`` is given in multiples of ``tileRows``."""
+    if is_selective:
+        three_tiles_per_core = math.sqrt(6 * cores)
+        side = max(min(side / SELECTIVE_WIDTH, three_tiles_per_core), side / MAX_SELECTIVE_WIDTH)
+    return min(int(side) + 1, MAX_GROUPS)
+
+
 def _delivered(parcels: DataFrame, tasks: int) -> DataFrame:
     """Addresses count from 0, so dealing them out in turn loads tasks more evenly than a hash."""
     return parcels.repartitionById(tasks, F.col("address") % tasks).sortWithinPartitions("address")

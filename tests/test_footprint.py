@@ -21,6 +21,7 @@ from starcast.operators import cf_tuning, itemsets, recommend, similarity
 from starcast.operators.cold_start import prepare_requests
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
 from starcast.scratch import materialize
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from starcast.streaming.feed import CoRaterCounts
@@ -243,3 +244,10 @@ def test_candidates_that_cannot_count_stay_in_their_tiles(spark, matrix, footpri
     positive = materialize(predictor.neighbors(requests, only_positive=True))
     assert_rows(positive, everything.where("weight > 0"))
     assert sum(footprint.bytes) < for_everything
+
+
+def test_tiles_widen_up_to_a_bound_before_cells_are_copied_more_often():
+    groups = {side: group_count(side, cores=8, is_selective=True) for side in (1, 13, 26, 400)}
+    assert groups[1] == 1
+    assert groups[13] == groups[26] == 7
+    assert MAX_SELECTIVE_WIDTH - 1 < 400 / groups[400] <= MAX_SELECTIVE_WIDTH
