@@ -11,17 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.weights import CELL_MEAN, DISTINCT_MEAN, MEANS
-from starcast.operators.joins import MAX_HOT_KEYS
+from starcast.operators.joins import DRAWN_AT_LIMIT, MAX_HOT_KEYS
 from starcast.operators.ranking import top_k
 from starcast.operators.ratings import both_means, usable
 from starcast.schemas import PAIR
 from starcast.scratch import materialize
 from starcast.session import hot_key_rows
 
-# Hot ids are recognized in a draw that has about this many rows of an id at the limit. The draw
-# only chooses between two plans, each of which reads all rows and gives the same result.
-DRAWN_AT_LIMIT = 100
-
 
 class Coded(NamedTuple):
     """The ``rows`` with the code and figures of their id, and those of each of the ``ids`` once."""

@@ -67,7 +67,7 @@ class ItemCF:
 
     def predict_rows(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`predict`, working out each pair once however often it occurs."""
-        predictions = materialize(self.predict(distinct_pairs(rows)))
+        predictions = materialize(self.predict(distinct_pairs(rows)), compact=True)
         return lookup(rows.where(has_ids()), predictions, PAIR).select(
             *rows.columns, "prediction", "source"
         )

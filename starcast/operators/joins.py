@@ -23,6 +23,9 @@ from starcast.session import hot_key_rows, shuffle_partitions, tasks_for, tile_r
 
 # Bounds the broadcast list of hot keys. Any other key holds less than 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 2048
+# Hot keys are recognized in a draw that has about this many rows of a key at the limit. The draw
+# only chooses between two plans, each of which reads all rows and gives the same result.
+DRAWN_AT_LIMIT = 100
 # Bounds how often a row is copied. Beyond it the slices of a key grow instead of multiplying.
 MAX_SLICES = 2048
 # Bounds the narrow rows in one task's hash table, which cannot spill.
@@ -110,13 +113,19 @@ def largest_group(rows: DataFrame, keys: Keys) -> int:
     return largest["count"] if largest else 0
 
 
-def hot_keys(rows: DataFrame, keys: Keys) -> DataFrame:
-    """The keys with too many rows for one task, and the number of ``slices`` each needs."""
+def hot_keys(rows: DataFrame, keys: Keys, estimate: bool = False) -> DataFrame:
+    """The keys with too many rows for one task, and the number of ``slices`` each needs.
+
+    Exact counts shuffle every distinct key. An ``estimate`` counts them in a draw instead.
+    """
     keys = as_list(keys)
     limit = hot_key_rows(rows.sparkSession)
+    share = min(DRAWN_AT_LIMIT / limit, 1.0) if estimate else 1.0
     return (
-        rows.groupBy(*keys)
-        .count()
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / share).alias("count"))
         .where(F.col("count") > limit)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
@@ -170,7 +179,8 @@ class _Salting:
 
     def __init__(self, rows: DataFrame, keys: Keys):
         self._keys = as_list(keys)
-        self._hot = F.broadcast(materialize(hot_keys(rows, keys)).toDF(*self._keys, "_slices"))
+        hot = materialize(hot_keys(rows, keys, estimate=True))
+        self._hot = F.broadcast(hot.toDF(*self._keys, "_slices"))
         self._slices = F.coalesce("_slices", F.lit(1))
         self.join_keys = [*self._keys, "_salt"]
 

@@ -20,6 +20,7 @@ from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import cf_tuning, itemsets, recommend, similarity
 from starcast.operators.cold_start import prepare_requests
 from starcast.operators.item_cf import STANDALONE, ItemCF
+from starcast.operators.joins import hot_keys, lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
 from starcast.scratch import materialize
@@ -251,3 +252,12 @@ def test_tiles_widen_up_to_a_bound_before_cells_are_copied_more_often():
     assert groups[1] == 1
     assert groups[13] == groups[26] == 7
     assert MAX_SELECTIVE_WIDTH - 1 < 400 / groups[400] <= MAX_SELECTIVE_WIDTH
+
+
+def test_a_lookup_finds_hot_keys_without_shuffling_all_keys(spark, footprint):
+    rows = spark.range(50_000).selectExpr("id", "if(id < 5000, id, 0) AS key")
+    table = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert lookup(rows, table, "key").where("value = -key").count() == 50_000
+    assert max(footprint.rows) < 500
+    assert [row.key for row in hot_keys(rows, "key", estimate=True).collect()] == [0]
