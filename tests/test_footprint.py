@@ -11,6 +11,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
@@ -261,3 +262,18 @@ def test_a_lookup_finds_hot_keys_without_shuffling_all_keys(spark, footprint):
         assert lookup(rows, table, "key").where("value = -key").count() == 50_000
     assert max(footprint.rows) < 500
     assert [row.key for row in hot_keys(rows, "key", estimate=True).collect()] == [0]
+
+
+def test_requested_pairs_are_worked_out_once(spark, matrix):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    pairs = frame(spark, REQUESTS, PAIRS).mapInArrow(counted, PAIRS)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        requests = prepare_requests(matrix, pairs)
+    assert_rows(requests.where(F.col("route") == "warm").select(pairs.columns), REQUESTS)
+    assert seen.value == len(REQUESTS)
