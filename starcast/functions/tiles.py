@@ -6,11 +6,12 @@ tile, a business is known by its *place* in the order of the codes, and a pair b
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import combinations_with_replacement, groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -73,6 +74,7 @@ class Tile:
         self._is_one_group = len(groups) == 1
         self.businesses = pa.concat_tables(groups).sort_by("business").combine_chunks()
         self.codes = self.column("business")
+        self._place_of = finder(self.codes)
         self._is_first = np.isin(self.codes, groups[0]["business"].to_numpy())
 
     def column(self, name: str) -> np.ndarray:
@@ -88,23 +90,25 @@ class Tile:
         """Slices of ``(entries, a, b, key)``, for all pairs or just the sorted ``wanted`` keys.
 
         A business also meets itself. If entries say whether they are ``marked``, all pairs means
-        those with a marked entry.
+        those with a marked entry. Wanted keys are given as their positions in ``wanted``.
         """
         if wanted is not None and not len(wanted):
             return
+        slot_of = None if wanted is None else finder(wanted)
         for entries in self._entries():
             place, is_first = entries["place"], self._is_first[entries["place"]]
             left = np.flatnonzero(entries["is_cell"] & is_first)
             right = left if self._is_one_group else np.flatnonzero(entries["is_cell"] & ~is_first)
             for a, b in self._meetings(entries, left, right, wanted):
-                ascends = place[a] <= place[b]
                 if self._is_one_group:
-                    a, b = a[ascends], b[ascends]
-                else:
-                    a, b = np.where(ascends, a, b), np.where(ascends, b, a)
-                keys = place[a] * len(self.codes) + place[b]
-                kept = slice(None) if wanted is None else np.flatnonzero(_among(keys, wanted))
-                yield entries, a[kept], b[kept], keys[kept]
+                    once = np.flatnonzero(place[a] <= place[b])
+                    a, b = a[once], b[once]
+                keys = self.key(place[a], place[b])
+                if slot_of:
+                    kept = np.flatnonzero((slots := slot_of(keys)) >= 0)
+                    a, b, keys = a[kept], b[kept], slots[kept]
+                # A user's entries are in the order of the codes.
+                yield entries, np.minimum(a, b), np.maximum(a, b), keys
 
     def candidates(self) -> Iterator[tuple]:
         """Slices of ``(entries, request, cell)``: each request beside its user's cells."""
@@ -128,17 +132,16 @@ class Tile:
     def sums(self, centres: Centres, wanted: np.ndarray | None = None) -> dict[str, np.ndarray]:
         """By ascending ``key``, the sums of all co-rated pairs or exactly the ``wanted`` ones."""
         names = [f"{mean}_{term}" for mean in centres for term in ("raters", "xy", "xx", "yy")]
-        keys = np.empty(0, np.int64) if wanted is None else wanted
-        parts, waiting = [[keys, *np.zeros((len(names) + 1, len(keys)))]], 0
-        for entries, a, b, keys in self.co_ratings(wanted):
-            terms = [keys, np.ones(len(keys), bool)]
-            for mean, stars in centres.items():
-                centred = entries[stars] - self.column(mean)[entries["place"]]
-                counts = ~(np.isnan(entries[stars][a]) | np.isnan(entries[stars][b]))
-                x, y = np.where(counts, centred[a], 0.0), np.where(counts, centred[b], 0.0)
-                terms += [counts, x * y, x * x, y * y]
+        if wanted is not None:
+            totals = np.zeros((len(names) + 1, len(wanted)))
+            for slots, *terms in self._terms(centres, wanted):
+                for total, term in zip(totals, terms):
+                    np.add.at(total, slots, term.astype(float, copy=False))
+            return dict(zip(["key", "co_raters", *names], [wanted, *totals]))
+        parts, waiting = [[np.empty(0, np.int64), *np.zeros((len(names) + 1, 0))]], 0
+        for terms in self._terms(centres):
             parts.append(terms)
-            if (waiting := waiting + len(keys)) > max(3 * SLICE_ROWS, len(parts[0][0])):
+            if (waiting := waiting + len(terms[0])) > max(3 * SLICE_ROWS, len(parts[0][0])):
                 parts, waiting = [_added(parts)], 0
         return dict(zip(["key", "co_raters", *names], _added(parts)))
 
@@ -160,6 +163,18 @@ class Tile:
                 columns[name] = sums[name][some].astype("i8" if name.endswith("raters") else "f8")
             yield from pa.table(columns).to_batches()
 
+    def _terms(self, centres: Centres, wanted: np.ndarray | None = None) -> Iterator[list]:
+        """For each slice of :meth:`co_ratings`, its keys and what it adds to each of the sums."""
+        for entries, a, b, keys in self.co_ratings(wanted):
+            terms = [keys, np.ones(len(keys), bool)]
+            for mean, stars in centres.items():
+                centred = entries[stars] - self.column(mean)[entries["place"]]
+                has_stars = ~np.isnan(entries[stars])
+                counts = has_stars[a] & has_stars[b]
+                x, y = np.where(counts, centred[a], 0.0), np.where(counts, centred[b], 0.0)
+                terms += [counts, x * y, x * x, y * y]
+            yield terms
+
     def _meetings(self, entries: dict, left, right, wanted: np.ndarray | None) -> Meetings:
         """A history with more pairs than are wanted is searched for those instead of paired up."""
         owner, place = entries["owner"], entries["place"]
@@ -182,7 +197,7 @@ class Tile:
         for table in gathered(map(_opened, self._parcels)):
             entries = {name: table[name].to_numpy() for name in table.column_names}
             entries["owner"] = entries["starts"].cumsum()
-            entries["place"] = np.searchsorted(self.codes, entries["business"])
+            entries["place"] = self._place_of(entries["business"])
             entries["is_cell"] = entries.get("request", np.full(len(table), -1)) < 0
             yield entries
 
@@ -220,7 +235,7 @@ def heaviest(rows: list[dict], k: int) -> pa.Table:
     for more in gathered((_opened(row["parcel"]) for row in rows), 6):
         table = pa.concat_tables([*best, more])
         request, units = table["request"].to_numpy(), table["units"].to_numpy()
-        order = np.lexsort((table["neighbor"].to_numpy(), -units, request))
+        order = _heaviest_first(request, units, table["neighbor"].to_numpy())
         starts = _starts(request[order])
         rank = np.arange(1, len(order) + 1) - np.flatnonzero(starts)[starts.cumsum() - 1]
         best = [table.take(order[rank <= k])]
@@ -232,6 +247,11 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return keys[_starts(keys)]
 
 
+def finder(keys: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A hash lookup of values' positions among the distinct ``keys``; -1 for other values."""
+    return pd.Index(keys).get_indexer
+
+
 def gathered(tables: Iterable[pa.Table], slices: int = 1) -> Iterator[pa.Table]:
     """The rows of ``tables``, in tables of about this many slices."""
     held, rows = [], 0
@@ -254,8 +274,12 @@ def _starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys
+def _heaviest_first(request: np.ndarray, units: np.ndarray, neighbor: np.ndarray) -> np.ndarray:
+    """An order by request, falling units and neighbour. Two plain sorts beat one on three keys."""
+    weight, name = (pd.factorize(values, sort=True)[0] for values in (units, neighbor))
+    order = np.argsort(name - weight * len(name))
+    places = pd.factorize(request)[0][order] * len(order) + np.arange(len(order))
+    return order[np.sort(places) % len(order)]
 
 
 def _whole_histories(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -131,9 +131,11 @@ class PairTiles:
             sums = tile.sums({mean: "stars"}, wanted)
             units = tiles.weight_units(sums, mean, (means[a], means[b]), votes, scale)
             units[a == b] = scale
+            del a, b, sums
+            slot_of = tiles.finder(wanted)
             for entries, asked, own in tile.candidates():
                 keys = tile.key(entries["place"][asked], entries["place"][own])
-                found = units[np.searchsorted(wanted, keys)]
+                found = units[slot_of(keys)]
                 kept = np.flatnonzero(found > 0) if only_positive else slice(None)
                 weighed = {
                     "request": entries["request"][asked[kept]],

@@ -9,6 +9,7 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -277,3 +278,39 @@ def test_requested_pairs_are_worked_out_once(spark, matrix):
         requests = prepare_requests(matrix, pairs)
     assert_rows(requests.where(F.col("route") == "warm").select(pairs.columns), REQUESTS)
     assert seen.value == len(REQUESTS)
+
+
+def full_tile(users: int, businesses: int) -> tiles.Tile:
+    """One group of businesses with mean 3, each of which has 4 stars from every user."""
+    user, business = np.divmod(np.arange(users * businesses), businesses)
+    cells = {"user": user, "business": business, "stars": 4.0 + 0 * user, "group": 0 * user}
+    [dealt] = tiles.deal([pa.record_batch(cells)], 1, ["business", "stars"])
+    group = pa.table({"business": np.arange(businesses), "mean": np.full(businesses, 3.0)})
+    parcels = {False: dealt, True: tiles.parcels([(0, group)])}
+    return tiles.Tile([rows.to_pylist()[0] | {"is_group": kind} for kind, rows in parcels.items()])
+
+
+def with_peak_bytes(work) -> tuple:
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_wanted_pairs_are_summed_without_piling_up_co_ratings():
+    tile, wanted = full_tile(400, 100), np.flatnonzero(np.triu(np.ones((100, 100))))
+    wanted = np.concatenate([wanted, np.arange(10_000, 15_000)])
+    sums, peak = with_peak_bytes(lambda: tile.sums({"mean": "stars"}, wanted))
+    assert np.array_equal(sums["mean_xy"], np.where(wanted < 10_000, 400, 0))
+    assert peak < 150 * tiles.SLICE_ROWS
+
+
+def test_ranking_breaks_ties_by_neighbour_at_any_magnitude():
+    weights = [-(2**62), -1, 0, 10**9, 10**9]
+    rows = [(r, 2**50 - n, w) for r in (2**40, 3) for n, w in enumerate(weights)]
+    table = pa.table(list(map(list, zip(*rows))), ["request", "neighbor", "units"])
+    best = tiles.heaviest(tiles.parcels([(0, table)]).to_pylist(), 4).to_pydict()
+    ranked = list(enumerate([4, 3, 2, 1], 1))
+    expected = [(r, 2**50 - n, weights[n], rank) for r in (2**40, 3) for rank, n in ranked]
+    assert_rows(zip(*best.values()), expected)
