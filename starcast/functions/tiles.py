@@ -147,8 +147,15 @@ class Tile:
 
     def supported(self, min_co_raters: int) -> np.ndarray:
         """The sorted keys of the pairs of different businesses with enough common raters."""
-        keys, co_raters = self.sums({}).values()
-        return keys[np.less(*self.places(keys)) & (co_raters >= min_co_raters)]
+        held, waiting, enough = [np.empty(0, np.int64)], 0, max(min_co_raters, 1)
+        for *_, keys in self.co_ratings():
+            held.append(keys)
+            if (waiting := waiting + len(keys)) > max(3 * SLICE_ROWS, len(held[0])):
+                held, waiting = [_at_most(held, enough)], 0
+        keys = _at_most(held, enough)
+        later = keys[enough - 1 :]
+        keys = later[later == keys[: len(later)]]
+        return keys[np.less(*self.places(keys))]
 
     def rows(self, a, b, sums: dict, carried: list[str]) -> Iterator[pa.RecordBatch]:
         """The pairs' ``sums``, after each of the ``carried`` columns of both businesses."""
@@ -308,6 +315,15 @@ def _product(owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> Meetings
             yield np.repeat(left[some], count[some]), right[np.arange(ends[-1]) + shifts]
 
 
+def _at_most(parts: list[np.ndarray], copies: int) -> np.ndarray:
+    """The sorted keys of all parts, with no more than so many ``copies`` of each."""
+    keys = np.concatenate(parts)
+    keys.sort()
+    kept = np.ones(len(keys), bool)
+    kept[copies:] = keys[copies:] != keys[:-copies]
+    return keys[kept]
+
+
 def _added(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
     """Lists of keys and their terms as one list, with each key once."""
     columns = map(np.concatenate, zip(*parts))

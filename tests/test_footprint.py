@@ -314,3 +314,11 @@ def test_ranking_breaks_ties_by_neighbour_at_any_magnitude():
     ranked = list(enumerate([4, 3, 2, 1], 1))
     expected = [(r, 2**50 - n, weights[n], rank) for r in (2**40, 3) for rank, n in ranked]
     assert_rows(zip(*best.values()), expected)
+
+
+@pytest.mark.parametrize("min_co_raters, pairs", [(1, 4950), (5, 4950), (400, 4950), (401, 0)])
+def test_supported_pairs_are_found_by_sorting_bare_keys(min_co_raters, pairs):
+    tile = full_tile(400, 100)
+    keys, peak = with_peak_bytes(lambda: tile.supported(min_co_raters))
+    assert len(keys) == len(set(keys)) == pairs
+    assert peak < 150 * tiles.SLICE_ROWS
