@@ -1,8 +1,9 @@
-"""Sets of businesses that many users rated together, mined level by level.
+"""Sets of businesses that many users rated together.
 
 A user's *basket* is the set of businesses they rated, and a set's *support* is the number of
-baskets that contain it. Frequent pairs are found in the tiles of the matrix. Every later step is a
-join or an aggregation over single occurrences, so no task holds all subsets of a basket.
+baskets that contain it. Frequent pairs are found in the tiles of the matrix. Their raters are then
+shuffled by prefix, and each prefix is mined to the end where it lands (Li et al., 2008). A prefix
+with too many raters for one task is first split into longer ones, by a join.
 
 While mining, a set is a ``members`` array of integer ranks, from its least to its most rated
 business. Sets grow at that far end, which keeps popular businesses out of the prefixes that sets
@@ -15,11 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions import eclat
 from starcast.operators import co_ratings
 from starcast.operators.joins import JoinSize, lookup, lookup_each, narrowed, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.schemas import BUSINESS_PAIR
 from starcast.scratch import materialize
+from starcast.session import tasks_for, tile_rows
 
 MIN_SUPPORT = 10
 # A business is widely rated if it is in at least one basket in this many.
@@ -177,17 +180,38 @@ def _mine(matrix: RatingMatrix, singles: DataFrame, min_support: int) -> DataFra
     """
     pairs, occurrences = _pair_occurrences(matrix, singles, min_support)
     frequent = pairs.selectExpr("array(last) AS prefix", "next AS last", "support")
-    levels = [singles.selectExpr("array(member) AS members", "raters AS support")]
+    parts = [singles.selectExpr("array(member) AS members", "raters AS support")]
     while True:
-        levels.append(frequent.select(_members(), "support"))
-        size = _next_level(frequent)
-        if size.largest_group < 2:
-            return reduce(DataFrame.union, levels)
-        occurrences = materialize(_extend(occurrences, ["user", "prefix"], size, pairs))
+        parts.append(frequent.select(_members(), "support"))
+        families = frequent.groupBy("prefix").agg(F.count("*"), F.sum("support"))
+        families = families.toDF("prefix", "sets", "occurrences").where("sets > 1")
+        large = materialize(families.where(F.col("occurrences") > tile_rows(matrix.spark) ** 2))
+        rows = frequent.agg(F.sum("support")).first()[0] or 0
+        size = _next_level(large)
+        if not size.largest_group:
+            return reduce(DataFrame.union, parts, _descendants(occurrences, rows, min_support))
+        small = lookup(occurrences, large, "prefix", "left_anti")
+        parts.append(_descendants(small, rows, min_support))
+        crowded = materialize(lookup(occurrences, large, "prefix", "left_semi"), compact=True)
+        occurrences = materialize(_extend(crowded, ["user", "prefix"], size, pairs), compact=True)
         frequent = _frequent(occurrences, ["prefix", "last"], min_support)
         occurrences = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
 
 
+def _descendants(occurrences: DataFrame, rows: int, min_support: int) -> DataFrame:
+    """``(members, support)`` of the frequent sets that grow from up to ``rows`` occurrences."""
+    sets = (
+        occurrences.repartition(tasks_for(occurrences.sparkSession, rows), "prefix")
+        .groupBy("prefix", "last")
+        .agg(F.collect_list("user").alias("users"))
+        .sortWithinPartitions("prefix", "last")
+    )
+    found = sets.mapInArrow(
+        lambda batches: eclat.descendants(batches, min_support), "members array<long>, support long"
+    )
+    return materialize(found, compact=True)
+
+
 def _pair_occurrences(
     matrix: RatingMatrix, singles: DataFrame, min_support: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -209,10 +233,9 @@ def _frequent(occurrences: DataFrame, keys: list[str], min_support: int) -> Data
     return materialize(counts.where(F.col("support") >= min_support))
 
 
-def _next_level(frequent: DataFrame) -> JoinSize:
+def _next_level(families: DataFrame) -> JoinSize:
     """Bounds on extending the occurrences: a user has at most all sets that share a prefix."""
-    families = frequent.groupBy("prefix").agg(F.expr("count(*) AS n"), F.expr("sum(support) AS s"))
-    bounds = families.selectExpr("coalesce(max(n), 0)", "coalesce(sum(1D * n * s), 0)")
+    bounds = families.selectExpr("nvl(max(sets), 0)", "nvl(sum(1D * sets * occurrences), 0)")
     return JoinSize(*bounds.first())
 
 

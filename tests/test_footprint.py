@@ -322,3 +322,12 @@ def test_supported_pairs_are_found_by_sorting_bare_keys(min_co_raters, pairs):
     keys, peak = with_peak_bytes(lambda: tile.supported(min_co_raters))
     assert len(keys) == len(set(keys)) == pairs
     assert peak < 150 * tiles.SLICE_ROWS
+
+
+CLUB = [(f"u{user}", f"b{business}", 4.0) for user in range(30) for business in range(8)]
+
+
+def test_mining_writes_no_occurrences_of_sets_beyond_pairs(spark, footprint):
+    found = itemsets.frequent_itemsets(RatingMatrix(rating_rows(spark, CLUB)))
+    assert_rows(found, [(list(members), len(members), 30) for members in Ratings(CLUB).supports()])
+    assert max(footprint.written + footprint.rows) <= 30 * 28
