@@ -19,12 +19,17 @@ BATCH_SETS = 50_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def descendants(batches: Iterable[pa.RecordBatch], min_support: int) -> Iterator[pa.RecordBatch]:
-    """``(members, support)`` of the larger frequent sets, from sorted ``(prefix, last, users)``."""
+def descendants(
+    batches: Iterable[pa.RecordBatch], min_support: int, listed_from: int
+) -> Iterator[pa.RecordBatch]:
+    """``(members, support)`` of the sets that grow from sorted ``(prefix, last, users)`` rows.
+
+    Sets are listed if their support reaches ``listed_from``, but only frequent ones grow further.
+    """
     found = (
         counted
         for prefix, family in groupby(_sets(batches), itemgetter(0))
-        for counted in _grown(tuple(prefix), _masks(family), min_support)
+        for counted in _grown(tuple(prefix), _masks(family), min_support, listed_from)
     )
     while some := list(islice(found, BATCH_SETS)):
         members, support = zip(*some)
@@ -51,13 +56,14 @@ def _masks(family: Iterable[tuple]) -> list[tuple[int, int]]:
     return list(zip(members, masks))
 
 
-def _grown(prefix: tuple, ends: list[tuple[int, int]], min_support: int) -> Iterator[tuple]:
+def _grown(prefix: tuple, ends: list[tuple], min_support: int, listed_from: int) -> Iterator[tuple]:
     for place, (last, raters) in enumerate(ends, 1):
         members, frequent = (*prefix, last), []
         for following, theirs in ends[place:]:
             shared = raters & theirs
             if (support := shared.bit_count()) >= min_support:
                 frequent.append((following, shared))
+            if support >= listed_from:
                 yield (*members, following), support
         if len(frequent) > 1:
-            yield from _grown(members, frequent, min_support)
+            yield from _grown(members, frequent, min_support, listed_from)

@@ -92,7 +92,9 @@ def grow_candidates(itemsets: DataFrame) -> DataFrame:
 def pruned_candidates(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
     """All sets of three or more whose subsets with one member fewer are frequent, with support."""
     singles = _ranked_singles(matrix, min_support)
-    frequent = _mine(matrix, singles, min_support).where("size(members) >= 2").select("members")
+    is_frequent = F.col("support") >= min_support
+    counted = _mine(matrix, singles, min_support, with_misses=True)
+    frequent = counted.where(is_frequent).where("size(members) >= 2").select("members")
     ends = frequent.selectExpr(
         "slice(members, 1, size(members) - 1) AS prefix", "element_at(members, -1) AS last"
     )
@@ -104,8 +106,10 @@ def pruned_candidates(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> D
         .count()
         .where("count = size(members)")
     )
-    counted = count_support(matrix, _named(materialize(survivors.select("members")), singles))
-    return counted.withColumn("is_frequent", F.col("support") >= min_support)
+    supports = survivors.select("members").join(counted, "members", "left").fillna(0, "support")
+    return _named(materialize(supports), singles).select(
+        "itemset", F.size("itemset").alias("set_size"), "support", is_frequent.alias("is_frequent")
+    )
 
 
 def distinct_itemsets(lists: DataFrame, column: str) -> DataFrame:
@@ -173,14 +177,20 @@ def _ranked_singles(matrix: RatingMatrix, min_support: int) -> DataFrame:
     return materialize(frequent.withColumn("member", F.monotonically_increasing_id()))
 
 
-def _mine(matrix: RatingMatrix, singles: DataFrame, min_support: int) -> DataFrame:
+def _mine(
+    matrix: RatingMatrix, singles: DataFrame, min_support: int, with_misses: bool = False
+) -> DataFrame:
     """``(members, support)`` of all frequent sets.
 
+    ``with_misses`` adds the other sets of three or more that were counted and are in some basket.
+    Every set whose subsets are all frequent gets counted.
+
     An *occurrence* is a user who rated all of a ``prefix`` and its ``last`` member.
     """
     pairs, occurrences = _pair_occurrences(matrix, singles, min_support)
     frequent = pairs.selectExpr("array(last) AS prefix", "next AS last", "support")
     parts = [singles.selectExpr("array(member) AS members", "raters AS support")]
+    floors = max(min_support, 1), 1 if with_misses else max(min_support, 1)
     while True:
         parts.append(frequent.select(_members(), "support"))
         families = frequent.groupBy("prefix").agg(F.count("*"), F.sum("support"))
@@ -189,17 +199,21 @@ def _mine(matrix: RatingMatrix, singles: DataFrame, min_support: int) -> DataFra
         rows = frequent.agg(F.sum("support")).first()[0] or 0
         size = _next_level(large)
         if not size.largest_group:
-            return reduce(DataFrame.union, parts, _descendants(occurrences, rows, min_support))
+            return reduce(DataFrame.union, parts, _descendants(occurrences, rows, *floors))
         small = lookup(occurrences, large, "prefix", "left_anti")
-        parts.append(_descendants(small, rows, min_support))
+        parts.append(_descendants(small, rows, *floors))
         crowded = materialize(lookup(occurrences, large, "prefix", "left_semi"), compact=True)
         occurrences = materialize(_extend(crowded, ["user", "prefix"], size, pairs), compact=True)
-        frequent = _frequent(occurrences, ["prefix", "last"], min_support)
+        counted = _frequent(occurrences, ["prefix", "last"], min(floors))
+        parts.append(counted.where(F.col("support") < min_support).select(_members(), "support"))
+        frequent = counted.where(F.col("support") >= min_support)
         occurrences = lookup(occurrences, frequent, ["prefix", "last"], "left_semi")
 
 
-def _descendants(occurrences: DataFrame, rows: int, min_support: int) -> DataFrame:
-    """``(members, support)`` of the frequent sets that grow from up to ``rows`` occurrences."""
+def _descendants(
+    occurrences: DataFrame, rows: int, min_support: int, listed_from: int
+) -> DataFrame:
+    """``(members, support)`` of the sets that grow from up to ``rows`` occurrences."""
     sets = (
         occurrences.repartition(tasks_for(occurrences.sparkSession, rows), "prefix")
         .groupBy("prefix", "last")
@@ -207,7 +221,8 @@ def _descendants(occurrences: DataFrame, rows: int, min_support: int) -> DataFra
         .sortWithinPartitions("prefix", "last")
     )
     found = sets.mapInArrow(
-        lambda batches: eclat.descendants(batches, min_support), "members array<long>, support long"
+        lambda batches: eclat.descendants(batches, min_support, listed_from),
+        "members array<long>, support long",
     )
     return materialize(found, compact=True)
 

@@ -331,3 +331,10 @@ def test_mining_writes_no_occurrences_of_sets_beyond_pairs(spark, footprint):
     found = itemsets.frequent_itemsets(RatingMatrix(rating_rows(spark, CLUB)))
     assert_rows(found, [(list(members), len(members), 30) for members in Ratings(CLUB).supports()])
     assert max(footprint.written + footprint.rows) <= 30 * 28
+
+
+def test_candidates_are_not_counted_a_second_time(spark, footprint):
+    found = materialize(itemsets.pruned_candidates(RatingMatrix(rating_rows(spark, CLUB))))
+    larger = (members for members in Ratings(CLUB).supports() if len(members) > 2)
+    assert_rows(found, [(list(members), len(members), 30, True) for members in larger])
+    assert max(footprint.written + footprint.rows) <= 8 * 2**7
