@@ -25,6 +25,7 @@ from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
+from starcast.operators.ratings import with_delivery
 from starcast.scratch import materialize
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from starcast.streaming.feed import CoRaterCounts
@@ -338,3 +339,11 @@ def test_candidates_are_not_counted_a_second_time(spark, footprint):
     larger = (members for members in Ratings(CLUB).supports() if len(members) > 2)
     assert_rows(found, [(list(members), len(members), 30, True) for members in larger])
     assert max(footprint.written + footprint.rows) <= 8 * 2**7
+
+
+def test_a_delivery_beats_the_ratings_without_a_join(spark, any_size, footprint):
+    ratings = rating_rows(spark, ROWS).withColumn("seq", F.col("seq") + (2**63 - len(ROWS)))
+    delivered = rating_rows(spark, ARRIVALS).withColumn("seq", F.col("seq") + -(2**63))
+    both = materialize(with_delivery(ratings, delivered))
+    assert not footprint.rows
+    assert_rows(RatingMatrix(both).by_id, [(*pair, n) for pair, n in AFTERWARDS.cells.items()])
