@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
-from starcast.jobs.merge import StoredSimilarities
+from starcast.jobs.merge import StoredPredictions, StoredSimilarities
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
-from starcast.operators import cf_tuning, itemsets, recommend, similarity
+from starcast.operators import cf_tuning, itemsets, joins, recommend, similarity
 from starcast.operators.cold_start import prepare_requests
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
@@ -347,3 +347,19 @@ def test_a_delivery_beats_the_ratings_without_a_join(spark, any_size, footprint)
     both = materialize(with_delivery(ratings, delivered))
     assert not footprint.rows
     assert_rows(RatingMatrix(both).by_id, [(*pair, n) for pair, n in AFTERWARDS.cells.items()])
+
+
+LONG_IDS = [(user.ljust(1000), business.ljust(1000), stars) for user, business, stars in ROWS]
+
+
+def test_rescoring_shuffles_both_ids_of_the_ratings_once(spark, tmp_path, monkeypatch, footprint):
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 2)
+    delivery, pair = [(*row[:2], 0.5) for row in LONG_IDS[:3]], LONG_IDS[3][:2]
+    store = StoredPredictions(spark, str(tmp_path))
+    store.build(rating_rows(spark, LONG_IDS), frame(spark, [pair], PAIRS))
+    footprint.bytes.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scores = store.apply(rating_rows(spark, delivery))
+    old, new = (Ratings(LONG_IDS + more).predict(*pair, STANDALONE) for more in ([], delivery))
+    assert_rows(scores, [(*pair, *old, *new)])
+    assert sum(size > 2000 * len(ROWS) for size in footprint.bytes) == 1
