@@ -21,6 +21,7 @@ from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import cf_tuning, itemsets, joins, recommend, similarity
 from starcast.operators.cold_start import prepare_requests
+from starcast.operators.features import stored_for_training
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
 from starcast.operators.matrix import RatingMatrix
@@ -363,3 +364,9 @@ def test_rescoring_shuffles_both_ids_of_the_ratings_once(spark, tmp_path, monkey
     old, new = (Ratings(LONG_IDS + more).predict(*pair, STANDALONE) for more in ([], delivery))
     assert_rows(scores, [(*pair, *old, *new)])
     assert sum(size > 2000 * len(ROWS) for size in footprint.bytes) == 1
+
+
+def test_only_incomplete_training_rows_are_stored_with_their_ids(spark):
+    attached = rating_rows(spark, ROWS[:2]).withColumn("has_features", F.col("seq") == 0)
+    expected = [(None, None, None, ROWS[0][2], True), (1, *ROWS[1], False)]
+    assert_rows(stored_for_training(attached), expected)
