@@ -21,7 +21,13 @@ from starcast.jobs.predict import JobResult
 from starcast.models import boosting
 from starcast.models.boosted_model import BoostedModel
 from starcast.models.boosting import DEFAULT_SETTINGS, BoostingSettings
-from starcast.operators.features import Features, complete_rows, current_profiles, incomplete_rows
+from starcast.operators.features import (
+    Features,
+    complete_rows,
+    current_profiles,
+    incomplete_rows,
+    stored_for_training,
+)
 from starcast.operators.ratings import usable
 from starcast.schemas import BUSINESS, FEATURES, USER, ProfileKind
 from starcast.scratch import materialize
@@ -137,7 +143,8 @@ def _attached(features: Features, rows: DataFrame, set_aside_path: str) -> DataF
 def _trained(
     features: Features, ratings: DataFrame, settings: BoostingSettings, aside: str
 ) -> BoostedModel:
-    attached = _attached(features, usable(ratings), f"{aside}/ratings_without_features")
+    attached = stored_for_training(features.attach(usable(ratings)))
+    publish_table(incomplete_rows(attached), f"{aside}/ratings_without_features")
     return boosting.train_together(complete_rows(attached), [boosting.Trial(settings)])[0]
 
 
