@@ -21,18 +21,26 @@ from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.operators import cf_tuning, itemsets, joins, recommend, similarity
 from starcast.operators.cold_start import prepare_requests
-from starcast.operators.features import stored_for_training
+from starcast.operators.features import Features, stored_for_training
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
 from starcast.operators.ratings import with_delivery
+from starcast.plans import boosted
 from starcast.scratch import materialize
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from starcast.streaming.feed import CoRaterCounts
 from starcast.streaming.similarities import LiveSimilarities
 from tests.brute_force import Ratings
-from tests.support import assert_rows, frame, random_ratings, rating_rows, session_settings
+from tests.support import (
+    assert_rows,
+    frame,
+    random_ratings,
+    rating_rows,
+    session_settings,
+    write_site,
+)
 
 _draw = random.Random(1)
 ROWS = [
@@ -370,3 +378,18 @@ def test_only_incomplete_training_rows_are_stored_with_their_ids(spark):
     attached = rating_rows(spark, ROWS[:2]).withColumn("has_features", F.col("seq") == 0)
     expected = [(None, None, None, ROWS[0][2], True), (1, *ROWS[1], False)]
     assert_rows(stored_for_training(attached), expected)
+
+
+@pytest.mark.parametrize("report", [boosted.boosted_learning_curve])
+def test_ratings_are_joined_to_their_profiles_once(spark, tmp_path, monkeypatch, report):
+    folder = write_site(
+        tmp_path,
+        ratings=[("u", "a", 4.0), ("u", "b", 2.0)],
+        validation_pairs=[("u", "a", 5.0)],
+        user_profiles=[("u", 2, 3.0, 0, 0)],
+        business_profiles=[("a", 4.0, 1), ("b", 2.0, 1)],
+    )
+    joined = Mock(wraps=Features.training_rows)
+    monkeypatch.setattr(Features, "training_rows", lambda *arguments: joined(*arguments))
+    assert {row.pairs for row in report(spark, folder).collect()} == {1}
+    assert joined.call_count == 1
