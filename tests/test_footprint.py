@@ -380,7 +380,7 @@ def test_only_incomplete_training_rows_are_stored_with_their_ids(spark):
     assert_rows(stored_for_training(attached), expected)
 
 
-@pytest.mark.parametrize("report", [boosted.boosted_learning_curve])
+@pytest.mark.parametrize("report", [boosted.boosted_learning_curve, boosted.predictor_comparison])
 def test_ratings_are_joined_to_their_profiles_once(spark, tmp_path, monkeypatch, report):
     folder = write_site(
         tmp_path,
