@@ -86,9 +86,10 @@ class RatingMatrix:
 
     def with_pair_ids(self, rows: DataFrame) -> DataFrame:
         """Add ``user_id`` and ``business_id`` to rows that have both codes."""
+        # The first id travels through the second shuffle. Businesses recur more, so theirs packs.
         ids = {
-            "user": self.users.select("user", "user_id"),
             "business": self.businesses.select("business", "business_id"),
+            "user": self.users.select("user", "user_id"),
         }
         return lookup_each(rows, ids)
 

@@ -393,3 +393,13 @@ def test_ratings_are_joined_to_their_profiles_once(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(Features, "training_rows", lambda *arguments: joined(*arguments))
     assert {row.pairs for row in report(spark, folder).collect()} == {1}
     assert joined.call_count == 1
+
+
+def test_naming_pairs_shuffles_each_user_id_once(spark, footprint):
+    rows = [(user.ljust(1000), business, stars) for user, business, stars in ROWS]
+    matrix = RatingMatrix(rating_rows(spark, rows))
+    footprint.bytes.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        named = materialize(matrix.with_pair_ids(matrix.cells))
+    assert_rows(named.select("user_id", "business_id", "stars"), rows)
+    assert max(footprint.bytes) < 200 * len(rows)
