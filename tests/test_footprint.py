@@ -403,3 +403,13 @@ def test_naming_pairs_shuffles_each_user_id_once(spark, footprint):
         named = materialize(matrix.with_pair_ids(matrix.cells))
     assert_rows(named.select("user_id", "business_id", "stars"), rows)
     assert max(footprint.bytes) < 200 * len(rows)
+
+
+def test_the_hit_rate_shuffles_neither_all_lists_nor_all_cells(spark, matrix, footprint):
+    offers = [(f"v{user}", f"b{rank}", rank) for user in range(50) for rank in range(1, 11)]
+    lists = frame(spark, offers, f"{PAIRS}, list_rank int")
+    labels = rating_rows(spark, [("v1", "b3", 5.0), ("v2", "b11", 4.0), (*ROWS[0][:2], 5.0)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        report = materialize(recommend.hit_rate(lists, labels, matrix, [1, 5]))
+    assert_rows(report.drop("coverage"), [(1, 2, 0, 0.0, 0.0), (5, 2, 1, 0.1, 0.5)])
+    assert max(footprint.rows) <= 100
