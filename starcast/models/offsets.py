@@ -1,19 +1,23 @@
 """A baseline without profiles: the global mean plus an offset per user and per business."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
+from starcast.models import offset_blocks
+from starcast.models.offset_blocks import ROWS, SIDES
 from starcast.operators.cold_start import BOTH_NEW_SCORE
-from starcast.operators.joins import lookup_each, repeated_lookup
+from starcast.operators.joins import lookup_computed
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import has_ids
 from starcast.scratch import materialize, materialize_all
+from starcast.session import hot_key_rows, shuffle_partitions, tasks_for, tile_rows
 
-# The offsets are written out after this many sweeps, which keeps the plans shallow.
-SWEEPS_PER_PLAN = 2
+# The sums are written out after this many sweeps, which keeps the plans shallow.
+SWEEPS_PER_PLAN = 4
 
 
 @dataclass(frozen=True)
@@ -30,38 +34,79 @@ class OffsetModel:
 
         ``damping`` imaginary cells without error pull the offsets of the little-rated towards 0.
         """
-        cells = matrix.cells.select("user", "business", "stars")
-        mean = cells.agg(F.coalesce(F.avg("stars"), F.lit(BOTH_NEW_SCORE))).first()[0]
-
-        def refit(with_other_side: DataFrame, side: str) -> DataFrame:
-            offset = F.sum(F.col("stars") - mean - F.col("offset")) / (F.count("*") + damping)
-            return with_other_side.groupBy(side).agg(offset.alias("offset"))
-
-        users = matrix.users.selectExpr("user", "0D AS offset")
-        businesses = matrix.businesses.selectExpr("business", "0D AS offset")
-        with (
-            repeated_lookup(cells, "user", users) as with_users,
-            repeated_lookup(cells, "business", businesses) as with_businesses,
-        ):
+        mean = matrix.cells.agg(F.coalesce(F.avg("stars"), F.lit(BOTH_NEW_SCORE))).first()[0]
+        ids = dict(zip(SIDES, (matrix.users, matrix.businesses)))
+        offsets = {side: ids[side].selectExpr(side, "0D AS offset") for side in SIDES}
+        blocks, links = _laid_out(matrix)
+
+        def settle(side: str, sums: DataFrame, work: Callable, schema: str) -> DataFrame:
+            return _beside(links[side], sums, "shard", schema, work, damping)
+
+        def residuals(side: str, other: str, other_sums: DataFrame) -> DataFrame:
+            known = settle(other, other_sums, offset_blocks.offsets_by_link, ROWS)
+            return _beside(blocks, known, "block", ROWS, offset_blocks.residuals, side, mean)
+
+        of_businesses = blocks.groupBy("block").applyInArrow(
+            lambda block: offset_blocks.residuals(block, None, "business", mean), ROWS
+        )
+        try:
             for remaining in reversed(range(sweeps)):
-                businesses = refit(with_users(users), "business")
                 if remaining % SWEEPS_PER_PLAN == 0:
-                    businesses = materialize(businesses)
-                users = refit(with_businesses(businesses), "user")
-            by_id = materialize_all(
-                _by_id(users, matrix.users, "user"),
-                _by_id(businesses, matrix.businesses, "business"),
-            )
+                    of_businesses = materialize(of_businesses)
+                of_users = residuals("user", "business", of_businesses)
+                if remaining:
+                    of_businesses = residuals("business", "user", of_users)
+                    continue
+                for side, sums in zip(SIDES, (of_users, of_businesses)):
+                    last = settle(side, sums, offset_blocks.offsets_by_id, "id long, offset double")
+                    offsets[side] = last.toDF(side, "offset")
+            by_id = materialize_all(*(_by_id(offsets[side], ids[side], side) for side in SIDES))
+        finally:
+            for cached in (blocks, *links.values()):
+                cached.unpersist()
         return cls(mean, *by_id)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the clamped ``prediction`` to each row with both ids. A new id has offset 0."""
         sides = {"user_id": self.users, "business_id": self.businesses}
         score = self.mean + F.expr("coalesce(user_offset, 0) + coalesce(business_offset, 0)")
-        return lookup_each(pairs.where(has_ids()), sides).select(
+        return lookup_computed(pairs.where(has_ids()), sides).select(
             *pairs.columns, clamp(score).alias("prediction")
         )
 
 
+def _laid_out(matrix: RatingMatrix) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The blocks and each side's links, cached and partitioned so that no sweep moves them.
+
+    An ordinary history stays in one block, and a hot one is spread over all.
+    """
+    spark = matrix.spark
+    count = matrix.cell_count // tile_rows(spark) ** 2 + 1
+    shards = min(count, tasks_for(spark, matrix.cell_count))
+    spread = F.when(F.col("history") > hot_key_rows(spark), F.col("business"))
+    block = F.pmod(F.xxhash64("user", spread), F.lit(count)).cast("int")
+    rows = materialize(
+        matrix.cells.select(*SIDES, "stars", block.alias("block"))
+        .groupBy("block")
+        .applyInArrow(lambda cells: offset_blocks.lay_out(cells, shards), ROWS),
+        compact=True,
+    )
+    # Spark would shuffle the cached rows again if they had fewer partitions than usual.
+    tasks = max(shards, shuffle_partitions(spark))
+    links = {
+        side: rows.where(F.col("kind") == side).repartition(tasks, "shard").persist()
+        for side in SIDES
+    }
+    return rows.repartition(tasks, "block").persist(), links
+
+
+def _beside(
+    cached: DataFrame, sent: DataFrame, key: str, schema: str, work: Callable, *arguments: object
+) -> DataFrame:
+    """What ``work`` makes of the ``cached`` rows of each key and the rows ``sent`` to them."""
+    both = cached.groupBy(key).cogroup(sent.groupBy(key))
+    return both.applyInArrow(lambda own, arrived: work(own, arrived, *arguments), schema)
+
+
 def _by_id(offsets: DataFrame, ids: DataFrame, side: str) -> DataFrame:
     return offsets.join(ids, side).selectExpr(f"{side}_id", f"offset AS {side}_offset")

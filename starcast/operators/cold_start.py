@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import fits_broadcast, lookup_each
+from starcast.operators.joins import lookup_computed, lookup_each
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ratings import has_ids, rating_stats
 from starcast.scratch import materialize
@@ -51,11 +51,7 @@ def prepare_requests(
         "user_id": matrix.users.drop("cell_mean").withColumnRenamed("distinct_mean", "user_mean"),
         "business_id": matrix.businesses.selectExpr("*", "distinct_mean AS business_mean"),
     }
-    pairs = pairs.where(has_ids())
-    if not all(map(fits_broadcast, sides.values())):
-        # The search for hot ids would otherwise work out the pairs once more for each side.
-        pairs = materialize(pairs, compact=True)
-    routed = with_route(lookup_each(pairs, sides), both_new)
+    routed = with_route(lookup_computed(pairs.where(has_ids()), sides), both_new)
     return materialize(routed.withColumn("request", F.monotonically_increasing_id()), compact=True)
 
 

@@ -168,6 +168,13 @@ def lookup_each(rows: DataFrame, tables: Mapping[Keys, DataFrame], how: str = "l
     return joined
 
 
+def lookup_computed(rows: DataFrame, tables: Mapping[Keys, DataFrame]) -> DataFrame:
+    """Like :func:`lookup_each`, for rows that are too costly to work out again for each table."""
+    if not all(map(fits_broadcast, tables.values())):
+        rows = materialize(rows, compact=True)
+    return lookup_each(rows, tables)
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Keys, sized_like: DataFrame

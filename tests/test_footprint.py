@@ -19,6 +19,7 @@ from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.jobs.merge import StoredPredictions, StoredSimilarities
 from starcast.models import factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
+from starcast.models.offsets import OffsetModel
 from starcast.operators import cf_tuning, itemsets, joins, recommend, similarity
 from starcast.operators.cold_start import prepare_requests
 from starcast.operators.features import Features, stored_for_training
@@ -413,3 +414,18 @@ def test_the_hit_rate_shuffles_neither_all_lists_nor_all_cells(spark, matrix, fo
         report = materialize(recommend.hit_rate(lists, labels, matrix, [1, 5]))
     assert_rows(report.drop("coverage"), [(1, 2, 0, 0.0, 0.0), (5, 2, 1, 0.1, 0.5)])
     assert max(footprint.rows) <= 100
+
+
+@pytest.mark.parametrize("hot_key_rows", [5, 10_000])
+def test_sweeps_of_offsets_shuffle_no_row_per_id(spark, matrix, footprint, hot_key_rows):
+    with session_settings(spark, {TILE_ROWS: 15, HOT_KEY_ROWS: hot_key_rows}):
+        model = OffsetModel.fit(matrix, sweeps=3)
+    assert [rows for rows in footprint.rows if rows > 30] == [len(ROWS)]
+    mean, offsets = np.mean([row[2] for row in ROWS]), [dict.fromkeys(EXPECTED.baskets, 0.0), {}]
+    for side in (1, 0) * 3:
+        for name in {row[side] for row in ROWS}:
+            own = [row for row in ROWS if row[side] == name]
+            rest = sum(row[2] - mean - offsets[1 - side][row[1 - side]] for row in own)
+            offsets[side][name] = float(rest / (len(own) + 5))
+    assert_rows(model.users, offsets[0].items())
+    assert_rows(model.businesses, offsets[1].items())
