@@ -2,9 +2,11 @@
 
 import random
 import re
+import time
 import tracemalloc
 from dataclasses import replace
 from itertools import combinations, product
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -29,7 +31,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
 from starcast.operators.ratings import with_delivery
 from starcast.plans import boosted
-from starcast.scratch import materialize
+from starcast.scratch import materialize, materialize_all
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from starcast.streaming.feed import CoRaterCounts
 from starcast.streaming.similarities import LiveSimilarities
@@ -429,3 +431,30 @@ def test_sweeps_of_offsets_shuffle_no_row_per_id(spark, matrix, footprint, hot_k
             offsets[side][name] = float(rest / (len(own) + 5))
     assert_rows(model.users, offsets[0].items())
     assert_rows(model.businesses, offsets[1].items())
+
+
+@pytest.fixture
+def leftover_shuffles(spark):
+    """A function that gives the test's shuffle files, once Spark has had time to remove them."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def files() -> set:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def leftovers() -> set:
+        deadline = time.monotonic() + 10
+        while files() - earlier and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return files() - earlier
+
+    earlier = files()
+    return leftovers
+
+
+def test_written_tables_leave_no_shuffle_files_and_no_setting(spark, leftover_shuffles):
+    settings = spark.conf.getAll
+    tables = materialize_all(*(spark.range(rows).repartition(3) for rows in (5, 5000)))
+    assert [len(table.collect()) for table in tables] == [5, 5000]
+    assert not leftover_shuffles()
+    assert spark.conf.getAll == settings
