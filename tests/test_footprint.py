@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.functions import tiles
 from starcast.functions.weights import DefaultVotes, Similarity
 from starcast.jobs.merge import StoredPredictions, StoredSimilarities
-from starcast.models import factor_search, histograms
+from starcast.models import boosting, factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.models.offsets import OffsetModel
 from starcast.operators import cf_tuning, itemsets, joins, recommend, similarity
@@ -458,3 +458,12 @@ def test_written_tables_leave_no_shuffle_files_and_no_setting(spark, leftover_sh
     assert [len(table.collect()) for table in tables] == [5, 5000]
     assert not leftover_shuffles()
     assert spark.conf.getAll == settings
+
+
+def test_a_level_of_a_tree_leaves_no_histograms_on_disk(spark, monkeypatch, leftover_shuffles):
+    monkeypatch.setattr(boosting, "FAN_IN", 1)
+    bins, residuals = np.arange(4, dtype="u1")[:, None], np.array([1.0, 1.0, 5.0, 5.0])
+    block = 0, (np.zeros(4, int), bins, np.ones(4), residuals)
+    best = boosting._best_splits(spark.sparkContext.parallelize([block] * 4, 4), [0], 1, (1, 4))
+    assert best[0][["threshold", "gain"]].tolist() == [(2, 64.0)]
+    assert not leftover_shuffles()
