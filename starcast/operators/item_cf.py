@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp
-from starcast.functions.weights import CELL_MEAN, WEIGHT_DECIMALS, Similarity
+from starcast.functions.weights import CELL_MEAN, MEANS, WEIGHT_DECIMALS, Similarity
 from starcast.operators.cold_start import BOTH_NEW_SCORE, cold_source, prepare_requests
 from starcast.operators.joins import lookup
 from starcast.operators.matrix import RatingMatrix
@@ -16,6 +16,7 @@ from starcast.schemas import PAIR
 from starcast.scratch import materialize
 
 IS_WARM = "route = 'warm'"
+CODES = ["user", "business"]
 
 
 @dataclass(frozen=True)
@@ -62,15 +63,20 @@ class ItemCF:
         Each row is worked out by itself; use :meth:`predict_rows` if pairs may repeat.
         """
         requests = prepare_requests(self.matrix, pairs, self.settings.both_new)
-        answers = self._answer(requests, self._scores(requests))
+        answers = self._answer(requests.join(self._scores(requests), "request", "left"))
         return answers.select(*pairs.columns, "prediction", "source")
 
     def predict_rows(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`predict`, working out each pair once however often it occurs."""
-        predictions = materialize(self.predict(distinct_pairs(rows)), compact=True)
-        return lookup(rows.where(has_ids()), predictions, PAIR).select(
-            *rows.columns, "prediction", "source"
-        )
+        # Repeats are recognized by their codes, which spares the ids three more shuffles.
+        carried = [name if name in PAIR else f"_{n}" for n, name in enumerate(rows.columns)]
+        requests = prepare_requests(self.matrix, rows.toDF(*carried), self.settings.both_new)
+        figures = (F.min(name).alias(name) for name in ("request", "route", "history", *MEANS))
+        firsts = materialize(requests.where(IS_WARM).groupBy(*CODES).agg(*figures), compact=True)
+        scores = firsts.join(self._scores(firsts), "request").select(*CODES, "score")
+        answers = self._answer(lookup(requests, materialize(scores, compact=True), CODES))
+        added = "prediction", "source"
+        return answers.select(*carried, *added).toDF(*rows.columns, *added)
 
     def explain(self, pairs: DataFrame) -> DataFrame:
         """The ranked neighbours of each distinct warm pair, including those that weigh nothing."""
@@ -99,9 +105,7 @@ class ItemCF:
         score = neighbor_average(self.settings.neighbors).alias("score")
         return self.neighbors(requests, only_positive=True).groupBy("request").agg(score)
 
-    def _answer(self, requests: DataFrame, scores: DataFrame) -> DataFrame:
-        """All requests with their ``prediction`` and ``source``."""
+    def _answer(self, requests: DataFrame) -> DataFrame:
+        """Add ``prediction`` and ``source`` to requests with a ``score``, which may be null."""
         source = F.coalesce(cold_source(), F.expr("if(score IS NULL, 'neutral', 'cf')"))
-        return requests.join(scores, "request", "left").withColumns(
-            {"prediction": self.prediction("score"), "source": source}
-        )
+        return requests.withColumns({"prediction": self.prediction("score"), "source": source})

@@ -467,3 +467,15 @@ def test_a_level_of_a_tree_leaves_no_histograms_on_disk(spark, monkeypatch, left
     best = boosting._best_splits(spark.sparkContext.parallelize([block] * 4, 4), [0], 1, (1, 4))
     assert best[0][["threshold", "gain"]].tolist() == [(2, 64.0)]
     assert not leftover_shuffles()
+
+
+def test_repeated_requests_shuffle_their_ids_three_times(spark, footprint):
+    predictor, expected = ItemCF(RatingMatrix(rating_rows(spark, LONG_IDS))), Ratings(LONG_IDS)
+    pairs = [row[:2] for row in LONG_IDS[:200] + LONG_IDS[:5]] + [("new", LONG_IDS[0][1])] * 2
+    rows = [(*pair, number) for number, pair in enumerate(pairs)]
+    requests = frame(spark, [*rows, (None, "b1", -1)], f"{PAIRS}, request long")
+    footprint.bytes.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        answers = materialize(predictor.predict_rows(requests))
+    assert_rows(answers, [(*row, *expected.predict(*row[:2], STANDALONE)) for row in rows])
+    assert sum(size > 1900 * 200 for size in footprint.bytes) == 3
