@@ -31,7 +31,7 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
 from starcast.operators.ratings import with_delivery
 from starcast.plans import boosted
-from starcast.scratch import materialize, materialize_all
+from starcast.scratch import enable_checkpoints, materialize, materialize_all
 from starcast.session import HOT_KEY_ROWS, TILE_ROWS
 from starcast.streaming.feed import CoRaterCounts
 from starcast.streaming.similarities import LiveSimilarities
@@ -479,3 +479,21 @@ def test_repeated_requests_shuffle_their_ids_three_times(spark, footprint):
         answers = materialize(predictor.predict_rows(requests))
     assert_rows(answers, [(*row, *expected.predict(*row[:2], STANDALONE)) for row in rows])
     assert sum(size > 1900 * 200 for size in footprint.bytes) == 3
+
+
+def test_training_keeps_only_its_newest_checkpoint(spark, monkeypatch):
+    enable_checkpoints(spark)
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    earlier, kept, subtract = set(folder.glob("rdd-*")), [], boosting._subtract
+
+    def counting(*arguments):
+        kept.append(len(set(folder.glob("rdd-*")) - earlier))
+        return subtract(*arguments)
+
+    monkeypatch.setattr(boosting, "CHECKPOINT_INTERVAL", 1)
+    monkeypatch.setattr(boosting, "_subtract", counting)
+    rows = spark.range(1000).selectExpr("double(id % 2) AS x", "1 + 4D * (id % 2) AS stars")
+    model = boosting.train(rows, boosting.BoostingSettings(trees=4, max_depth=1), ["x"])
+    assert len(model.trees) == 4
+    assert kept == [0, 1, 1, 1]
+    assert set(folder.glob("rdd-*")) <= earlier
