@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 
 # About this many entries or pairs are worked on at a time.
 SLICE_ROWS = 400_000
+# About this many ids fit the dictionary of a Parquet column. Any further ones are spelled out.
+BAND_IDS = 2**15
 
 # For each column of means to centre on, the column of stars that it goes with.
 Centres = Mapping[str, str]
@@ -249,6 +251,15 @@ def heaviest(rows: list[dict], k: int) -> pa.Table:
     return best[0].append_column("neighbor_rank", pa.array(rank[rank <= k], pa.int32()))
 
 
+def common_first(places: np.ndarray) -> np.ndarray:
+    """A stable order of rows by bands of their businesses, from the most common ones down.
+
+    In a file, most rows then come before the column's dictionary overflows.
+    """
+    rank = np.argsort(np.argsort(-np.bincount(places), kind="stable"))
+    return np.argsort((rank // BAND_IDS).astype(np.uint16)[places], kind="stable")
+
+
 def distinct(keys: np.ndarray) -> np.ndarray:
     keys = np.sort(keys)
     return keys[_starts(keys)]

@@ -57,6 +57,8 @@ class PairTiles:
             sums = tile.sums(centres, tile.supported(min_co_raters) if is_selective else None)
             a, b = tile.places(sums["key"])
             kept = np.flatnonzero(a < b)
+            # The first ids come in runs, which pack well anyway.
+            kept = kept[tiles.common_first(b[kept])]
             sums = {name: sums.pop(name)[kept] for name in list(sums)}
             return tile.rows(a[kept], b[kept], sums, carried)
 

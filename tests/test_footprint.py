@@ -28,7 +28,7 @@ from starcast.operators.features import Features, stored_for_training
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, group_count
+from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, PairTiles, group_count
 from starcast.operators.ratings import with_delivery
 from starcast.plans import boosted
 from starcast.scratch import enable_checkpoints, materialize, materialize_all
@@ -497,3 +497,18 @@ def test_training_keeps_only_its_newest_checkpoint(spark, monkeypatch):
     assert len(model.trees) == 4
     assert kept == [0, 1, 1, 1]
     assert set(folder.glob("rdd-*")) <= earlier
+
+
+def test_pairs_of_many_businesses_come_in_an_order_that_packs_well(spark, tmp_path):
+    uneven = "bigint(60000 * pow(pmod(xxhash64(id), 1000000) / 1e6, 3))"
+    cells = spark.range(150_000).selectExpr("id div 8 AS user", f"{uneven} AS business").distinct()
+    names = spark.range(60_000).selectExpr("id AS business", "left(md5(string(id)), 22) AS name")
+    pairs = PairTiles(cells, names, squares=1).sums({}, ["name", "business"])
+    orders = {"given": pairs, "by_code": pairs.sortWithinPartitions("business_a", "business_b")}
+    sizes, digests = {}, set()
+    for name, rows in orders.items():
+        rows.drop("business_a", "business_b").write.parquet(path := str(tmp_path / name))
+        sizes[name] = sum(file.stat().st_size for file in Path(path).glob("*.parquet"))
+        digests.add(spark.read.parquet(path).selectExpr("count(*)", "sum(hash(*))").first())
+    assert len(digests) == 1
+    assert sizes["given"] < 0.8 * sizes["by_code"]
