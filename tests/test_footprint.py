@@ -512,3 +512,12 @@ def test_pairs_of_many_businesses_come_in_an_order_that_packs_well(spark, tmp_pa
         digests.add(spark.read.parquet(path).selectExpr("count(*)", "sum(hash(*))").first())
     assert len(digests) == 1
     assert sizes["given"] < 0.8 * sizes["by_code"]
+
+
+def test_reading_predictions_needs_none_of_the_shuffles_of_the_tiles(spark, matrix, footprint):
+    scores = ItemCF(matrix).predict(frame(spark, REQUESTS, PAIRS))
+    footprint.rows.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        scores = materialize(scores)
+    assert_rows(scores, [(*pair, *EXPECTED.predict(*pair, STANDALONE)) for pair in REQUESTS])
+    assert max(footprint.rows) <= len(REQUESTS)
