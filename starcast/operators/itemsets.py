@@ -36,12 +36,17 @@ def wide_support(matrix: RatingMatrix) -> int:
 
 def frequent_itemsets(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
     """``(itemset, set_size, support)`` for every set, of any size, that reaches the support."""
-    singles = _ranked_singles(matrix, min_support)
-    return _named(_mine(matrix, singles, min_support), singles).selectExpr(
+    return _named(*frequent_members(matrix, min_support)).selectExpr(
         "itemset", "size(itemset) AS set_size", "support"
     )
 
 
+def frequent_members(matrix: RatingMatrix, min_support: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent sets as ``(members, support)``, and the business of each ``member``."""
+    singles = _ranked_singles(matrix, min_support)
+    return _mine(matrix, singles, min_support), singles
+
+
 def candidate_pairs(matrix: RatingMatrix, min_support: int) -> DataFrame:
     """Every two frequent businesses with their joint support, which may be 0.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators import itemsets
-from starcast.operators.joins import lookup_each, tiled_join
+from starcast.operators.joins import lookup, lookup_each, tiled_join
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
 from starcast.scratch import materialize, materialize_all
@@ -17,24 +17,46 @@ def association_rules(
     min_support: int = itemsets.MIN_SUPPORT,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Rules from an ``antecedent`` set to one ``consequent``, with confidence and lift."""
-    frequent = materialize(itemsets.frequent_itemsets(matrix, min_support))
-    splits = (
-        frequent.where("set_size >= 2")
-        .select(F.inline(itemsets.without_each("itemset")), "support")
-        .toDF("antecedent", "consequent", "support")
+    """Rules from an ``antecedent`` set to one ``consequent``, with confidence and lift.
+
+    Rules are found among the sets of integer ranks. Each set that has any gets its ids once, and is
+    split into its rules after the last shuffle.
+    """
+    sets, singles = itemsets.frequent_members(matrix, min_support)
+    members = (
+        _confident_sets(sets, min_confidence)
+        .select("*", F.explode("members").alias("member"))
+        .selectExpr("set", "support", "member", "try_element_at(befores, member) AS before")
     )
-    supports = {
-        "antecedent": frequent.selectExpr("itemset AS antecedent", "support AS before"),
-        "consequent": matrix.businesses.selectExpr("business_id AS consequent", "raters"),
-    }
-    lift = F.col("confidence") * matrix.user_count / F.col("raters")
+    by_id = F.sort_array(F.collect_list(F.struct("business_id", "raters", "before")))
+    confidence = F.expr("support / before")
     return (
-        lookup_each(splits, supports, "inner")
-        .withColumn("confidence", F.expr("support / before"))
-        .where(F.col("confidence") >= min_confidence)
-        .select(*splits.columns, "confidence", lift.alias("lift"))
+        lookup(members, singles.select("member", "business_id", "raters"), "member")
+        .groupBy("set", "support")
+        .agg(by_id.alias("members"))
+        .selectExpr("support", "members.business_id AS itemset", "inline(members)")
+        .where("before IS NOT NULL")
+        .select(
+            F.expr("array_remove(itemset, business_id) AS antecedent"),
+            F.col("business_id").alias("consequent"),
+            "support",
+            confidence.alias("confidence"),
+            (confidence * matrix.user_count / F.col("raters")).alias("lift"),
+        )
+    )
+
+
+def _confident_sets(sets: DataFrame, min_confidence: float) -> DataFrame:
+    """The numbered sets with a rule. ``befores`` maps each consequent to the rest's support."""
+    larger = sets.where("size(members) >= 2")
+    splits = larger.select(F.inline(itemsets.without_each("members")), "support")
+    confident = (
+        lookup(splits, sets.toDF("rest", "before"), "rest", "inner")
+        .where(F.expr("support / before") >= min_confidence)
+        .groupBy(F.expr("sort_array(array_append(rest, member))").alias("members"), "support")
+        .agg(F.map_from_entries(F.collect_list(F.struct("member", "before"))).alias("befores"))
     )
+    return materialize(confident.withColumn("set", F.monotonically_increasing_id()), compact=True)
 
 
 def rule_recommendations(matrix: RatingMatrix, rules: DataFrame, size: int = 5) -> DataFrame:

@@ -22,7 +22,7 @@ from starcast.jobs.merge import StoredPredictions, StoredSimilarities
 from starcast.models import boosting, factor_search, histograms
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.models.offsets import OffsetModel
-from starcast.operators import cf_tuning, itemsets, joins, recommend, similarity
+from starcast.operators import cf_tuning, itemsets, joins, recommend, rules, similarity
 from starcast.operators.cold_start import prepare_requests
 from starcast.operators.features import Features, stored_for_training
 from starcast.operators.item_cf import STANDALONE, ItemCF
@@ -521,3 +521,14 @@ def test_reading_predictions_needs_none_of_the_shuffles_of_the_tiles(spark, matr
         scores = materialize(scores)
     assert_rows(scores, [(*pair, *EXPECTED.predict(*pair, STANDALONE)) for pair in REQUESTS])
     assert max(footprint.rows) <= len(REQUESTS)
+
+
+def test_rules_shuffle_the_ids_of_each_set_once(spark, footprint):
+    rows = [(user, business.ljust(1000), stars) for user, business, stars in CLUB]
+    club, sets = RatingMatrix(rating_rows(spark, rows)), Ratings(rows).supports()
+    footprint.bytes.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = materialize(rules.association_rules(club))
+    splits = [(sorted({*members} - {last}), last) for members in sets for last in members]
+    assert_rows(found, [(rest, last, 30, 1.0, 1.0) for rest, last in splits if rest])
+    assert max(footprint.bytes) < 1500 * sum(map(len, sets))
