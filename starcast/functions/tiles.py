@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 SLICE_ROWS = 400_000
 # About this many ids fit the dictionary of a Parquet column. Any further ones are spelled out.
 BAND_IDS = 2**15
+# Few bytes of these numbers vary, so parcels hold all their first bytes, then all second ones, ...
+BYTEWISE = ("business", "neighbor", "stars")
 
 # For each column of means to centre on, the column of stars that it goes with.
 Centres = Mapping[str, str]
@@ -36,7 +38,7 @@ def parcels(tables: Iterable[tuple[int, pa.Table]]) -> pa.RecordBatch:
     for address, table in tables:
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-            writer.write_table(table.combine_chunks())
+            writer.write_table(_transposed(table, is_packing=True).combine_chunks())
         addresses.append(address)
         packed.append(sink.getvalue().to_pybytes())
     columns = [pa.array(addresses, pa.int32()), pa.array(packed, pa.binary())]
@@ -293,7 +295,20 @@ def gathered(tables: Iterable[pa.Table], slices: int = 1) -> Iterator[pa.Table]:
 
 
 def _opened(parcel: bytes) -> pa.Table:
-    return pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    reader = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False))
+    return _transposed(reader.read_all(), is_packing=False)
+
+
+def _transposed(table: pa.Table, is_packing: bool) -> pa.Table:
+    """The table with the bytes of its ``BYTEWISE`` columns regrouped, or put back."""
+    names, columns = table.column_names, table.columns
+    for number, (name, column) in enumerate(zip(names, columns)):
+        if name in BYTEWISE and not column.null_count:
+            values = column.to_numpy()
+            shape = (-1, values.itemsize) if is_packing else (values.itemsize, -1)
+            regrouped = values.view(np.uint8).reshape(shape).T.ravel()
+            columns[number] = pa.array(regrouped.view(values.dtype))
+    return pa.Table.from_arrays(columns, names)
 
 
 def _starts(values: np.ndarray) -> np.ndarray:

@@ -532,3 +532,14 @@ def test_rules_shuffle_the_ids_of_each_set_once(spark, footprint):
     splits = [(sorted({*members} - {last}), last) for members in sets for last in members]
     assert_rows(found, [(rest, last, 30, 1.0, 1.0) for rest, last in splits if rest])
     assert max(footprint.bytes) < 1500 * sum(map(len, sets))
+
+
+def test_parcels_pack_a_cell_into_four_bytes_and_lose_nothing():
+    draw, count = np.random.default_rng(0), 20_000
+    codes = (draw.integers(16, size=count) << 33) + draw.integers(2**20, size=count)
+    cells = pa.table({"business": codes, "stars": draw.integers(1, 6, count).astype(float)})
+    odd = pa.table({"business": [-1, 2**62, 0], "stars": [None, 0.1, -1e300]})
+    tables = [cells, odd, odd.slice(1), odd.slice(2), odd.slice(3)]
+    packed = tiles.parcels(enumerate(tables))["parcel"].to_pylist()
+    assert list(map(tiles._opened, packed)) == tables
+    assert len(packed[0]) < 4.25 * count
