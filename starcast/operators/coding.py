@@ -28,7 +28,7 @@ class Coded(NamedTuple):
 
 def code_users(ratings: DataFrame, keep: Sequence[str] = ()) -> Coded:
     """The usable ratings with ``is_cell``, ``user``, ``history`` and the columns to ``keep``."""
-    ordinary, hot = _split(usable(ratings).select("seq", *PAIR, "stars"), "user_id")
+    ordinary, hot = split_hot(usable(ratings).select("seq", *PAIR, "stars"), "user_id")
     latest_first = Window.partitionBy("user_id").orderBy("business_id", F.desc("seq"))
     is_cell = ~F.lag("business_id").over(latest_first).eqNullSafe(F.col("business_id"))
     columns = [*PAIR, "stars", *keep]
@@ -42,7 +42,7 @@ def code_users(ratings: DataFrame, keep: Sequence[str] = ()) -> Coded:
 
 def code_businesses(rows: DataFrame) -> Coded:
     """Add ``business``, which sorts like the ids, ``raters`` and both means to users' rows."""
-    ordinary, hot = _split(rows, "business_id")
+    ordinary, hot = split_hot(rows, "business_id")
     if hot is not None:
         # One row without stars holds the place of each hot id in the order.
         ordinary = ordinary.unionByName(hot.select("business_id").distinct(), True)
@@ -50,7 +50,7 @@ def code_businesses(rows: DataFrame) -> Coded:
     return _coded(ordinary, hot, "business", "raters", is_sorted=True)
 
 
-def _split(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the ids that fit one task, and those of the hot ids if there are any."""
     limit = hot_key_rows(rows.sparkSession)
     share = min(DRAWN_AT_LIMIT / limit, 1.0)

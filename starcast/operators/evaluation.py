@@ -4,10 +4,11 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import clamp, rmse, squared_error, uniform_hash
+from starcast.operators.coding import split_hot
 from starcast.operators.cold_start import BOTH_NEW_SCORE
 from starcast.operators.features import Features
 from starcast.operators.joins import lookup_each
@@ -139,19 +140,26 @@ def worst_businesses(scored: DataFrame, count: int = 100) -> DataFrame:
 def ranking_quality(scored: DataFrame, cutoff: int = 10) -> DataFrame:
     """DCG and NDCG at ``cutoff`` for each user with two or more pairs; gains are clamped labels."""
     score = F.round("prediction", COMPARED_DECIMALS)
-    gains = materialize(scored.select(*PAIR, clamp("stars").alias("gain"), score.alias("score")))
-
-    def discounted_gain(order: list[Column | str], name: str) -> DataFrame:
-        top = top_k(gains, "user_id", order, cutoff)
-        return top.groupBy("user_id").agg(F.expr("sum(gain / log2(rank + 1))").alias(name))
-
-    return (
-        gains.groupBy("user_id")
-        .agg(F.count("*").alias("pairs"))
-        .where("pairs >= 2")
-        .join(discounted_gain([F.desc("score"), "business_id"], "dcg"), "user_id")
-        .join(discounted_gain([F.desc("gain")], "ideal"), "user_id")
-        .selectExpr("user_id", "pairs", "dcg", "least(dcg / ideal, 1D) AS ndcg")
+    gains = scored.select(*PAIR, clamp("stars").alias("gain"), score.alias("score"))
+    ordinary, hot = split_hot(materialize(gains.dropna(subset="user_id"), compact=True), "user_id")
+    orders = {"dcg": [F.desc("score"), "business_id"], "ideal": [F.desc("gain")]}
+    pairs, same_user = F.count("*").alias("pairs"), Window.partitionBy("user_id")
+
+    def discounted_gain(place: str) -> Column:
+        discounted = F.col("gain") / F.log2(F.col(place) + 1)
+        return F.sum(F.when(F.col(place) <= cutoff, discounted)).alias(place)
+
+    # One shuffle serves the count and both orders. Only hot users are cut to size before theirs.
+    places = {name: F.row_number().over(same_user.orderBy(*by)) for name, by in orders.items()}
+    sums = ordinary.withColumns(places).groupBy("user_id").agg(pairs, *map(discounted_gain, orders))
+    if hot is not None:
+        theirs = hot.groupBy("user_id").agg(pairs)
+        for name, order in orders.items():
+            top = top_k(hot, "user_id", order, cutoff, name)
+            theirs = theirs.join(top.groupBy("user_id").agg(discounted_gain(name)), "user_id")
+        sums = sums.unionByName(theirs)
+    return sums.where("pairs >= 2").selectExpr(
+        "user_id", "pairs", "dcg", "least(dcg / ideal, 1D) AS ndcg"
     )
 
 

@@ -24,6 +24,7 @@ from starcast.models.factors import FactorModel, FactorSettings
 from starcast.models.offsets import OffsetModel
 from starcast.operators import cf_tuning, itemsets, joins, recommend, rules, similarity
 from starcast.operators.cold_start import prepare_requests
+from starcast.operators.evaluation import ranking_quality
 from starcast.operators.features import Features, stored_for_training
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
@@ -543,3 +544,11 @@ def test_parcels_pack_a_cell_into_four_bytes_and_lose_nothing():
     packed = tiles.parcels(enumerate(tables))["parcel"].to_pylist()
     assert list(map(tiles._opened, packed)) == tables
     assert len(packed[0]) < 4.25 * count
+
+
+def test_ranking_quality_shuffles_each_pair_once(spark, footprint):
+    scored = rating_rows(spark, ROWS[30:]).withColumn("prediction", F.col("seq") % 7 / 2)
+    quality = materialize(ranking_quality(scored))
+    assert footprint.rows == [len(ROWS) - 30]
+    with session_settings(spark, {HOT_KEY_ROWS: 20}):
+        assert_rows(ranking_quality(scored), quality)
