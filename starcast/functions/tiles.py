@@ -20,7 +20,7 @@ SLICE_ROWS = 400_000
 # About this many ids fit the dictionary of a Parquet column. Any further ones are spelled out.
 BAND_IDS = 2**15
 # Few bytes of these numbers vary, so parcels hold all their first bytes, then all second ones, ...
-BYTEWISE = ("business", "neighbor", "stars")
+BYTEWISE = ("business", "neighbor", "position", "stars")
 
 # For each column of means to centre on, the column of stars that it goes with.
 Centres = Mapping[str, str]
@@ -51,8 +51,17 @@ def by_address(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
     return (list(same) for _, same in groupby(rows, itemgetter("address")))
 
 
-def deal(batches: Iterable[pa.RecordBatch], groups: int, keep: list[str]) -> Iterator:
-    """Send entries, sorted by user, to the tiles in which their user has both groups."""
+def deal(
+    batches: Iterable[pa.RecordBatch],
+    groups: int,
+    keep: list[str],
+    numbered_above: int | None = None,
+) -> Iterator:
+    """Send entries, sorted by user, to the tiles in which their user has both groups.
+
+    With ``numbered_above``, they get a ``position`` among their user's entries. It is 0 throughout
+    for users who have no more than that many.
+    """
 
     def shares(entries: pa.Table) -> Iterator[tuple[int, pa.Table]]:
         group, owner = entries["group"].to_numpy(), _starts(entries["user"].to_numpy()).cumsum()
@@ -60,6 +69,8 @@ def deal(batches: Iterable[pa.RecordBatch], groups: int, keep: list[str]) -> Ite
         has_group[group, owner] = True
         members = [np.flatnonzero(group == one) for one in range(groups)]
         owners, kept = [owner[rows] for rows in members], entries.select(keep).combine_chunks()
+        if numbered_above is not None:
+            kept = kept.append_column("position", pa.array(_positions(owner, numbered_above)))
         for low, high in combinations_with_replacement(range(groups), 2):
             sides = [members[a][has_group[b][owners[a]]] for a, b in {(low, high), (high, low)}]
             if len(rows := np.sort(np.concatenate(sides))):
@@ -317,6 +328,12 @@ def _starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _positions(owner: np.ndarray, above: int) -> np.ndarray:
+    sizes = np.bincount(owner)
+    position = np.arange(len(owner)) - (sizes.cumsum() - sizes)[owner]
+    return np.where(sizes[owner] > above, position, 0).astype(np.int32)
+
+
 def _heaviest_first(request: np.ndarray, units: np.ndarray, neighbor: np.ndarray) -> np.ndarray:
     """An order by request, falling units and neighbour. Two plain sorts beat one on three keys."""
     weight, name = (pd.factorize(values, sort=True)[0] for values in (units, neighbor))

@@ -145,7 +145,7 @@ class PairTiles:
             for rows in tiles.by_address(batches):
                 yield tiles.weighted_means(tiles.heaviest(rows, k))
 
-        weighed = self._weighed(requests, candidates, similarity, only_positive=True)
+        weighed = self._weighed(requests, candidates, similarity, True, numbered_above=k)
         return weighed.mapInArrow(average, "request long, score double")
 
     def _weighed(
@@ -154,8 +154,14 @@ class PairTiles:
         candidates: int,
         similarity: Similarity,
         only_positive: bool,
+        numbered_above: int | None = None,
     ) -> DataFrame:
-        """Parcels of weighed candidates, with all those of one request under one address."""
+        """Parcels of weighed candidates, with all those of one request under one address.
+
+        With ``numbered_above``, a ``neighbor`` is not a code but a position in the history. That is
+        far shorter, and breaks ties in the same way wherever more than so many compete.
+        """
+        neighbor = "business" if numbered_above is None else "position"
         mean, scale = similarity.mean, 10.0**WEIGHT_DECIMALS
         votes = similarity.default_votes and astuple(similarity.default_votes)
         few = min(tasks_for(requests.sparkSession, 0), candidates // tiles.SLICE_ROWS + 1)
@@ -175,7 +181,7 @@ class PairTiles:
                 kept = np.flatnonzero(found > 0) if only_positive else slice(None)
                 weighed = {
                     "request": entries["request"][asked[kept]],
-                    "neighbor": entries["business"][own[kept]],
+                    "neighbor": entries[neighbor][own[kept]],
                     "units": found[kept],
                     "stars": entries["stars"][own[kept]],
                 }
@@ -184,7 +190,8 @@ class PairTiles:
         def send(tile: tiles.Tile) -> Iterator[pa.RecordBatch]:
             return (tiles.by_request(some, buckets) for some in tiles.gathered(weigh(tile), 3))
 
-        weighed = self._each_tile(self._with_requests(requests), send, PARCELS, candidates)
+        entries = self._with_requests(requests)
+        weighed = self._each_tile(entries, send, PARCELS, candidates, numbered_above=numbered_above)
         return _delivered(weighed, buckets)
 
     def _with_requests(self, requests: DataFrame) -> DataFrame:
@@ -204,15 +211,16 @@ class PairTiles:
         schema: str,
         candidates: int = 0,
         is_selective: bool = True,
+        **dealing: int | None,
     ) -> DataFrame:
-        """The rows that ``work`` makes of each tile."""
+        """The rows that ``work`` makes of each tile. ``dealing`` goes to :func:`tiles.deal`."""
         spark, keep = entries.sparkSession, entries.columns[1:]
         side = math.sqrt(self.squares + 2 * candidates)
         groups = group_count(side / tile_rows(spark), tasks_for(spark, 0), is_selective)
         group = F.pmod(F.xxhash64("business"), F.lit(groups)).cast("int")
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return tiles.deal(batches, groups, keep)
+            return tiles.deal(batches, groups, keep, **dealing)
 
         def pack(members: pa.Table) -> pa.Table:
             packed = tiles.parcels([(members["group"][0].as_py(), members.drop_columns("group"))])

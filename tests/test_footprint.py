@@ -29,6 +29,7 @@ from starcast.operators.features import Features, stored_for_training
 from starcast.operators.item_cf import STANDALONE, ItemCF
 from starcast.operators.joins import hot_keys, lookup
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.neighbors import neighbor_average
 from starcast.operators.pair_tiles import MAX_SELECTIVE_WIDTH, PairTiles, group_count
 from starcast.operators.ratings import with_delivery
 from starcast.plans import boosted
@@ -552,3 +553,16 @@ def test_ranking_quality_shuffles_each_pair_once(spark, footprint):
     assert footprint.rows == [len(ROWS) - 30]
     with session_settings(spark, {HOT_KEY_ROWS: 20}):
         assert_rows(ranking_quality(scored), quality)
+
+
+def test_candidates_for_a_score_travel_without_their_codes(spark, matrix, footprint):
+    requests = prepare_requests(matrix, frame(spark, REQUESTS, PAIRS))
+    tiled, candidates = matrix.tiles(KIND.mean), 40 * len(REQUESTS)
+    for k in (3, 60):
+        footprint.bytes.clear()
+        named = materialize(tiled.nearest(requests, candidates, KIND, k, only_positive=True))
+        with_codes = sum(footprint.bytes)
+        footprint.bytes.clear()
+        scores = materialize(tiled.scores(requests, candidates, KIND, k))
+        assert_rows(scores, named.groupBy("request").agg(neighbor_average(k)))
+    assert sum(footprint.bytes) < with_codes
