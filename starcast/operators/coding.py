@@ -79,7 +79,7 @@ def _coded(
         figures = materialize(figures)
         theirs = materialize(hot.join(F.broadcast(figures), key), compact=True)
         rows, ids = rows.unionByName(theirs), ids.unionByName(figures)
-    return Coded(rows, materialize(ids))
+    return Coded(rows, materialize(ids, compact=True))
 
 
 def _with_figures(rows: DataFrame, key: str, code: str, size: str) -> DataFrame:

@@ -566,3 +566,12 @@ def test_candidates_for_a_score_travel_without_their_codes(spark, matrix, footpr
         scores = materialize(tiled.scores(requests, candidates, KIND, k))
         assert_rows(scores, named.groupBy("request").agg(neighbor_average(k)))
     assert sum(footprint.bytes) < with_codes
+
+
+def test_the_tables_of_ids_are_smaller_than_the_ids(spark):
+    ids = "md5(string(id)) AS user_id", "md5(string(-id)) AS business_id"
+    matrix = RatingMatrix(spark.range(20_000).selectExpr("id AS seq", *ids, "3D AS stars"))
+    for table in (matrix.users, matrix.businesses):
+        sizes = (Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
+        assert table.count() == 20_000
+        assert sum(sizes) < 25 * 20_000
