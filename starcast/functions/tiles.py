@@ -56,11 +56,13 @@ def deal(
     groups: int,
     keep: list[str],
     numbered_above: int | None = None,
+    with_lone: bool = False,
 ) -> Iterator:
     """Send entries, sorted by user, to the tiles in which their user has both groups.
 
     With ``numbered_above``, they get a ``position`` among their user's entries. It is 0 throughout
-    for users who have no more than that many.
+    for users who have no more than that many. A user's only entry in a group meets nothing but
+    itself in that group's own tile, and goes there only ``with_lone``.
     """
 
     def shares(entries: pa.Table) -> Iterator[tuple[int, pa.Table]]:
@@ -73,6 +75,8 @@ def deal(
             kept = kept.append_column("position", pa.array(_positions(owner, numbered_above)))
         for low, high in combinations_with_replacement(range(groups), 2):
             sides = [members[a][has_group[b][owners[a]]] for a, b in {(low, high), (high, low)}]
+            if low == high and not with_lone:
+                sides = [members[low][np.bincount(owners[low])[owners[low]] > 1]]
             if len(rows := np.sort(np.concatenate(sides))):
                 share = kept.take(rows).append_column("starts", pa.array(_starts(owner[rows])))
                 yield high * (high + 1) // 2 + low, share

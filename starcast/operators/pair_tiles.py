@@ -107,8 +107,8 @@ class PairTiles:
             sums = {name: column[slot] for name, column in tile.sums(centres, wanted).items()}
             return tile.rows(target, neighbor, sums, carried)
 
-        schema = self._sums_schema(centres, carried)
-        return self._each_tile(self._with_requests(requests), add_up, schema, candidates)
+        entries, schema = self._with_requests(requests), self._sums_schema(centres, carried)
+        return self._each_tile(entries, add_up, schema, candidates, with_lone=True)
 
     def nearest(
         self,

@@ -575,3 +575,11 @@ def test_the_tables_of_ids_are_smaller_than_the_ids(spark):
         sizes = (Path(file.removeprefix("file:")).stat().st_size for file in table.inputFiles())
         assert table.count() == 20_000
         assert sum(sizes) < 25 * 20_000
+
+
+def test_cells_are_copied_only_to_tiles_where_they_meet_another():
+    cells = {"user": [1, 2, 2, 3, 3], "business": [10, 10, 11, 10, 12], "group": [0, 0, 1, 0, 0]}
+    [dealt] = tiles.deal([pa.record_batch(cells)], 3, ["business"])
+    shares = {row["address"]: tiles._opened(row["parcel"]) for row in dealt.to_pylist()}
+    copies = {address: share["business"].to_pylist() for address, share in shares.items()}
+    assert copies == {0: [10, 12], 1: [10, 11]}
