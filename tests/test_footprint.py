@@ -583,3 +583,15 @@ def test_cells_are_copied_only_to_tiles_where_they_meet_another():
     shares = {row["address"]: tiles._opened(row["parcel"]) for row in dealt.to_pylist()}
     copies = {address: share["business"].to_pylist() for address, share in shares.items()}
     assert copies == {0: [10, 12], 1: [10, 11]}
+
+
+def test_clusters_shuffle_no_ids_of_businesses_without_links(spark, footprint):
+    linked = [(f"u{n}", business, 1.0 + n % 5) for n in range(10) for business in "abc"]
+    alone = [(f"v{n}", f"x{n}", 3.0) for n in range(500)]
+    matrix = RatingMatrix(rating_rows(spark, linked + alone))
+    footprint.rows.clear()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = materialize(similarity.similarity_clusters(matrix))
+    assert_rows(found, [*((name, "a", 3) for name in "abc"), *((b, b, 1) for _, b, _ in alone)])
+    # The one large shuffle brings the codes and means to the tiles.
+    assert sum(rows >= len(alone) for rows in footprint.rows) == 1
